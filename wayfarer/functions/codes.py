@@ -21,7 +21,8 @@ def to_int_code(c: Column) -> Column:
 def code_to_text(c: Column) -> Column:
     """Integer or double code to its legacy text: ``582`` gives ``'582.0'``, missing gives ``'nan'``."""
     value = nan_to_null(c.cast("double"))
-    return F.coalesce(F.format_string("%.1f", value), F.lit("nan"))
+    # format_string renders NULL as text, so the missing case is handled first.
+    return F.when(value.isNull(), F.lit("nan")).otherwise(F.format_string("%.1f", value))
 
 
 def text_to_code(c: Column) -> Column:

@@ -9,6 +9,7 @@ jobs default to January 2016.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfarer.operators.lookups import decode_entries
 from wayfarer.operators.staging import stage_extracts, stage_month
@@ -308,3 +309,167 @@ def country_name_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.country_climate_clusters(_tables(spark, data_dir).temperatures)
+
+
+# Jobs that write. Each run uses namespaces and folders of its own under the session's
+# shared work folder, so it starts from an empty catalog and removes nothing it did not
+# make.
+
+
+def _all_2016_then_january() -> list[Period]:
+    return [Period(2016, m) for m in range(1, 13)] + [Period(2016, 1)]
+
+
+def stage_monthly_entries(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    from wayfarer.sinks.files import write_staged_entries
+    from wayfarer.sources.text import read_staged_entries
+    from wayfarer.workspace import new_work_dir
+
+    t = _tables(spark, data_dir)
+    facts = stage_month(t.extracts, period)
+    path = write_staged_entries(facts, new_work_dir(spark, "staged"), period)
+    return read_staged_entries(spark, path)
+
+
+def load_monthly_entries(spark: SparkSession, data_dir: str, periods: list[Period] | None = None) -> DataFrame:
+    from wayfarer.plans.pipeline import load_months
+    from wayfarer.sinks.catalog import Warehouse, prepare, read_facts
+
+    t = _tables(spark, data_dir)
+    wh = Warehouse.fresh(spark, "load")
+    prepare(spark, wh)
+    for period in periods or _all_2016_then_january():
+        load_months(spark, t.extracts, [period], wh)
+    return read_facts(spark, wh)
+
+
+def load_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wayfarer.schemas import CODE_TABLES
+    from wayfarer.sinks.catalog import Warehouse, load_code_tables as load, prepare
+
+    t = _tables(spark, data_dir)
+    wh = Warehouse.fresh(spark, "codes")
+    prepare(spark, wh)
+    load(spark, wh, t.code_tables())
+    parts = []
+    for kind, (_, label, _) in CODE_TABLES.items():
+        df = spark.table(wh.code_table(kind))
+        parts.append(
+            df.select(F.lit(kind).alias("code_table"), F.col("code").cast("string").alias("code"), F.col(label).alias("label"))
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def load_temperature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wayfarer.sinks.catalog import Warehouse, load_temperatures, prepare
+
+    wh = Warehouse.fresh(spark, "temps")
+    prepare(spark, wh)
+    load_temperatures(spark, wh, _tables(spark, data_dir).temperatures)
+    return spark.table(wh.temperature_table)
+
+
+def temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wayfarer.plans.pipeline import write_temperature_summary
+    from wayfarer.sinks.catalog import Warehouse, load_temperatures, prepare
+
+    wh = Warehouse.fresh(spark, "summary")
+    prepare(spark, wh)
+    load_temperatures(spark, wh, _tables(spark, data_dir).temperatures)
+    return write_temperature_summary(spark, wh)
+
+
+def _loaded_warehouse(spark: SparkSession, t: RawTables, name: str):
+    from wayfarer.plans.pipeline import load_reference_data, stage_pass
+    from wayfarer.sinks.catalog import Warehouse, load_entries, prepare
+
+    wh = Warehouse.fresh(spark, name)
+    prepare(spark, wh)
+    outcome = stage_pass(t.extracts, None)
+    if outcome.passed:
+        load_entries(spark, outcome.facts_of(outcome.passed), wh)
+    load_reference_data(spark, t, wh)
+    return wh
+
+
+def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wayfarer.plans.pipeline import quality_gate
+
+    wh = _loaded_warehouse(spark, _tables(spark, data_dir), "checks")
+    return quality_gate(spark, wh).select("table_name", F.col("observed").alias("row_count"), "passed")
+
+
+def custom_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wayfarer.operators.quality import fact_table_checks, residence_code_view, run_checks
+    from wayfarer.sinks.catalog import read_facts
+
+    t = _tables(spark, data_dir)
+    wh = _loaded_warehouse(spark, t, "custom")
+    facts = read_facts(spark, wh)
+    countries = spark.table(wh.code_table("country"))
+    tables = {
+        "us_entries": facts,
+        "country_codes": countries,
+        "residence_codes": residence_code_view(facts, countries),
+    }
+    results = run_checks(spark, tables, fact_table_checks(), raise_on_failure=False)
+    return results.select("check_name", "observed", "passed")
+
+
+def run_monthly_cycle(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    from wayfarer.plans.pipeline import run_month
+    from wayfarer.sinks.catalog import Warehouse
+
+    wh = Warehouse.fresh(spark, "cycle")
+    counts = run_month(spark, _tables(spark, data_dir), period, wh)
+    rows = [(name.split(".", 1)[1], int(n)) for name, n in counts.items()]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def backfill_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wayfarer.plans.pipeline import backfill
+    from wayfarer.sinks.catalog import Warehouse
+
+    wh = Warehouse.fresh(spark, "backfill")
+    rows = backfill(spark, _tables(spark, data_dir), wh)
+    schema = (
+        "extract_file string, period_year int, period_month int, status string, fact_rows bigint, reports_written int"
+    )
+    return spark.createDataFrame(
+        [(r.extract_file, r.period_year, r.period_month, r.status, r.fact_rows, r.reports_written) for r in rows],
+        schema,
+    )
+
+
+def code_table_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wayfarer.schemas import CODE_TABLES
+    from wayfarer.sinks.files import write_dimension_csv
+    from wayfarer.sources.text import read_dimension_csv
+    from wayfarer.workspace import new_work_dir
+
+    t = _tables(spark, data_dir)
+    root = new_work_dir(spark, "code_text")
+    parts = []
+    for kind, df in t.code_tables().items():
+        label = CODE_TABLES[kind][1]
+        path = write_dimension_csv(df, f"{root}/{kind}", "code", label)
+        back = read_dimension_csv(spark, path)
+        parts.append(back.select(F.lit(kind).alias("code_table"), "code", "label"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def temperature_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wayfarer.sinks.files import write_parquet, write_temperatures_csv
+    from wayfarer.sources.text import read_temperatures_csv
+    from wayfarer.workspace import new_work_dir
+
+    root = new_work_dir(spark, "temperature_text")
+    text = write_temperatures_csv(_tables(spark, data_dir).temperatures, f"{root}/csv")
+    typed = write_parquet(read_temperatures_csv(spark, text), f"{root}/parquet")
+    return spark.read.parquet(typed)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.codes import code_to_text, text_to_code
 from wayfarer.operators.lookups import lookup_inner, lookup_left
+from wayfarer.operators.staging import FACT_TABLE_SQL
 from wayfarer.period import Period
 from wayfarer.plans.reports import PERIOD_KEYS, filter_period, visitors_and_home_climate
 from wayfarer.schemas import FACT_COLUMNS
@@ -224,21 +225,33 @@ def state_trip_reason_matrix(facts: DataFrame, states: DataFrame, period: Period
 def channel_gender_rollup(facts: DataFrame) -> DataFrame:
     """Admissions and mean age at four levels: detail, channel, month and all.
 
-    One grouping-sets aggregation: Spark expands each row once per level and aggregates
-    all levels in a single shuffle.
+    One grouping-sets aggregation covers the first three levels: Spark expands each row
+    once per level and aggregates them in a single shuffle. The overall row is a global
+    aggregate of the month rows, so it exists (with 0 admissions) even without facts.
     """
     keys = [Y, M, "i94mode", "gender"]
-    sets = [keys, [Y, M, "i94mode"], [Y, M], []]
+    sets = [keys, [Y, M, "i94mode"], [Y, M]]
     agg = facts.groupingSets(sets, *keys).agg(
-        _count(), F.avg("i94bir").alias("mean_age"), F.grouping_id().alias("_gid")
+        _count(),
+        F.sum("i94bir").alias("_age_sum"),
+        F.count("i94bir").alias("_age_n"),
+        F.grouping_id().alias("_gid"),
     )
-    level = (
-        F.when(F.col("_gid") == 0, "detail")
-        .when(F.col("_gid") == 1, "channel")
-        .when(F.col("_gid") == 3, "month")
-        .otherwise("all")
+    level = F.when(F.col("_gid") == 0, "detail").when(F.col("_gid") == 1, "channel").otherwise("month")
+    mean_age = F.when(F.col("_age_n") > 0, F.col("_age_sum") / F.col("_age_n"))
+    levels = agg.select(level.alias("level"), *keys, "admissions", mean_age.alias("mean_age"), "_age_sum", "_age_n")
+    months = levels.filter(F.col("level") == "month")
+    overall = months.agg(
+        F.coalesce(F.sum("admissions"), F.lit(0)).cast("long").alias("admissions"),
+        F.sum("_age_sum").alias("_s"),
+        F.sum("_age_n").alias("_n"),
+    ).select(
+        F.lit("all").alias("level"),
+        *[F.lit(None).cast(t).alias(c) for c, t in [(Y, "long"), (M, "long"), ("i94mode", "int"), ("gender", "string")]],
+        "admissions",
+        F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("mean_age"),
     )
-    return agg.select(level.alias("level"), *keys, "admissions", "mean_age")
+    return levels.drop("_age_sum", "_age_n").unionByName(overall)
 
 
 def repeat_admissions_across_months(facts: DataFrame) -> DataFrame:
@@ -414,3 +427,233 @@ def legacy_text_codes(facts: DataFrame) -> DataFrame:
     for c in LEGACY_CODE_COLUMNS:
         ok = ok & text_to_code(F.col(f"{c}_text")).eqNullSafe(F.col(c))
     return out.select("admnum", *texts.keys(), ok.alias("roundtrip_ok"))
+
+
+# Reference SQL (DuckDB) over the fact-table CTEs of operators.staging.FACT_TABLE_SQL.
+
+ARRIVALS_BY_CITIZENSHIP_SQL = FACT_TABLE_SQL + """
+SELECT d.arrival_year, d.arrival_month, d.i94cit, c.country_name, d.admissions
+FROM (SELECT arrival_year, arrival_month, i94cit, count(*) AS admissions FROM facts
+      GROUP BY arrival_year, arrival_month, i94cit) d
+LEFT JOIN country_codes c ON c.code = d.i94cit
+"""
+
+CITIZENSHIP_RESIDENCE_MISMATCH_SQL = FACT_TABLE_SQL + """
+SELECT d.i94res, c.country_name, d.admissions, d.compared, d.mismatched,
+       CASE WHEN d.compared > 0 THEN d.mismatched / d.compared END AS mismatch_share
+FROM (SELECT i94res, count(*) AS admissions, count(i94cit) AS compared,
+             count_if(i94cit IS NOT NULL AND i94cit <> i94res) AS mismatched
+      FROM facts WHERE i94res IS NOT NULL GROUP BY i94res) d
+LEFT JOIN country_codes c ON c.code = d.i94res
+"""
+
+MONTHLY_ARRIVALS_BY_CHANNEL_SQL = FACT_TABLE_SQL + """
+SELECT d.arrival_year, d.arrival_month, d.i94mode, c.entry_channel, d.admissions,
+       d.admissions / sum(d.admissions) OVER (PARTITION BY d.arrival_year, d.arrival_month) AS share
+FROM (SELECT arrival_year, arrival_month, i94mode, count(*) AS admissions FROM facts
+      GROUP BY arrival_year, arrival_month, i94mode) d
+LEFT JOIN entry_channel_codes c ON c.code = d.i94mode
+"""
+
+DAILY_ARRIVALS_BY_CHANNEL_SQL = FACT_TABLE_SQL + """
+SELECT make_date(arrival_year, arrival_month, arrival_day) AS arrival_date, i94mode, count(*) AS admissions
+FROM facts GROUP BY 1, 2
+"""
+
+TOP_RESIDENCE_COUNTRIES_SQL = FACT_TABLE_SQL + """
+SELECT d.arrival_year, d.arrival_month, d.rank, d.i94res, c.country_name, d.admissions FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY arrival_year, arrival_month
+                                      ORDER BY admissions DESC, i94res) AS INTEGER) AS rank
+    FROM (SELECT arrival_year, arrival_month, i94res, count(*) AS admissions FROM facts
+          WHERE i94res IS NOT NULL GROUP BY 1, 2, 3)) d
+LEFT JOIN country_codes c ON c.code = d.i94res
+WHERE d.rank <= 10
+"""
+
+RESIDENCE_MONTH_OVER_MONTH_SQL = FACT_TABLE_SQL + """
+, counts AS (SELECT i94res, arrival_year, arrival_month, count(*) AS admissions,
+                    arrival_year * 12 + arrival_month - 1 AS idx
+             FROM facts WHERE i94res IS NOT NULL GROUP BY 1, 2, 3),
+loaded AS (SELECT DISTINCT arrival_year * 12 + arrival_month - 1 AS idx FROM facts)
+SELECT c.i94res, c.arrival_year, c.arrival_month, c.admissions,
+       CASE WHEN p.admissions IS NOT NULL THEN p.admissions WHEN l.idx IS NOT NULL THEN 0 END AS previous_admissions,
+       c.admissions - CASE WHEN p.admissions IS NOT NULL THEN p.admissions WHEN l.idx IS NOT NULL THEN 0 END AS change
+FROM counts c
+LEFT JOIN counts p ON p.i94res = c.i94res AND p.idx = c.idx - 1
+LEFT JOIN loaded l ON l.idx = c.idx - 1
+"""
+
+CUMULATIVE_ARRIVALS_BY_RESIDENCE_SQL = FACT_TABLE_SQL + """
+SELECT i94res, arrival_year, arrival_month, admissions,
+       sum(admissions) OVER (PARTITION BY i94res, arrival_year ORDER BY arrival_month
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS year_to_date
+FROM (SELECT i94res, arrival_year, arrival_month, count(*) AS admissions FROM facts
+      WHERE i94res IS NOT NULL GROUP BY 1, 2, 3)
+"""
+
+WEEKDAY_ARRIVAL_PATTERN_SQL = FACT_TABLE_SQL + """
+SELECT d.i94mode, d.weekday, c.entry_channel, d.admissions,
+       d.admissions / sum(d.admissions) OVER (PARTITION BY d.i94mode) AS share
+FROM (SELECT i94mode, CAST(isodow(make_date(arrival_year, arrival_month, arrival_day)) AS INTEGER) AS weekday,
+             count(*) AS admissions FROM facts GROUP BY 1, 2) d
+LEFT JOIN entry_channel_codes c ON c.code = d.i94mode
+"""
+
+UNMATCHED_RESIDENCE_CODES_SQL = FACT_TABLE_SQL + """
+, roles AS (
+    SELECT 'residence' AS role, i94res AS code, arrival_year, arrival_month FROM facts
+    UNION ALL
+    SELECT 'citizenship' AS role, i94cit AS code, arrival_year, arrival_month FROM facts)
+SELECT role, code, count(*) AS admissions, count(DISTINCT (arrival_year, arrival_month)) AS months
+FROM roles WHERE code IS NOT NULL AND code NOT IN (SELECT code FROM country_codes)
+GROUP BY role, code
+"""
+
+COUNTRIES_WITHOUT_CLIMATE_SQL = FACT_TABLE_SQL + """
+SELECT d.i94res, c.country_name, d.admissions
+FROM (SELECT i94res, count(*) AS admissions FROM facts GROUP BY i94res) d
+JOIN country_codes c ON c.code = d.i94res
+WHERE rtrim(c.country_name) NOT IN (SELECT rtrim(upper(country)) FROM city_temperatures)
+"""
+
+UNKNOWN_STATE_CODES_SQL = FACT_TABLE_SQL + """
+SELECT i94addr, count(*) AS admissions,
+       upper(trim(i94addr)) IN (SELECT code FROM state_codes) AS near_match
+FROM facts WHERE i94addr IS NOT NULL AND i94addr NOT IN (SELECT code FROM state_codes)
+GROUP BY i94addr
+"""
+
+STATE_TRIP_REASON_MATRIX_SQL = FACT_TABLE_SQL + """
+SELECT d.i94addr, s.state_name, d.business, d.leisure, d.study, d.total
+FROM (SELECT i94addr, count_if(i94visa = 1) AS business, count_if(i94visa = 2) AS leisure,
+             count_if(i94visa = 3) AS study, count(*) AS total
+      FROM facts WHERE arrival_year = 2016 AND arrival_month = 1 AND i94visa IS NOT NULL
+      GROUP BY i94addr) d
+LEFT JOIN state_codes s ON s.code = d.i94addr
+"""
+
+CHANNEL_GENDER_ROLLUP_SQL = FACT_TABLE_SQL + """
+SELECT 'detail' AS level, arrival_year, arrival_month, i94mode, gender, count(*) AS admissions,
+       avg(i94bir) AS mean_age FROM facts GROUP BY arrival_year, arrival_month, i94mode, gender
+UNION ALL
+SELECT 'channel', arrival_year, arrival_month, i94mode, NULL, count(*), avg(i94bir)
+FROM facts GROUP BY arrival_year, arrival_month, i94mode
+UNION ALL
+SELECT 'month', arrival_year, arrival_month, NULL, NULL, count(*), avg(i94bir)
+FROM facts GROUP BY arrival_year, arrival_month
+UNION ALL
+SELECT 'all', NULL, NULL, NULL, NULL, count(*), avg(i94bir) FROM facts
+"""
+
+REPEAT_ADMISSIONS_ACROSS_MONTHS_SQL = FACT_TABLE_SQL + """
+SELECT admnum, count(DISTINCT (arrival_year, arrival_month)) AS months,
+       list_sort(list(DISTINCT printf('%04d-%02d', arrival_year, arrival_month))) AS periods,
+       count(DISTINCT i94res) AS residences
+FROM facts GROUP BY admnum HAVING count(DISTINCT (arrival_year, arrival_month)) >= 2
+"""
+
+TOP_DESTINATIONS_BY_RESIDENCE_SQL = FACT_TABLE_SQL + """
+SELECT d.i94res, d.rank, d.i94addr, s.state_name, d.admissions FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY i94res ORDER BY admissions DESC, i94addr) AS INTEGER) AS rank
+    FROM (SELECT i94res, i94addr, count(*) AS admissions FROM facts
+          WHERE i94res IS NOT NULL AND i94addr IS NOT NULL GROUP BY 1, 2)) d
+LEFT JOIN state_codes s ON s.code = d.i94addr
+WHERE d.rank <= 3
+"""
+
+GENDER_MIX_BY_STATE_SQL = FACT_TABLE_SQL + """
+SELECT d.i94addr, s.state_name, d.admissions, d.female, d.male, d.other, d.unknown,
+       CASE WHEN d.female + d.male > 0 THEN d.female / (d.female + d.male) END AS female_share
+FROM (SELECT i94addr, count(*) AS admissions, count_if(gender = 'F') AS female, count_if(gender = 'M') AS male,
+             count_if(gender IN ('X', 'U')) AS other, count_if(gender IS NULL) AS unknown
+      FROM facts GROUP BY i94addr) d
+LEFT JOIN state_codes s ON s.code = d.i94addr
+"""
+
+STAY_DISTRIBUTION_BY_TRIP_REASON_SQL = FACT_TABLE_SQL + """
+SELECT d.i94visa, r.trip_reason, d.stay_band, d.admissions
+FROM (SELECT i94visa,
+             CASE WHEN length_of_stay = -9999 THEN 'none' WHEN length_of_stay < 0 THEN 'negative'
+                  WHEN length_of_stay = 0 THEN '0' WHEN length_of_stay <= 3 THEN '1-3'
+                  WHEN length_of_stay <= 7 THEN '4-7' WHEN length_of_stay <= 14 THEN '8-14'
+                  WHEN length_of_stay <= 30 THEN '15-30' WHEN length_of_stay <= 90 THEN '31-90'
+                  WHEN length_of_stay <= 180 THEN '91-180' ELSE '181+' END AS stay_band,
+             count(*) AS admissions
+      FROM facts GROUP BY 1, 2) d
+LEFT JOIN trip_reason_codes r ON r.code = d.i94visa
+"""
+
+MEDIAN_STAY_BY_RESIDENCE_SQL = FACT_TABLE_SQL + """
+SELECT d.i94res, c.country_name, d.stays, d.median_stay, d.mean_stay
+FROM (SELECT i94res, count(*) AS stays, CAST(quantile_cont(length_of_stay, 0.5) AS DOUBLE) AS median_stay,
+             avg(length_of_stay) AS mean_stay
+      FROM facts WHERE i94res IS NOT NULL AND length_of_stay >= 0 GROUP BY i94res) d
+LEFT JOIN country_codes c ON c.code = d.i94res
+"""
+
+AGE_BAND_BY_GENDER_SQL = FACT_TABLE_SQL + """
+SELECT arrival_year, arrival_month, gender,
+       CASE WHEN i94bir IS NULL THEN 'unknown' WHEN floor(i94bir) < 18 THEN '0-17'
+            WHEN floor(i94bir) < 30 THEN '18-29' WHEN floor(i94bir) < 45 THEN '30-44'
+            WHEN floor(i94bir) < 65 THEN '45-64' ELSE '65+' END AS age_band,
+       count(*) AS admissions
+FROM facts GROUP BY 1, 2, 3, 4
+"""
+
+OPEN_STAYS_BY_RESIDENCE_SQL = FACT_TABLE_SQL + """
+SELECT d.arrival_year, d.arrival_month, d.i94res, c.country_name, d.admissions, d.open_stays,
+       d.open_stays / d.admissions AS open_share
+FROM (SELECT arrival_year, arrival_month, i94res, count(*) AS admissions,
+             count_if(length_of_stay = -9999) AS open_stays
+      FROM facts WHERE i94res IS NOT NULL GROUP BY 1, 2, 3) d
+LEFT JOIN country_codes c ON c.code = d.i94res
+"""
+
+PREVIEW_ENTRIES_SQL = FACT_TABLE_SQL + """
+SELECT * FROM facts WHERE arrival_year = 2016 AND arrival_month = 1 ORDER BY admnum LIMIT 5
+"""
+
+LEGACY_TEXT_CODES_SQL = FACT_TABLE_SQL + """
+SELECT admnum,
+       COALESCE(printf('%.1f', CAST(i94visa AS DOUBLE)), 'nan') AS i94visa_text,
+       COALESCE(printf('%.1f', CAST(i94cit AS DOUBLE)), 'nan') AS i94cit_text,
+       COALESCE(printf('%.1f', CAST(i94res AS DOUBLE)), 'nan') AS i94res_text,
+       COALESCE(printf('%.1f', CAST(i94mode AS DOUBLE)), 'nan') AS i94mode_text,
+       true AS roundtrip_ok
+FROM facts WHERE arrival_year = 2016 AND arrival_month = 1
+"""
+
+ARRIVAL_MONTH_HOME_CLIMATE_SQL = FACT_TABLE_SQL + """
+, normals AS (SELECT country, CAST(substr(dt, 6, 2) AS INTEGER) AS calendar_month,
+                     avg(averagetemperature) AS mean_temp
+              FROM city_temperatures GROUP BY 1, 2)
+SELECT d.arrival_year, d.arrival_month, c.country_name, d.visitor_count, n.mean_temp AS normal_temp
+FROM (SELECT arrival_year, arrival_month, i94res, count(*) AS visitor_count FROM facts GROUP BY 1, 2, 3) d
+JOIN country_codes c ON c.code = d.i94res
+JOIN normals n ON rtrim(upper(n.country)) = rtrim(c.country_name) AND n.calendar_month = d.arrival_month
+"""
+
+VISITORS_CLIMATE_CORRELATION_SQL = FACT_TABLE_SQL + """
+, summary AS (SELECT upper(country) AS country_name, avg(averagetemperature) AS mean_temp
+              FROM city_temperatures GROUP BY country),
+points AS (
+    SELECT d.arrival_year, d.arrival_month, CAST(d.visitor_count AS DOUBLE) AS x, t.mean_temp AS y
+    FROM (SELECT arrival_year, arrival_month, i94res, count(*) AS visitor_count FROM facts GROUP BY 1, 2, 3) d
+    JOIN country_codes c ON c.code = d.i94res
+    JOIN summary t ON rtrim(c.country_name) = rtrim(t.country_name)
+    WHERE t.mean_temp IS NOT NULL)
+SELECT arrival_year, arrival_month, count(*) AS points,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
+FROM points GROUP BY 1, 2
+"""
+
+DECODE_ENTRIES_SQL = FACT_TABLE_SQL + """
+SELECT f.*, cc.country_name AS citizenship_country, rc.country_name AS residence_country,
+       ch.entry_channel, s.state_name, r.trip_reason
+FROM facts f
+LEFT JOIN country_codes cc ON cc.code = f.i94cit
+LEFT JOIN country_codes rc ON rc.code = f.i94res
+LEFT JOIN entry_channel_codes ch ON ch.code = f.i94mode
+LEFT JOIN state_codes s ON s.code = f.i94addr
+LEFT JOIN trip_reason_codes r ON r.code = f.i94visa
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.cleaning import null_invalid_age
 from wayfarer.functions.codes import to_int_code
 from wayfarer.operators.lookups import lookup_left
+from wayfarer.operators.staging import FACT_TABLE_SQL
 from wayfarer.plans.arrivals import PERCENTILE_ACCURACY
 
 
@@ -119,3 +120,58 @@ def visa_type_mix_by_residence(lines: DataFrame) -> DataFrame:
     agg = lines.select(res, "visatype").filter(F.col("i94res").isNotNull()).groupBy("i94res", "visatype").agg(_count())
     total = F.sum("admissions").over(Window.partitionBy("i94res"))
     return agg.withColumn("share", F.col("admissions") / total)
+
+
+# Reference SQL (DuckDB) over the passing_lines CTE of operators.staging.FACT_TABLE_SQL.
+
+ARRIVALS_BY_PORT_SQL = FACT_TABLE_SQL + """
+SELECT d.arrival_year, d.arrival_month, d.i94port, p.port_name, d.admissions
+FROM (SELECT CAST(year(arrival_date) AS INTEGER) AS arrival_year, CAST(month(arrival_date) AS INTEGER) AS arrival_month,
+             i94port, count(*) AS admissions FROM passing_lines GROUP BY 1, 2, 3) d
+LEFT JOIN port_codes p ON p.code = d.i94port
+"""
+
+ROLLING_7DAY_ARRIVALS_BY_PORT_SQL = FACT_TABLE_SQL + """
+SELECT i94port, arrival_date, admissions,
+       sum(admissions) OVER (PARTITION BY i94port ORDER BY arrival_date
+                             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS admissions_7d
+FROM (SELECT i94port, arrival_date, count(*) AS admissions FROM passing_lines
+      WHERE i94port IS NOT NULL GROUP BY 1, 2)
+"""
+
+BUSIEST_PORTS_PER_DAY_SQL = FACT_TABLE_SQL + """
+SELECT d.arrival_date, d.rank, d.i94port, p.port_name, d.admissions FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY arrival_date ORDER BY admissions DESC, i94port) AS INTEGER) AS rank
+    FROM (SELECT arrival_date, i94port, count(*) AS admissions FROM passing_lines
+          WHERE i94port IS NOT NULL GROUP BY 1, 2)) d
+LEFT JOIN port_codes p ON p.code = d.i94port
+WHERE d.rank <= 3
+"""
+
+FLIGHT_LOAD_BY_AIRLINE_SQL = FACT_TABLE_SQL + """
+SELECT airline, CAST(year(arrival_date) AS INTEGER) AS arrival_year, CAST(month(arrival_date) AS INTEGER) AS arrival_month,
+       count(DISTINCT (fltno, arrival_date)) AS flights, count(*) AS admissions,
+       count(*) / count(DISTINCT (fltno, arrival_date)) AS per_flight
+FROM passing_lines WHERE i94mode = 1 AND airline IS NOT NULL AND fltno IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+OVERSTAYS_BY_VISA_TYPE_SQL = FACT_TABLE_SQL + """
+, dated AS (SELECT visatype, departure_date,
+                   CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}')
+                        THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS until
+            FROM passing_lines)
+SELECT visatype, count(*) AS admissions, count(until) AS with_until,
+       count_if(until IS NOT NULL AND departure_date > until) AS departed_late,
+       count_if(until IS NOT NULL AND departure_date IS NULL AND until < DATE '2016-12-31') AS still_present,
+       CASE WHEN count(until) > 0 THEN (count_if(until IS NOT NULL AND departure_date > until)
+            + count_if(until IS NOT NULL AND departure_date IS NULL AND until < DATE '2016-12-31')) / count(until) END
+            AS overstay_share
+FROM dated GROUP BY visatype
+"""
+
+VISA_TYPE_MIX_BY_RESIDENCE_SQL = FACT_TABLE_SQL + """
+SELECT i94res, visatype, admissions, admissions / sum(admissions) OVER (PARTITION BY i94res) AS share
+FROM (SELECT CAST(trunc(i94res) AS INTEGER) AS i94res, visatype, count(*) AS admissions
+      FROM passing_lines WHERE i94res IS NOT NULL GROUP BY 1, 2)
+"""

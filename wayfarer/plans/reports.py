@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.operators.aggregates import count_by, integer_mean_by, mean_by, mean_stddev_by
 from wayfarer.operators.lookups import join_on_name, lookup_inner, lookup_left, lookup_left_many
+from wayfarer.operators.staging import FACT_TABLE_SQL
 from wayfarer.period import Period
 
 PERIOD_KEYS = ["arrival_year", "arrival_month"]
@@ -95,3 +96,94 @@ def monthly_reports(facts, countries, channels, states, reasons, summary, period
         "state_trip_reasons": state_trip_reasons(facts, states, reasons, period),
         "freqs_and_mean_temps": visitors_and_home_climate(facts, countries, summary, period),
     }
+
+
+# Reference SQL (DuckDB) for the reports of January 2016 and of all months, over the
+# fact-table CTEs of operators.staging.FACT_TABLE_SQL and the raw input tables.
+
+TEMP_SUMMARY_SQL = """
+SELECT upper(country) AS country_name, avg(averagetemperature) AS mean_temp,
+       stddev_pop(averagetemperature) AS stddev_temp
+FROM city_temperatures GROUP BY country
+"""
+
+DEMOGRAPHICS_BY_CHANNEL_ALL_MONTHS_SQL = FACT_TABLE_SQL + """
+SELECT d.arrival_year, d.arrival_month, c.entry_channel, d.gender, d.average_age FROM (
+    SELECT arrival_year, arrival_month, i94mode, gender, avg(i94bir) AS average_age
+    FROM facts WHERE i94bir > 0 AND i94mode IS NOT NULL
+    GROUP BY arrival_year, arrival_month, i94mode, gender) d
+LEFT JOIN entry_channel_codes c ON c.code = d.i94mode
+"""
+
+DEMOGRAPHICS_BY_CHANNEL_SQL = FACT_TABLE_SQL + """
+SELECT c.entry_channel, d.gender, d.average_age FROM (
+    SELECT i94mode, gender, avg(i94bir) AS average_age
+    FROM facts WHERE arrival_year = 2016 AND arrival_month = 1 AND i94bir > 0 AND i94mode IS NOT NULL
+    GROUP BY i94mode, gender) d
+LEFT JOIN entry_channel_codes c ON c.code = d.i94mode
+"""
+
+LENGTH_OF_STAY_ALL_MONTHS_SQL = FACT_TABLE_SQL + """
+SELECT d.arrival_year, d.arrival_month, c.country_name, d.average_stay FROM (
+    SELECT arrival_year, arrival_month, i94res,
+           CAST(sum(length_of_stay) // count(length_of_stay) AS BIGINT) AS average_stay
+    FROM facts WHERE length_of_stay >= 0
+    GROUP BY arrival_year, arrival_month, i94res) d
+LEFT JOIN country_codes c ON c.code = d.i94res
+"""
+
+LENGTH_OF_STAY_SQL = FACT_TABLE_SQL + """
+SELECT c.country_name, d.average_stay FROM (
+    SELECT i94res, CAST(sum(length_of_stay) // count(length_of_stay) AS BIGINT) AS average_stay
+    FROM facts WHERE arrival_year = 2016 AND arrival_month = 1 AND length_of_stay >= 0
+    GROUP BY i94res) d
+LEFT JOIN country_codes c ON c.code = d.i94res
+"""
+
+LENGTH_OF_STAY_EXACT_MEAN_SQL = FACT_TABLE_SQL + """
+SELECT c.country_name, d.average_stay FROM (
+    SELECT i94res, avg(length_of_stay) AS average_stay
+    FROM facts WHERE arrival_year = 2016 AND arrival_month = 1 AND length_of_stay >= 0
+    GROUP BY i94res) d
+LEFT JOIN country_codes c ON c.code = d.i94res
+"""
+
+STATE_TRIP_REASONS_ALL_MONTHS_SQL = FACT_TABLE_SQL + """
+SELECT d.arrival_year, d.arrival_month, s.state_name, r.trip_reason, d.count FROM (
+    SELECT arrival_year, arrival_month, i94addr, i94visa, count(*) AS count
+    FROM facts WHERE i94visa IS NOT NULL
+    GROUP BY arrival_year, arrival_month, i94addr, i94visa) d
+LEFT JOIN state_codes s ON s.code = d.i94addr
+LEFT JOIN trip_reason_codes r ON r.code = d.i94visa
+"""
+
+STATE_TRIP_REASONS_SQL = FACT_TABLE_SQL + """
+SELECT s.state_name, r.trip_reason, d.count FROM (
+    SELECT i94addr, i94visa, count(*) AS count
+    FROM facts WHERE arrival_year = 2016 AND arrival_month = 1 AND i94visa IS NOT NULL
+    GROUP BY i94addr, i94visa) d
+LEFT JOIN state_codes s ON s.code = d.i94addr
+LEFT JOIN trip_reason_codes r ON r.code = d.i94visa
+"""
+
+_SUMMARY_CTE = """, temp_summary AS (
+    SELECT upper(country) AS country_name, avg(averagetemperature) AS mean_temp,
+           stddev_pop(averagetemperature) AS stddev_temp
+    FROM city_temperatures GROUP BY country)
+"""
+
+VISITORS_AND_HOME_CLIMATE_ALL_MONTHS_SQL = FACT_TABLE_SQL + _SUMMARY_CTE + """
+SELECT d.arrival_year, d.arrival_month, c.country_name, d.visitor_count, t.mean_temp, t.stddev_temp
+FROM (SELECT arrival_year, arrival_month, i94res, count(*) AS visitor_count FROM facts
+      GROUP BY arrival_year, arrival_month, i94res) d
+JOIN country_codes c ON c.code = d.i94res
+JOIN temp_summary t ON rtrim(c.country_name) = rtrim(t.country_name)
+"""
+
+VISITORS_AND_HOME_CLIMATE_SQL = FACT_TABLE_SQL + _SUMMARY_CTE + """
+SELECT c.country_name, d.visitor_count, t.mean_temp, t.stddev_temp
+FROM (SELECT i94res, count(*) AS visitor_count FROM facts
+      WHERE arrival_year = 2016 AND arrival_month = 1 GROUP BY i94res) d
+JOIN country_codes c ON c.code = d.i94res
+JOIN temp_summary t ON rtrim(c.country_name) = rtrim(t.country_name)
+"""

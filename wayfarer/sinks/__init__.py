@@ -1,0 +1,41 @@
+"""Writers: catalog tables of the pipeline and staged files."""
+
+from wayfarer.sinks.catalog import (
+    Warehouse,
+    create_namespaces,
+    create_tables,
+    drop_month,
+    load_code_tables,
+    load_entries,
+    load_temperatures,
+    prepare,
+    read_facts,
+    replace_table,
+    write_report,
+)
+from wayfarer.sinks.files import (
+    staged_path,
+    write_dimension_csv,
+    write_parquet,
+    write_staged_entries,
+    write_temperatures_csv,
+)
+
+__all__ = [
+    "Warehouse",
+    "create_namespaces",
+    "create_tables",
+    "drop_month",
+    "load_code_tables",
+    "load_entries",
+    "load_temperatures",
+    "prepare",
+    "read_facts",
+    "replace_table",
+    "write_report",
+    "staged_path",
+    "write_dimension_csv",
+    "write_parquet",
+    "write_staged_entries",
+    "write_temperatures_csv",
+]
