@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators.quality import Check, non_empty_checks, run_checks
-from wayfarer.operators.staging import StagedExtracts, StagingError, describe_failure, extract_checks, kept_lines, to_facts
+from wayfarer.operators.staging import FACT_TABLE_SQL, StagedExtracts, StagingError, describe_failure, extract_checks, kept_lines, to_facts
 from wayfarer.period import Period
 from wayfarer.plans import reports
 from wayfarer.sinks.catalog import (
@@ -256,3 +256,75 @@ def replace_or_drop_months(spark: SparkSession, extracts: DataFrame, periods: li
         drop_month(spark, wh, period)
     return report.failed
 
+
+
+# Reference SQL (DuckDB) for what the loading jobs leave in the catalog.
+
+FACT_TABLE_CONTENT_SQL = FACT_TABLE_SQL + "SELECT * FROM facts"
+
+STAGED_JANUARY_2016_SQL = FACT_TABLE_SQL + "SELECT * FROM facts WHERE arrival_year = 2016 AND arrival_month = 1"
+
+CODE_TABLE_ROWS_SQL = """
+SELECT 'country' AS code_table, CAST(code AS VARCHAR) AS code, country_name AS label FROM country_codes
+UNION ALL SELECT 'port', code, port_name FROM port_codes
+UNION ALL SELECT 'entry_channel', CAST(code AS VARCHAR), entry_channel FROM entry_channel_codes
+UNION ALL SELECT 'state', code, state_name FROM state_codes
+UNION ALL SELECT 'trip_reason', CAST(code AS VARCHAR), trip_reason FROM trip_reason_codes
+"""
+
+TEMPERATURE_HISTORY_SQL = "SELECT * FROM city_temperatures"
+
+QUALITY_CHECKS_SQL = FACT_TABLE_SQL + """
+SELECT 'us_entries' AS table_name, count(*) AS row_count, count(*) > 0 AS passed FROM facts
+UNION ALL SELECT 'country_codes', count(*), count(*) > 0 FROM country_codes
+UNION ALL SELECT 'port_codes', count(*), count(*) > 0 FROM port_codes
+UNION ALL SELECT 'entry_channel_codes', count(*), count(*) > 0 FROM entry_channel_codes
+UNION ALL SELECT 'state_codes', count(*), count(*) > 0 FROM state_codes
+UNION ALL SELECT 'trip_reason_codes', count(*), count(*) > 0 FROM trip_reason_codes
+UNION ALL SELECT 'full_temperature_data', count(*), count(*) > 0 FROM city_temperatures
+UNION ALL SELECT 'temp_summary', count(DISTINCT country), count(DISTINCT country) > 0 FROM city_temperatures
+"""
+
+CUSTOM_QUALITY_CHECKS_SQL = FACT_TABLE_SQL + """
+SELECT 'non_empty' AS check_name, count(*) AS observed, count(*) > 0 AS passed FROM facts
+UNION ALL SELECT 'no_null_keys', count_if(admnum IS NULL), count_if(admnum IS NULL) = 0 FROM facts
+UNION ALL SELECT 'unique_keys_per_month', count(*) - count(DISTINCT (admnum, arrival_year, arrival_month)),
+                 count(*) - count(DISTINCT (admnum, arrival_year, arrival_month)) = 0 FROM facts
+UNION ALL SELECT 'valid_gender', count_if(gender IS NOT NULL AND gender NOT IN ('M', 'F', 'X', 'U')),
+                 count_if(gender IS NOT NULL AND gender NOT IN ('M', 'F', 'X', 'U')) = 0 FROM facts
+UNION ALL SELECT 'known_residence', count(*), count(*) = 0 FROM facts
+                 WHERE i94res IS NOT NULL AND i94res NOT IN (SELECT code FROM country_codes)
+UNION ALL SELECT 'country_codes_unique', count(*) - count(DISTINCT code), count(*) - count(DISTINCT code) = 0
+                 FROM country_codes
+"""
+
+BACKFILL_YEAR_SQL = FACT_TABLE_SQL + """
+SELECT c.extract_file, CAST(c.period_year AS INTEGER) AS period_year, CAST(c.period_month AS INTEGER) AS period_month,
+       CASE WHEN p.extract_file IS NOT NULL THEN 'loaded' ELSE 'failed' END AS status,
+       CASE WHEN p.extract_file IS NOT NULL THEN c.kept_lines ELSE 0 END AS fact_rows,
+       CASE WHEN p.extract_file IS NOT NULL THEN 4 ELSE 0 END AS reports_written
+FROM extract_checks c
+LEFT JOIN (SELECT DISTINCT extract_file FROM passing_lines) p USING (extract_file)
+"""
+
+MONTHLY_CYCLE_TABLES_SQL = FACT_TABLE_SQL + """
+, jan AS (SELECT * FROM facts WHERE arrival_year = 2016 AND arrival_month = 1),
+summary AS (SELECT upper(country) AS country_name, avg(averagetemperature) AS mean_temp FROM city_temperatures
+            GROUP BY country)
+SELECT 'us_entries' AS table_name, count(*) AS row_count FROM jan
+UNION ALL SELECT 'country_codes', count(*) FROM country_codes
+UNION ALL SELECT 'port_codes', count(*) FROM port_codes
+UNION ALL SELECT 'entry_channel_codes', count(*) FROM entry_channel_codes
+UNION ALL SELECT 'state_codes', count(*) FROM state_codes
+UNION ALL SELECT 'trip_reason_codes', count(*) FROM trip_reason_codes
+UNION ALL SELECT 'full_temperature_data', count(*) FROM city_temperatures
+UNION ALL SELECT 'temp_summary', count(*) FROM summary
+UNION ALL SELECT 'jan2016_demographics_by_channel', count(*) FROM
+    (SELECT DISTINCT i94mode, gender FROM jan WHERE i94bir > 0 AND i94mode IS NOT NULL)
+UNION ALL SELECT 'jan2016_length_of_stay', count(*) FROM (SELECT DISTINCT i94res FROM jan WHERE length_of_stay >= 0)
+UNION ALL SELECT 'jan2016_state_trip_reasons', count(*) FROM
+    (SELECT DISTINCT i94addr, i94visa FROM jan WHERE i94visa IS NOT NULL)
+UNION ALL SELECT 'jan2016_freqs_and_mean_temps', count(*) FROM
+    (SELECT DISTINCT i94res FROM jan) d JOIN country_codes c ON c.code = d.i94res
+    JOIN summary t ON rtrim(c.country_name) = rtrim(t.country_name)
+"""

@@ -1,0 +1,19 @@
+"""Structured Streaming jobs: ingestion of delivered extract batches and running counts."""
+
+from wayfarer.streaming.ingest import (
+    IngestLog,
+    arrival_counts,
+    extract_arrival_counts,
+    run_ingest,
+    start_arrival_counts,
+    start_ingest,
+)
+
+__all__ = [
+    "IngestLog",
+    "arrival_counts",
+    "extract_arrival_counts",
+    "run_ingest",
+    "start_arrival_counts",
+    "start_ingest",
+]
