@@ -473,3 +473,24 @@ def temperature_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     text = write_temperatures_csv(_tables(spark, data_dir).temperatures, f"{root}/csv")
     typed = write_parquet(read_temperatures_csv(spark, text), f"{root}/parquet")
     return spark.read.parquet(typed)
+
+
+# Models.
+
+
+def departure_missing_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wayfarer.plans import models
+
+    return models.departure_missing_model(_facts(_tables(spark, data_dir)))
+
+
+def stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wayfarer.plans import models
+
+    return models.stay_length_model(_facts(_tables(spark, data_dir)))
+
+
+def arrival_forecast_by_residence(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wayfarer.plans import models
+
+    return models.arrival_forecast_by_residence(_facts(_tables(spark, data_dir)))
