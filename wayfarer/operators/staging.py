@@ -48,6 +48,25 @@ class StagingError(RuntimeError):
         self.checks = checks or []
 
 
+# Columns of a kept line that facts and extract checks read; projecting to them before a
+# kept-lines write lets Catalyst prune every other raw column from the scan.
+STAGED_LINE_COLUMNS = [
+    "extract_file",
+    "admnum",
+    "i94bir",
+    "gender",
+    "i94visa",
+    "i94cit",
+    "i94res",
+    "i94addr",
+    "i94mode",
+    "arrival_date",
+    "departure_date",
+    "wrong_period",
+    "arrival_outside",
+]
+
+
 def _outside_period(year: Column, month: Column, py: Column, pm: Column) -> Column:
     """True when the year or month is missing or differs from the declared period."""
     return year.isNull() | month.isNull() | (year != py) | (month != pm)
@@ -200,14 +219,18 @@ def describe_failure(row: dict) -> str:
 def validate_month(extracts: DataFrame, period: Period) -> tuple[StagedExtracts, dict]:
     """Stages one period's extract and runs its checks (one Spark action).
 
-    The kept lines are checkpointed first, so that the checks and the later write read
-    the deduplicated month instead of shuffling the raw extract twice. Raises
-    ``StagingError`` when the month fails.
+    The kept lines are written once as Parquet to a fresh folder under the session's
+    shared checkpoint folder, so that the checks and the later steps read the
+    deduplicated month instead of shuffling the raw extract twice, and a lost executor
+    does not force the deduplication to rerun. Raises ``StagingError`` when the month
+    fails.
     """
-    from wayfarer.workspace import ensure_checkpoint_dir
+    from wayfarer.workspace import new_work_dir
 
-    ensure_checkpoint_dir(extracts.sparkSession)
-    lines = kept_lines(read_monthly_extract(extracts, period)).checkpoint(eager=True)
+    spark = extracts.sparkSession
+    path = new_work_dir(spark, f"kept_lines_{period.file_label}")
+    kept_lines(read_monthly_extract(extracts, period)).select(*STAGED_LINE_COLUMNS).write.parquet(path)
+    lines = spark.read.parquet(path)
     staged = StagedExtracts(lines=lines, checks=extract_checks(lines))
     rows = [r.asDict() for r in staged.checks.collect()]
     if not rows:

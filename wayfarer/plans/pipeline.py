@@ -8,20 +8,22 @@ written. Every write replaces its target (a month's partition or a whole table),
 rerun changes nothing.
 
 Staging of any number of months is one pass: the raw lines are deduplicated with one
-shuffle and checkpointed to the session's shared checkpoint folder, the per-extract
-checks read the checkpoint, and the passing months are written in one partitioned insert.
+shuffle and written as Parquet under the session's shared checkpoint folder, the
+per-extract checks read that copy, and the passing months are written in one
+partitioned insert.
 """
 
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators.quality import Check, non_empty_checks, run_checks
-from wayfarer.operators.staging import FACT_TABLE_SQL, StagedExtracts, StagingError, describe_failure, extract_checks, kept_lines, to_facts
+from wayfarer.operators.staging import FACT_TABLE_SQL, STAGED_LINE_COLUMNS, StagedExtracts, StagingError, describe_failure, extract_checks, kept_lines, to_facts
 from wayfarer.period import Period
 from wayfarer.plans import reports
 from wayfarer.sinks.catalog import (
@@ -36,10 +38,13 @@ from wayfarer.sinks.catalog import (
     write_report,
 )
 from wayfarer.sources.tables import RawTables
-from wayfarer.workspace import ensure_checkpoint_dir
+from wayfarer.workspace import new_work_dir
 
 log = logging.getLogger(__name__)
 
+# Concurrent report writes; each is a small job over a cached aggregate.
+REPORT_WRITERS = 8
+
 
 @dataclass
 class StageOutcome:
@@ -57,17 +62,21 @@ class StageOutcome:
 def stage_pass(extracts: DataFrame, periods: list[Period] | None = None) -> StageOutcome:
     """Deduplicates and validates the given periods' extracts (all extracts when None) in one pass.
 
-    The kept lines are checkpointed: the checks and the load then read the checkpoint
-    rather than shuffling the raw lines twice, and a lost executor does not force the
-    deduplication to rerun. The filter on extract names reaches the Parquet scan.
+    The kept lines are written once as Parquet to a fresh folder under the session's
+    shared checkpoint folder and read back: the checks and the load then read that copy
+    (each only the columns it needs) rather than shuffling the raw lines twice, and a lost
+    executor does not force the deduplication to rerun. The filter on extract names
+    reaches the raw Parquet scan.
     """
-    ensure_checkpoint_dir(extracts.sparkSession)
+    spark = extracts.sparkSession
     source = extracts
     names: list[str] = []
     if periods is not None:
         names = list(dict.fromkeys(p.extract_file for p in periods))
         source = extracts.filter(F.col("extract_file").isin(names))
-    lines = kept_lines(source).checkpoint(eager=True)
+    path = new_work_dir(spark, "kept_lines")
+    kept_lines(source).select(*STAGED_LINE_COLUMNS).write.parquet(path)
+    lines = spark.read.parquet(path)
     staged = StagedExtracts(lines=lines, checks=extract_checks(lines))
     rows = [r.asDict() for r in staged.checks.collect()]
     outcome = StageOutcome(staged=staged, checks=rows)
@@ -176,14 +185,19 @@ def write_reports_for_months(spark: SparkSession, wh: Warehouse, periods: list[P
         "freqs_and_mean_temps": reports.visitors_and_home_climate(facts, i["countries"], i["summary"], None),
     }
     cached = {name: df.persist() for name, df in all_months.items()}
+    tasks = []
+    for p in periods:
+        for name, df in cached.items():
+            month = df.filter((F.col("arrival_year") == p.year) & (F.col("arrival_month") == p.month))
+            tasks.append((p, name, month.drop("arrival_year", "arrival_month")))
     written: dict[Period, list[str]] = {}
     try:
-        for p in periods:
-            for name, df in cached.items():
-                month = df.filter((F.col("arrival_year") == p.year) & (F.col("arrival_month") == p.month))
-                written.setdefault(p, []).append(
-                    write_report(month.drop("arrival_year", "arrival_month"), wh, p, name)
-                )
+        # Each write is a small independent Spark job; submitting them from a few threads
+        # lets the scheduler run them side by side instead of one after another.
+        with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+            results = list(pool.map(lambda t: (t[0], write_report(t[2], wh, t[0], t[1])), tasks))
+        for p, table in results:
+            written.setdefault(p, []).append(table)
     finally:
         for df in cached.values():
             df.unpersist()
