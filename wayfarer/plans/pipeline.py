@@ -301,11 +301,12 @@ UNION ALL SELECT 'temp_summary', count(DISTINCT country), count(DISTINCT country
 
 CUSTOM_QUALITY_CHECKS_SQL = FACT_TABLE_SQL + """
 SELECT 'non_empty' AS check_name, count(*) AS observed, count(*) > 0 AS passed FROM facts
-UNION ALL SELECT 'no_null_keys', count_if(admnum IS NULL), count_if(admnum IS NULL) = 0 FROM facts
+UNION ALL SELECT 'no_null_keys', COALESCE(count_if(admnum IS NULL), 0), COALESCE(count_if(admnum IS NULL), 0) = 0
+                 FROM facts
 UNION ALL SELECT 'unique_keys_per_month', count(*) - count(DISTINCT (admnum, arrival_year, arrival_month)),
                  count(*) - count(DISTINCT (admnum, arrival_year, arrival_month)) = 0 FROM facts
-UNION ALL SELECT 'valid_gender', count_if(gender IS NOT NULL AND gender NOT IN ('M', 'F', 'X', 'U')),
-                 count_if(gender IS NOT NULL AND gender NOT IN ('M', 'F', 'X', 'U')) = 0 FROM facts
+UNION ALL SELECT 'valid_gender', COALESCE(count_if(gender IS NOT NULL AND gender NOT IN ('M', 'F', 'X', 'U')), 0),
+                 COALESCE(count_if(gender IS NOT NULL AND gender NOT IN ('M', 'F', 'X', 'U')), 0) = 0 FROM facts
 UNION ALL SELECT 'known_residence', count(*), count(*) = 0 FROM facts
                  WHERE i94res IS NOT NULL AND i94res NOT IN (SELECT code FROM country_codes)
 UNION ALL SELECT 'country_codes_unique', count(*) - count(DISTINCT code), count(*) - count(DISTINCT code) = 0
