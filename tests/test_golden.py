@@ -178,3 +178,15 @@ def test_each_extract_is_validated_alone(spark):
     checks = {r["extract_file"]: r["passed"] for r in staged.checks.collect()}
     assert checks == {JAN: True, "i94_feb16_sub.parquet": False}
     assert staged.facts().count() == 8
+
+
+def test_unparseable_extract_name_never_passes(spark):
+    from wayfarer.plans import audits
+
+    lines = extracts_df(spark, raw_rows(extract_file="junk.parquet"))
+    checks = audits.validate_extract_periods(lines).collect()
+    assert [(r["declared_year"], r["wrong_period_lines"], r["passed"]) for r in checks] == [(None, 8, False)]
+    reasons = dict(
+        audits.quarantine_invalid_records(lines).groupBy("reason").count().collect()
+    )
+    assert reasons == {"wrong_period": 8, "repeated_key": 1, "zero_key": 1}

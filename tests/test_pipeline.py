@@ -60,9 +60,9 @@ def test_loading_a_month_twice_equals_once_and_touches_no_other_month(spark):
     prepare(spark, wh)
     report = pipeline.load_months(spark, t.extracts, [JANUARY, Period(2016, 2), JANUARY], wh)
     assert sorted(report.loaded) == [JANUARY, Period(2016, 2)]
-    first = sorted(map(tuple, read_facts(spark, wh).collect()))
+    first = sorted(map(repr, read_facts(spark, wh).collect()))
     pipeline.load_months(spark, t.extracts, [JANUARY], wh)
-    assert sorted(map(tuple, read_facts(spark, wh).collect())) == first
+    assert sorted(map(repr, read_facts(spark, wh).collect())) == first
     assert read_facts(spark, wh).filter(F.col("arrival_month") == 2).count() == 8
 
 

@@ -253,6 +253,11 @@ def overstays_by_visa_type(spark: SparkSession, data_dir: str, as_of: str = "201
     return lines.overstays_by_visa_type(_lines(_tables(spark, data_dir)), as_of)
 
 
+def unknown_port_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return lines.unknown_port_codes(_lines(t), t.ports)
+
+
 def visa_type_mix_by_residence(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.visa_type_mix_by_residence(_lines(_tables(spark, data_dir)))
 

@@ -68,8 +68,9 @@ STAGED_LINE_COLUMNS = [
 
 
 def _outside_period(year: Column, month: Column, py: Column, pm: Column) -> Column:
-    """True when the year or month is missing or differs from the declared period."""
-    return year.isNull() | month.isNull() | (year != py) | (month != pm)
+    """True when the year or month is missing or differs from the declared period (or the
+    declared period is unknown because the file name does not parse)."""
+    return year.isNull() | month.isNull() | py.isNull() | pm.isNull() | (year != py) | (month != pm)
 
 
 def prepare_lines(extracts: DataFrame) -> DataFrame:
@@ -288,7 +289,8 @@ kept_lines AS (
 extract_checks AS (
     SELECT extract_file, period_year, period_month,
         count(*) AS kept_lines,
-        count_if(i94yr IS NULL OR i94mon IS NULL OR i94yr <> period_year OR i94mon <> period_month) AS wrong_period_lines,
+        count_if(i94yr IS NULL OR i94mon IS NULL OR period_year IS NULL OR period_month IS NULL
+                 OR i94yr <> period_year OR i94mon <> period_month) AS wrong_period_lines,
         count_if(arrival_date IS NULL OR period_year IS NULL OR year(arrival_date) <> period_year
                  OR month(arrival_date) <> period_month) AS arrivals_outside,
         count_if(admnum IS NULL) AS null_keys

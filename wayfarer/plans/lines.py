@@ -73,6 +73,20 @@ def flight_load_by_airline(lines: DataFrame) -> DataFrame:
     return agg.withColumn("per_flight", F.col("admissions") / F.col("flights"))
 
 
+def unknown_port_codes(lines: DataFrame, ports: DataFrame) -> DataFrame:
+    """Port texts that match no port code exactly, with admissions and a near-match flag.
+
+    Port codes are text and some carry leading zeros or trailing blanks, so a port may
+    miss its label only because of blanks or case; ``near_match`` is true when trimming
+    blanks and upper-casing both sides would match a code.
+    """
+    agg = lines.filter(F.col("i94port").isNotNull()).groupBy("i94port").agg(_count())
+    unknown = agg.join(ports.select(F.col("code").alias("_code")), F.col("i94port") == F.col("_code"), "left_anti")
+    near = ports.select(F.upper(F.trim("code")).alias("_near")).distinct()
+    out = unknown.join(near, F.upper(F.trim(unknown["i94port"])) == near["_near"], "left")
+    return out.select("i94port", "admissions", F.col("_near").isNotNull().alias("near_match"))
+
+
 def _clean_age(lines: DataFrame) -> Column:
     return null_invalid_age(F.col("i94bir"))
 
@@ -175,3 +189,10 @@ SELECT i94res, visatype, admissions, admissions / sum(admissions) OVER (PARTITIO
 FROM (SELECT CAST(trunc(i94res) AS INTEGER) AS i94res, visatype, count(*) AS admissions
       FROM passing_lines WHERE i94res IS NOT NULL GROUP BY 1, 2)
 """
+
+UNKNOWN_PORT_CODES_SQL = FACT_TABLE_SQL + """
+SELECT i94port, count(*) AS admissions,
+       upper(trim(i94port)) IN (SELECT upper(trim(code)) FROM port_codes) AS near_match
+FROM passing_lines WHERE i94port IS NOT NULL AND i94port NOT IN (SELECT code FROM port_codes)
+GROUP BY i94port
+"""
