@@ -16,8 +16,10 @@ Rules, in order:
    M/F/X/U is NULL, codes become integers, dates split into parts, and the stay is the
    day difference. A missing departure gives -9999 in its parts and in the stay.
 
-Everything is one lazy plan: one shuffle on (extract_file, admnum) for the keep-first step,
-whose exchange Spark reuses for the per-extract checks.
+As a lazy plan, staging shuffles the lines once on (extract_file, admnum) for the
+keep-first step; the per-extract checks come from a narrow hash aggregation on the same
+key, and the passing extracts are broadcast into a semi-join. Loads write the kept lines
+once and read them back for both purposes (see ``plans.pipeline``).
 """
 
 from __future__ import annotations
@@ -53,6 +55,8 @@ class StagingError(RuntimeError):
 STAGED_LINE_COLUMNS = [
     "extract_file",
     "admnum",
+    "i94yr",
+    "i94mon",
     "i94bir",
     "gender",
     "i94visa",
@@ -62,8 +66,6 @@ STAGED_LINE_COLUMNS = [
     "i94mode",
     "arrival_date",
     "departure_date",
-    "wrong_period",
-    "arrival_outside",
 ]
 
 
@@ -73,23 +75,30 @@ def _outside_period(year: Column, month: Column, py: Column, pm: Column) -> Colu
     return year.isNull() | month.isNull() | py.isNull() | pm.isNull() | (year != py) | (month != pm)
 
 
+def _arrival_outside(arrival: Column, py: Column, pm: Column) -> Column:
+    """True when the arrival day is missing or outside the declared month."""
+    return arrival.isNull() | py.isNull() | pm.isNull() | (F.year(arrival) != py) | (F.month(arrival) != pm)
+
+
 def prepare_lines(extracts: DataFrame) -> DataFrame:
-    """NaN to NULL, declared period from the file name, arrival and departure dates, and
-    the two per-line period flags the extract checks count."""
+    """NaN to NULL on every numeric column, and arrival and departure dates."""
     df = nan_to_null_columns(extracts, RAW_DOUBLE_COLUMNS)
-    df = with_extract_period(df)
-    df = df.withColumns(
+    return df.withColumns(
         {"arrival_date": sas_to_date(F.col("arrdate")), "departure_date": sas_to_date(F.col("depdate"))}
     )
+
+
+def with_period_flags(lines: DataFrame) -> DataFrame:
+    """Adds the declared period (from the file name) and the two per-line period flags.
+
+    Only line-level audits need these; staging checks compare periods after aggregating.
+    """
+    df = with_extract_period(lines)
     py, pm, arrival = F.col("period_year"), F.col("period_month"), F.col("arrival_date")
     return df.withColumns(
         {
             "wrong_period": _outside_period(F.col("i94yr"), F.col("i94mon"), py, pm),
-            "arrival_outside": arrival.isNull()
-            | py.isNull()
-            | pm.isNull()
-            | (F.year(arrival) != py)
-            | (F.month(arrival) != pm),
+            "arrival_outside": _arrival_outside(arrival, py, pm),
         }
     )
 
@@ -116,25 +125,43 @@ def kept_lines(extracts: DataFrame) -> DataFrame:
     return keep_first(lines, ["extract_file", "admnum"], [F.col("cicid").asc_nulls_last()])
 
 
-def extract_checks(lines: DataFrame, with_distinct: bool = False) -> DataFrame:
-    """One row per extract file with the staging checks and a ``passed`` flag.
+def _summarise_checks(per_line: DataFrame, with_distinct: bool) -> DataFrame:
+    """Per-extract checks from kept lines (extract_file, admnum, i94yr, i94mon, arrival_date).
 
-    ``lines`` are the kept lines of ``kept_lines``. The per-line flags were computed
-    before the keep-first shuffle, so this branch moves only a few narrow columns. An
-    extract whose name does not parse never passes.
+    Kept lines are first counted per extract and distinct (year, month, arrival month,
+    missing key) combination: a handful of rows per extract, combined map-side. Only
+    those rows are compared with the period parsed from the file name, so the name is
+    parsed a few times per extract instead of once per line.
     """
+    arrival = F.col("arrival_date")
+    cells = with_extract_period(
+        per_line.groupBy(
+            "extract_file",
+            "i94yr",
+            "i94mon",
+            F.year(arrival).alias("_arrival_year"),
+            F.month(arrival).alias("_arrival_month"),
+            F.col("admnum").isNull().alias("_null_key"),
+        ).agg(F.count(F.lit(1)).alias("_n"))
+    )
+    py, pm, n = F.col("period_year"), F.col("period_month"), F.col("_n")
+    wrong = _outside_period(F.col("i94yr"), F.col("i94mon"), py, pm)
+    outside = F.col("_arrival_year").isNull() | py.isNull() | pm.isNull() | (F.col("_arrival_year") != py) | (
+        F.col("_arrival_month") != pm
+    )
     metrics = [
-        F.count(F.lit(1)).alias("kept_lines"),
-        F.count_if(F.col("wrong_period")).alias("wrong_period_lines"),
-        F.count_if(F.col("arrival_outside")).alias("arrivals_outside"),
-        F.count_if(F.col("admnum").isNull()).alias("null_keys"),
+        F.sum(n).alias("kept_lines"),
+        F.sum(F.when(wrong, n).otherwise(0)).alias("wrong_period_lines"),
+        F.sum(F.when(outside, n).otherwise(0)).alias("arrivals_outside"),
+        F.sum(F.when(F.col("_null_key"), n).otherwise(0)).alias("null_keys"),
     ]
     if with_distinct:
         metrics += [
             F.count_distinct("i94yr").alias("distinct_years"),
             F.count_distinct("i94mon").alias("distinct_months"),
         ]
-    checks = with_extract_period(lines.groupBy("extract_file").agg(*metrics))
+    checks = cells.groupBy("extract_file", "period_year", "period_month").agg(*metrics)
+    checks = checks.withColumns({c: F.col(c).cast("long") for c in ["kept_lines", "wrong_period_lines", "arrivals_outside", "null_keys"]})
     passed = (
         F.col("period_year").isNotNull()
         & F.col("period_month").isNotNull()
@@ -146,6 +173,33 @@ def extract_checks(lines: DataFrame, with_distinct: bool = False) -> DataFrame:
     return checks.withColumn("passed", passed)
 
 
+def extract_checks(lines: DataFrame, with_distinct: bool = False) -> DataFrame:
+    """One row per extract file with the staging checks and a ``passed`` flag.
+
+    ``lines`` are kept lines (one per extract and key), for example read back from a
+    staged copy. An extract whose name does not parse never passes.
+    """
+    return _summarise_checks(lines, with_distinct)
+
+
+def extract_checks_from_raw(extracts: DataFrame, with_distinct: bool = False) -> DataFrame:
+    """The same checks computed from raw lines without the keep-first sort.
+
+    The kept line of a key is the one with the smallest ``cicid``, so its values are
+    ``min_by(value, cicid)`` per (extract, key): a hash aggregation that combines
+    map-side, so a repeated key shrinks before the shuffle. Equal ``cicid`` means
+    identical lines, so ties cannot disagree.
+    """
+    lines = drop_zero_keys(prepare_lines(extracts))
+    cicid = F.col("cicid")
+    per_key = lines.groupBy("extract_file", "admnum").agg(
+        F.min_by("i94yr", cicid).alias("i94yr"),
+        F.min_by("i94mon", cicid).alias("i94mon"),
+        F.min_by("arrival_date", cicid).alias("arrival_date"),
+    )
+    return _summarise_checks(per_key, with_distinct)
+
+
 def to_facts(lines: DataFrame) -> DataFrame:
     """Projects kept lines of passing extracts to the fact columns, cleaned."""
     arrival, departure = F.col("arrival_date"), F.col("departure_date")
@@ -194,9 +248,8 @@ class StagedExtracts:
 
 
 def stage_extracts(extracts: DataFrame, with_distinct: bool = False) -> StagedExtracts:
-    """Stages every extract in ``extracts``, each validated on its own."""
-    lines = kept_lines(extracts)
-    return StagedExtracts(lines=lines, checks=extract_checks(lines, with_distinct))
+    """Stages every extract in ``extracts``, each validated on its own (lazily)."""
+    return StagedExtracts(lines=kept_lines(extracts), checks=extract_checks_from_raw(extracts, with_distinct))
 
 
 def fact_table(extracts: DataFrame) -> DataFrame:

@@ -98,3 +98,19 @@ def code_table_schema(label_col: str, integer_code: bool) -> T.StructType:
             T.StructField(label_col, T.StringType()),
         ]
     )
+
+
+# Raw extract lines as delivered: numeric fields are doubles, the rest text.
+ARRIVAL_EXTRACT_SCHEMA = T.StructType(
+    [T.StructField(c, T.DoubleType()) for c in ["cicid", "i94yr", "i94mon", "i94cit", "i94res"]]
+    + [T.StructField("i94port", T.StringType())]
+    + [T.StructField("arrdate", T.DoubleType()), T.StructField("i94mode", T.DoubleType())]
+    + [T.StructField("i94addr", T.StringType())]
+    + [T.StructField(c, T.DoubleType()) for c in ["depdate", "i94bir", "i94visa", "count"]]
+    + [T.StructField(c, T.StringType()) for c in ["dtadfile", "visapost", "occup", "entdepa", "entdepd", "entdepu", "matflag"]]
+    + [T.StructField("biryear", T.DoubleType())]
+    + [T.StructField(c, T.StringType()) for c in ["dtaddto", "gender", "insnum", "airline"]]
+    + [T.StructField("admnum", T.DoubleType())]
+    + [T.StructField(c, T.StringType()) for c in ["fltno", "visatype", "extract_file"]]
+    + [T.StructField("delivered_at", T.TimestampType())]
+)

@@ -116,10 +116,12 @@ def load_entries(spark: SparkSession, facts: DataFrame, wh: Warehouse) -> None:
     """
     target = spark.table(wh.fact_table).columns
     ordered = facts.select(*[F.col(c).cast(FACT_SCHEMA[c].dataType) for c in target])
-    # No repartition on the month columns: that would send a whole month to one task.
-    # The partitioned writer sorts each task's rows by month and keeps one file open.
+    # Rebalance on the month columns: adaptive execution splits each month into tasks of
+    # the advisory size (a plain repartition would send a whole month to one task), so
+    # every task writes one well-sized file instead of one small file per month.
+    balanced = ordered.hint("rebalance", "arrival_year", "arrival_month")
     (
-        ordered.write.option("partitionOverwriteMode", "dynamic")
+        balanced.write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .insertInto(wh.fact_table, overwrite=True)
     )
