@@ -23,3 +23,12 @@ def sas_to_date(days: Column) -> Column:
 def stay_days(departure: Column, arrival: Column) -> Column:
     """Whole days from arrival to departure; zero or negative when the dates say so."""
     return F.datediff(departure, arrival).cast("long")
+
+
+def date_parts(date: Column, prefix: str) -> list[Column]:
+    """Day, month and year of a date as ``{prefix}_day``, ``{prefix}_month`` and ``{prefix}_year`` longs."""
+    return [
+        F.dayofmonth(date).cast("long").alias(f"{prefix}_day"),
+        F.month(date).cast("long").alias(f"{prefix}_month"),
+        F.year(date).cast("long").alias(f"{prefix}_year"),
+    ]

@@ -38,3 +38,13 @@ def count_rows(df: DataFrame) -> Column:
 def count_mismatches(a: Column, b: Column) -> Column:
     """Rows where the two columns differ; a missing value on either side counts as different."""
     return F.count_if(~F.coalesce(a == b, F.lit(False)))
+
+
+def count_distinct_values(cols: list[str]) -> list[Column]:
+    """Exact distinct counts of each column, as aggregate columns named ``distinct_{col}``."""
+    return [F.count_distinct(c).alias(f"distinct_{c}") for c in cols]
+
+
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, ordered when ``order_by`` is given (a top-n, not a full sort)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -140,3 +140,16 @@ def residence_code_view(facts: DataFrame, countries: DataFrame) -> DataFrame:
     codes = countries.select(F.col("code").alias("_code"), F.lit(True).alias("_known")).distinct()
     res = facts.select("i94res").filter(F.col("i94res").isNotNull())
     return res.join(codes, res["i94res"] == codes["_code"], "left").select("i94res", "_known")
+
+
+def key_audit(df: DataFrame, key: str = "admnum", per: list[str] | None = None) -> DataFrame:
+    """NULL keys and repeated keys (rows minus distinct keys), overall or per group.
+
+    A declared key is not enforced by the storage; this measures how far the data is from
+    it without blocking anything.
+    """
+    return df.groupBy(*(per or [])).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(key).isNull()).alias("null_keys"),
+        (F.count(key) - F.count_distinct(key)).alias("repeated_keys"),
+    )

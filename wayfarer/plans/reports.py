@@ -27,6 +27,16 @@ def filter_period(facts: DataFrame, period: Period | None) -> DataFrame:
     return facts.filter((F.col("arrival_year") == period.year) & (F.col("arrival_month") == period.month))
 
 
+def filter_valid_measure(df: DataFrame, c: str, minimum: float, inclusive: bool) -> DataFrame:
+    """Rows whose measure is above ``minimum`` (or at least it when ``inclusive``)."""
+    return df.filter(F.col(c) >= minimum) if inclusive else df.filter(F.col(c) > minimum)
+
+
+def filter_code_present(df: DataFrame, c: str) -> DataFrame:
+    """Rows whose code is present."""
+    return df.filter(F.col(c).isNotNull())
+
+
 def _keys(period: Period | None) -> list[str]:
     return [] if period is not None else list(PERIOD_KEYS)
 
@@ -44,7 +54,7 @@ def temp_summary(temperatures: DataFrame) -> DataFrame:
 def demographics_by_channel(facts: DataFrame, channels: DataFrame, period: Period | None) -> DataFrame:
     """Mean age by entry channel and gender, for ages above 0 and a known channel code."""
     keys = _keys(period)
-    kept = filter_period(facts, period).filter((F.col("i94bir") > 0) & F.col("i94mode").isNotNull())
+    kept = filter_code_present(filter_valid_measure(filter_period(facts, period), "i94bir", 0, False), "i94mode")
     agg = mean_by(kept, keys + ["i94mode", "gender"], "i94bir", "average_age")
     return lookup_left(agg, channels, "i94mode", "entry_channel").select(*keys, "entry_channel", "gender", "average_age")
 
@@ -55,7 +65,7 @@ def length_of_stay(facts: DataFrame, countries: DataFrame, period: Period | None
     The default truncates the mean to whole days; ``exact=True`` gives the fraction.
     """
     keys = _keys(period)
-    kept = filter_period(facts, period).filter(F.col("length_of_stay") >= 0)
+    kept = filter_valid_measure(filter_period(facts, period), "length_of_stay", 0, True)
     agg = integer_mean_by(kept, keys + ["i94res"], "length_of_stay", "average_stay", exact=exact)
     return lookup_left(agg, countries, "i94res", "country_name").select(*keys, "country_name", "average_stay")
 
@@ -63,7 +73,7 @@ def length_of_stay(facts: DataFrame, countries: DataFrame, period: Period | None
 def state_trip_reasons(facts: DataFrame, states: DataFrame, reasons: DataFrame, period: Period | None) -> DataFrame:
     """Arrivals by destination state text and trip reason, for entries with a trip reason."""
     keys = _keys(period)
-    kept = filter_period(facts, period).filter(F.col("i94visa").isNotNull())
+    kept = filter_code_present(filter_period(facts, period), "i94visa")
     agg = count_by(kept, keys + ["i94addr", "i94visa"])
     labelled = lookup_left_many(
         agg, [(states, "i94addr", "state_name", None), (reasons, "i94visa", "trip_reason", None)]
@@ -84,6 +94,18 @@ def visitors_and_home_climate(facts: DataFrame, countries: DataFrame, summary: D
     return matched.select(*keys, "country_name", "visitor_count", "mean_temp", "stddev_temp")
 
 
+def run_report_sql(spark, sql_text: str, period: Period, views: dict[str, DataFrame]) -> DataFrame:
+    """Runs a user-supplied report query for one period.
+
+    ``sql_text`` names its inputs as views and takes the period through the named
+    parameters ``:year`` and ``:month``; ``views`` maps view names to DataFrames. The
+    parameters are bound by Spark, never pasted into the text.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql_text, args={"year": period.year, "month": period.month})
+
+
 # Report name suffixes, in the order the monthly cycle writes them.
 REPORT_NAMES = ["demographics_by_channel", "length_of_stay", "state_trip_reasons", "freqs_and_mean_temps"]
 

@@ -107,19 +107,25 @@ def prepare(spark: SparkSession, wh: Warehouse) -> None:
     create_tables(spark, wh)
 
 
-def load_entries(spark: SparkSession, facts: DataFrame, wh: Warehouse) -> None:
+def load_entries(spark: SparkSession, facts: DataFrame, wh: Warehouse, mode: str = "replace") -> None:
     """Writes facts into the fact table, replacing exactly the arrival months present in ``facts``.
 
     Rows are bound by position, so the columns are put in the table's own order (the
     partition columns last) before the insert. A month absent from ``facts`` is left
-    untouched.
+    untouched. ``mode="append"`` adds rows without replacing anything (a second load of
+    the same month then duplicates it).
     """
+    if mode not in ("replace", "append"):
+        raise ValueError("mode must be 'replace' or 'append'")
     target = spark.table(wh.fact_table).columns
     ordered = facts.select(*[F.col(c).cast(FACT_SCHEMA[c].dataType) for c in target])
     # Rebalance on the month columns: adaptive execution splits each month into tasks of
     # the advisory size (a plain repartition would send a whole month to one task), so
     # every task writes one well-sized file instead of one small file per month.
     balanced = ordered.hint("rebalance", "arrival_year", "arrival_month")
+    if mode == "append":
+        balanced.write.insertInto(wh.fact_table, overwrite=False)
+        return
     (
         balanced.write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
@@ -139,14 +145,17 @@ def read_facts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.table(wh.fact_table).select(*FACT_COLUMNS)
 
 
-def load_code_tables(spark: SparkSession, wh: Warehouse, code_tables: dict[str, DataFrame]) -> None:
-    """Replaces each code table with the supplied rows; integer codes stay integers."""
+def load_code_tables(spark: SparkSession, wh: Warehouse, code_tables: dict[str, DataFrame], truncate: bool = True) -> None:
+    """Replaces each code table with the supplied rows (appends when ``truncate`` is False);
+    integer codes stay integers and text codes keep their blanks and leading zeros."""
     for kind, df in code_tables.items():
         _, label, integer_code = CODE_TABLES[kind]
         code = F.col("code").cast("int" if integer_code else "string")
-        df.select(code.alias("code"), F.col(label)).coalesce(1).write.mode("overwrite").saveAsTable(
-            wh.code_table(kind)
-        )
+        out = df.select(code.alias("code"), F.col(label)).coalesce(1)
+        if truncate:
+            out.write.mode("overwrite").saveAsTable(wh.code_table(kind))
+        else:
+            out.write.insertInto(wh.code_table(kind), overwrite=False)
 
 
 def load_temperatures(spark: SparkSession, wh: Warehouse, temperatures: DataFrame) -> None:

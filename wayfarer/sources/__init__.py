@@ -7,6 +7,7 @@ from wayfarer.sources.tables import (
     read_code_table,
     read_code_tables,
     RawTables,
+    dimension_from_mapping,
 )
 from wayfarer.sources.extracts import read_monthly_extract, with_extract_period
 from wayfarer.sources.text import read_temperatures_csv, read_dimension_csv, read_staged_entries
@@ -18,6 +19,7 @@ __all__ = [
     "read_code_table",
     "read_code_tables",
     "RawTables",
+    "dimension_from_mapping",
     "read_monthly_extract",
     "with_extract_period",
     "read_temperatures_csv",

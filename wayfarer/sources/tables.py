@@ -33,6 +33,13 @@ def read_code_table(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, table, code_table_schema(label, integer_code))
 
 
+def dimension_from_mapping(spark: SparkSession, mapping: dict, kind: str) -> DataFrame:
+    """A code table from a caller-supplied code-to-label mapping (kind names the table)."""
+    _, label, integer_code = CODE_TABLES[kind]
+    rows = [(int(code) if integer_code else str(code), str(name)) for code, name in mapping.items()]
+    return spark.createDataFrame(rows, code_table_schema(label, integer_code))
+
+
 def read_code_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {kind: read_code_table(spark, data_dir, kind) for kind in CODE_TABLES}
 
