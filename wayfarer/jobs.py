@@ -343,8 +343,9 @@ def load_monthly_entries(spark: SparkSession, data_dir: str, periods: list[Perio
     t = _tables(spark, data_dir)
     wh = Warehouse.fresh(spark, "load")
     prepare(spark, wh)
-    for period in periods or _all_2016_then_january():
-        load_months(spark, t.extracts, [period], wh)
+    # Each period replaces only its own month, so loading the list in one staging pass
+    # equals loading it period by period; a period listed twice is loaded once.
+    load_months(spark, t.extracts, periods or _all_2016_then_january(), wh)
     return read_facts(spark, wh)
 
 

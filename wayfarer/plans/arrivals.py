@@ -92,16 +92,14 @@ def residence_month_over_month(facts: DataFrame) -> DataFrame:
     The previous count is 0 when that month is loaded but lacks the code, and NULL when
     no row of that month is loaded at all.
     """
-    counts = (
-        facts.filter(F.col("i94res").isNotNull())
-        .groupBy("i94res", Y, M)
-        .agg(_count())
-        .withColumn("_idx", _month_index(F.col(Y), F.col(M)))
-    )
+    # One aggregation over all facts serves both the counts (NULL residence dropped
+    # afterwards) and the set of loaded months, so the facts are read once.
+    all_counts = facts.groupBy("i94res", Y, M).agg(_count()).withColumn("_idx", _month_index(F.col(Y), F.col(M)))
+    counts = all_counts.filter(F.col("i94res").isNotNull())
     previous = counts.select(
         "i94res", (F.col("_idx") + 1).alias("_idx"), F.col("admissions").alias("_prev")
     )
-    loaded = facts.select(_month_index(F.col(Y), F.col(M)).alias("_loaded_idx")).distinct()
+    loaded = all_counts.select(F.col("_idx").alias("_loaded_idx")).distinct()
     out = counts.join(previous, ["i94res", "_idx"], "left").join(
         loaded, F.col("_idx") - 1 == F.col("_loaded_idx"), "left"
     )
