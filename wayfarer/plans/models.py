@@ -59,8 +59,18 @@ def fit_departure_missing_model(train: DataFrame) -> PipelineModel:
 
 
 def departure_missing_model(facts: DataFrame) -> DataFrame:
-    """Probability that each October-December admission has no departure on file."""
+    """Probability that each October-December admission has no departure on file.
+
+    When the training months hold only one outcome (or no rows at all) there is nothing
+    to separate, and every scored row gets the training rate (0.5 without training rows).
+    """
     train, score = split_by_quarter(facts)
+    stats = train.agg(
+        F.count(F.lit(1)).alias("n"), F.sum((F.col("length_of_stay") == -9999).cast("int")).alias("missing")
+    ).first()
+    if stats["n"] == 0 or stats["missing"] in (0, stats["n"]):
+        rate = 0.5 if stats["n"] == 0 else stats["missing"] / stats["n"]
+        return score.select(*KEYS, F.lit(float(rate)).alias("probability"))
     model = fit_departure_missing_model(train)
     scored = model.transform(_features(score))
     probability = vector_to_array(F.col("probability"))[1]

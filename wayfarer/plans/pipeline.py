@@ -237,13 +237,16 @@ def backfill(spark: SparkSession, tables: RawTables, wh: Warehouse) -> list[Back
     """
     prepare(spark, wh)
     outcome = stage_pass(tables.extracts, None)
-    if outcome.passed:
-        load_entries(spark, outcome.facts_of(outcome.passed), wh)
     load_reference_data(spark, tables, wh)
-    quality_gate(spark, wh)
     checks = {r["extract_file"]: r for r in outcome.checks}
-    passing_periods = [Period(checks[n]["period_year"], checks[n]["period_month"]) for n in outcome.passed]
-    written = write_reports_for_months(spark, wh, passing_periods)
+    written: dict[Period, list[str]] = {}
+    if outcome.passed:
+        # With no passing extract there is nothing to load or report, and the run
+        # reports every extract as failed instead of tripping the non-empty check.
+        load_entries(spark, outcome.facts_of(outcome.passed), wh)
+        quality_gate(spark, wh)
+        passing_periods = [Period(checks[n]["period_year"], checks[n]["period_month"]) for n in outcome.passed]
+        written = write_reports_for_months(spark, wh, passing_periods)
     out = []
     for name, r in sorted(checks.items()):
         ok = name in outcome.passed
