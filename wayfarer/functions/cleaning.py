@@ -18,10 +18,16 @@ def nan_to_null(c: Column) -> Column:
 
 
 def nan_to_null_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Applies ``nan_to_null`` to every listed column that is present and of type double."""
-    types = dict(df.dtypes)
-    exprs = {c: nan_to_null(F.col(c)) for c in columns if types.get(c) in ("double", "float")}
-    return df.withColumns(exprs) if exprs else df
+    """Applies ``nan_to_null`` to every listed column that is present and of type double.
+
+    Built as one projection of SQL expressions, so a wide table costs one call to plan.
+    """
+    targets = {c for c, t in df.dtypes if c in set(columns) and t in ("double", "float")}
+    if not targets:
+        return df
+    return df.selectExpr(
+        *[f"nanvl(`{c}`, CAST(NULL AS DOUBLE)) AS `{c}`" if c in targets else f"`{c}`" for c in df.columns]
+    )
 
 
 def null_invalid_age(c: Column, minimum: float = 0) -> Column:

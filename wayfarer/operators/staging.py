@@ -119,9 +119,13 @@ def keep_first(df: DataFrame, keys: list[str], order_by: list[Column]) -> DataFr
     return df.withColumn("_keep_rank", F.row_number().over(w)).filter(F.col("_keep_rank") == 1).drop("_keep_rank")
 
 
-def kept_lines(extracts: DataFrame) -> DataFrame:
-    """One line per extract and admission number, zero keys removed, NaN as NULL."""
-    lines = drop_zero_keys(prepare_lines(extracts))
+def kept_lines(extracts: DataFrame, prepared: DataFrame | None = None) -> DataFrame:
+    """One line per extract and admission number, zero keys removed, NaN as NULL.
+
+    ``prepared`` may pass ``drop_zero_keys(prepare_lines(extracts))`` built once for
+    several uses.
+    """
+    lines = prepared if prepared is not None else drop_zero_keys(prepare_lines(extracts))
     return keep_first(lines, ["extract_file", "admnum"], [F.col("cicid").asc_nulls_last()])
 
 
@@ -182,7 +186,9 @@ def extract_checks(lines: DataFrame, with_distinct: bool = False) -> DataFrame:
     return _summarise_checks(lines, with_distinct)
 
 
-def extract_checks_from_raw(extracts: DataFrame, with_distinct: bool = False) -> DataFrame:
+def extract_checks_from_raw(
+    extracts: DataFrame, with_distinct: bool = False, prepared: DataFrame | None = None
+) -> DataFrame:
     """The same checks computed from raw lines without the keep-first sort.
 
     The kept line of a key is the one with the smallest ``cicid``, so its values are
@@ -190,7 +196,7 @@ def extract_checks_from_raw(extracts: DataFrame, with_distinct: bool = False) ->
     map-side, so a repeated key shrinks before the shuffle. Equal ``cicid`` means
     identical lines, so ties cannot disagree.
     """
-    lines = drop_zero_keys(prepare_lines(extracts))
+    lines = prepared if prepared is not None else drop_zero_keys(prepare_lines(extracts))
     cicid = F.col("cicid")
     per_key = lines.groupBy("extract_file", "admnum").agg(
         F.min_by("i94yr", cicid).alias("i94yr"),
@@ -249,7 +255,10 @@ class StagedExtracts:
 
 def stage_extracts(extracts: DataFrame, with_distinct: bool = False) -> StagedExtracts:
     """Stages every extract in ``extracts``, each validated on its own (lazily)."""
-    return StagedExtracts(lines=kept_lines(extracts), checks=extract_checks_from_raw(extracts, with_distinct))
+    prepared = drop_zero_keys(prepare_lines(extracts))
+    return StagedExtracts(
+        lines=kept_lines(extracts, prepared), checks=extract_checks_from_raw(extracts, with_distinct, prepared)
+    )
 
 
 def fact_table(extracts: DataFrame) -> DataFrame:
