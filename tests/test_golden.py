@@ -190,3 +190,15 @@ def test_unparseable_extract_name_never_passes(spark):
         audits.quarantine_invalid_records(lines).groupBy("reason").count().collect()
     )
     assert reasons == {"wrong_period": 8, "repeated_key": 1, "zero_key": 1}
+
+
+def test_a_line_resent_many_times_is_accepted_once(spark):
+    from wayfarer.plans import audits
+
+    rows = raw_rows()
+    # Row 1 re-sent 49 more times, spread over several input partitions.
+    lines = extracts_df(spark, rows + [dict(rows[0]) for _ in range(49)]).repartition(7)
+    reasons = dict(audits.quarantine_invalid_records(lines).groupBy("reason").count().collect())
+    assert reasons == {"repeated_key": 50, "zero_key": 1}
+    assert audits.accepted_lines(lines).count() == 8
+    assert stage_extracts(lines).facts().count() == 8
