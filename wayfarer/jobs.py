@@ -278,7 +278,12 @@ def audit_admission_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.quarantine_invalid_records(_tables(spark, data_dir).extracts)
+    from wayfarer.plans.pipeline import quarantine_and_accept
+    from wayfarer.sinks.catalog import Warehouse
+    from wayfarer.workspace import new_work_dir
+
+    wh = Warehouse.fresh(spark, "quarantine")
+    return quarantine_and_accept(spark, _tables(spark, data_dir).extracts, wh, new_work_dir(spark, "accepted"))
 
 
 def late_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:

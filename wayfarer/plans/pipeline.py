@@ -265,6 +265,19 @@ def backfill(spark: SparkSession, tables: RawTables, wh: Warehouse) -> list[Back
     return out
 
 
+def quarantine_and_accept(spark: SparkSession, extracts: DataFrame, wh: Warehouse, accepted_root: str) -> DataFrame:
+    """Writes every rejected line with its reason to the quarantine table and the accepted
+    lines, partitioned by extract, to ``accepted_root`` for staging; returns the quarantine."""
+    from wayfarer.plans.audits import accepted_lines, quarantine_invalid_records
+
+    prepare(spark, wh)
+    table = f"{wh.immigration}.quarantine"
+    replace_table(quarantine_invalid_records(extracts), table)
+    accepted = accepted_lines(extracts).drop("period_year", "period_month", "wrong_period", "arrival_outside")
+    accepted.write.mode("overwrite").partitionBy("extract_file").parquet(accepted_root)
+    return spark.table(table)
+
+
 def replace_or_drop_months(spark: SparkSession, extracts: DataFrame, periods: list[Period], wh: Warehouse) -> dict[Period, str]:
     """Re-stages each period from all its lines; passing months replace their partition and
     failing months are removed from the fact table. Returns the failures."""
