@@ -161,13 +161,14 @@ def load_code_tables(spark: SparkSession, wh: Warehouse, code_tables: dict[str,
 def load_temperatures(spark: SparkSession, wh: Warehouse, temperatures: DataFrame) -> None:
     """Replaces the temperature history, unchanged, laid out by country.
 
-    Range partitioning on (country, city) keeps each country in one contiguous range of
-    files while still splitting a country with very many cities over several tasks;
-    sorting within partitions lets readers filtering a country skip most row groups.
+    Range partitioning on (country, city, dt) keeps each country in one contiguous range
+    of files while still splitting a country (or a city) with very many lines over
+    several tasks; sorting within partitions lets readers filtering a country skip most
+    row groups.
     """
     laid_out = (
         temperatures.select(*TEMPERATURE_COLUMNS)
-        .repartitionByRange("country", "city")
+        .repartitionByRange("country", "city", "dt")
         .sortWithinPartitions("country", "city", "dt")
     )
     laid_out.write.mode("overwrite").saveAsTable(wh.temperature_table)
