@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC dates, adaptive execution, and dynamic partition
-# overwrite so that loading a month replaces only that month.
+# Settings for the pipeline's sessions: UTC timestamps and adaptive execution with skew
+# handling. Partitioned loads set dynamic partition overwrite around each insert
+# themselves, so no session-wide mode is needed.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,8 +27,3 @@ def build_session(master: str | None = None, app_name: str = "wayfarer", conf: d
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
-
-def apply_job_settings(spark: SparkSession) -> None:
-    """Session settings that jobs need and that may be changed at runtime."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

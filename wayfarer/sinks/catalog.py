@@ -10,6 +10,7 @@ rows. Every other table is replaced whole on each load.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,31 @@ class Warehouse:
         return tables
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Sets a session setting for the duration of a block and restores it afterwards."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def insert_replacing_partitions(df: DataFrame, table: str) -> None:
+    """Inserts ``df`` into a partitioned table, replacing only the partitions it holds.
+
+    ``insertInto`` follows the session's partition overwrite mode rather than a writer
+    option, so dynamic mode is set around the insert; with the static default an
+    overwrite would empty every other partition.
+    """
+    with session_setting(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        df.write.mode("overwrite").insertInto(table, overwrite=True)
+
+
 def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -126,11 +152,7 @@ def load_entries(spark: SparkSession, facts: DataFrame, wh: Warehouse, mode: str
     if mode == "append":
         balanced.write.insertInto(wh.fact_table, overwrite=False)
         return
-    (
-        balanced.write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .insertInto(wh.fact_table, overwrite=True)
-    )
+    insert_replacing_partitions(balanced, wh.fact_table)
 
 
 def drop_month(spark: SparkSession, wh: Warehouse, period: Period) -> None:

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wayfarer.operators.staging import keep_first, prepare_lines
 from wayfarer.period import Period
 from wayfarer.plans.pipeline import stage_pass
-from wayfarer.sinks.catalog import Warehouse, drop_month, load_entries, prepare
+from wayfarer.sinks.catalog import Warehouse, drop_month, insert_replacing_partitions, load_entries, prepare
 
 log = logging.getLogger(__name__)
 
@@ -164,7 +164,7 @@ def start_arrival_counts(
         lines, _ = delivered_so_far(spark, landing_dir, schema, batch)
         counts = extract_arrival_counts(lines)
         ordered = counts.select(*spark.table(table).columns)
-        ordered.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").insertInto(table, overwrite=True)
+        insert_replacing_partitions(ordered, table)
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
