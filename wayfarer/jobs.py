@@ -253,6 +253,10 @@ def overstays_by_visa_type(spark: SparkSession, data_dir: str, as_of: str = "201
     return lines.overstays_by_visa_type(_lines(_tables(spark, data_dir)), as_of)
 
 
+def port_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.port_month_over_month(_lines(_tables(spark, data_dir)))
+
+
 def unknown_port_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return lines.unknown_port_codes(_lines(t), t.ports)

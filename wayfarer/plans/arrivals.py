@@ -86,26 +86,23 @@ def _month_index(year: Column, month: Column) -> Column:
     return year.cast("long") * 12 + month.cast("long") - 1
 
 
-def residence_month_over_month(facts: DataFrame) -> DataFrame:
-    """Monthly admissions per residence code beside the previous calendar month's.
-
-    The previous count is 0 when that month is loaded but lacks the code, and NULL when
-    no row of that month is loaded at all.
+def month_over_month(rows: DataFrame, key: str) -> DataFrame:
+    """Monthly row counts per ``key`` value beside the previous calendar month's.
+
+    ``rows`` carries ``arrival_year`` and ``arrival_month``. Rows with a NULL key are left
+    out of the counts but still mark their month as loaded. The previous count is 0 when
+    that month is loaded but lacks the value, and NULL when no row of that month is
+    loaded at all. One aggregation serves both the counts and the set of loaded months,
+    so the input is read once.
     """
-    # One aggregation over all facts serves both the counts (NULL residence dropped
-    # afterwards) and the set of loaded months, so the facts are read once.
-    all_counts = facts.groupBy("i94res", Y, M).agg(_count()).withColumn("_idx", _month_index(F.col(Y), F.col(M)))
-    counts = all_counts.filter(F.col("i94res").isNotNull())
-    previous = counts.select(
-        "i94res", (F.col("_idx") + 1).alias("_idx"), F.col("admissions").alias("_prev")
-    )
+    all_counts = rows.groupBy(key, Y, M).agg(_count()).withColumn("_idx", _month_index(F.col(Y), F.col(M)))
+    counts = all_counts.filter(F.col(key).isNotNull())
+    previous = counts.select(key, (F.col("_idx") + 1).alias("_idx"), F.col("admissions").alias("_prev"))
     loaded = all_counts.select(F.col("_idx").alias("_loaded_idx")).distinct()
-    out = counts.join(previous, ["i94res", "_idx"], "left").join(
-        loaded, F.col("_idx") - 1 == F.col("_loaded_idx"), "left"
-    )
+    out = counts.join(previous, [key, "_idx"], "left").join(loaded, F.col("_idx") - 1 == F.col("_loaded_idx"), "left")
     prev = F.when(F.col("_prev").isNotNull(), F.col("_prev")).when(F.col("_loaded_idx").isNotNull(), F.lit(0))
     return out.select(
-        "i94res",
+        key,
         Y,
         M,
         "admissions",
@@ -114,6 +111,11 @@ def residence_month_over_month(facts: DataFrame) -> DataFrame:
     )
 
 
+def residence_month_over_month(facts: DataFrame) -> DataFrame:
+    """Monthly admissions per residence code beside the previous calendar month's."""
+    return month_over_month(facts, "i94res")
+
+
 def cumulative_arrivals_by_residence(facts: DataFrame) -> DataFrame:
     """Year-to-date admissions per residence code at the end of each loaded month."""
     counts = facts.filter(F.col("i94res").isNotNull()).groupBy("i94res", Y, M).agg(_count())

@@ -87,6 +87,14 @@ def unknown_port_codes(lines: DataFrame, ports: DataFrame) -> DataFrame:
     return out.select("i94port", "admissions", F.col("_near").isNotNull().alias("near_match"))
 
 
+def port_month_over_month(lines: DataFrame) -> DataFrame:
+    """Monthly admissions per exact port text beside the previous calendar month's."""
+    from wayfarer.plans.arrivals import month_over_month
+
+    dated = lines.select("i94port", *_year_month(F.col("arrival_date")))
+    return month_over_month(dated, "i94port")
+
+
 def _clean_age(lines: DataFrame) -> Column:
     return null_invalid_age(F.col("i94bir"))
 
@@ -196,3 +204,18 @@ SELECT i94port, count(*) AS admissions,
 FROM passing_lines WHERE i94port IS NOT NULL AND i94port NOT IN (SELECT code FROM port_codes)
 GROUP BY i94port
 """
+
+PORT_MONTH_OVER_MONTH_SQL = FACT_TABLE_SQL + """
+, counts AS (SELECT i94port, CAST(year(arrival_date) AS INTEGER) AS arrival_year,
+                    CAST(month(arrival_date) AS INTEGER) AS arrival_month, count(*) AS admissions,
+                    year(arrival_date) * 12 + month(arrival_date) - 1 AS idx
+             FROM passing_lines GROUP BY 1, 2, 3, 5),
+loaded AS (SELECT DISTINCT idx FROM counts)
+SELECT c.i94port, c.arrival_year, c.arrival_month, c.admissions,
+       CASE WHEN p.admissions IS NOT NULL THEN p.admissions WHEN l.idx IS NOT NULL THEN 0 END AS previous_admissions,
+       c.admissions - CASE WHEN p.admissions IS NOT NULL THEN p.admissions WHEN l.idx IS NOT NULL THEN 0 END AS change
+FROM counts c
+LEFT JOIN counts p ON p.i94port = c.i94port AND p.idx = c.idx - 1
+LEFT JOIN loaded l ON l.idx = c.idx - 1
+WHERE c.i94port IS NOT NULL
+"""

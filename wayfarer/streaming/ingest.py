@@ -34,13 +34,15 @@ from wayfarer.sinks.catalog import Warehouse, drop_month, insert_replacing_parti
 log = logging.getLogger(__name__)
 
 
-def delivered_so_far(spark: SparkSession, landing_dir: str, schema, batch: DataFrame) -> tuple[DataFrame, list[str]]:
+def delivered_so_far(spark: SparkSession, landing_dir: str, schema, batch: DataFrame) -> tuple[DataFrame | None, list[str]]:
     """Landing lines of the extracts in ``batch`` delivered up to the batch's latest delivery.
 
     Only the batch's extract names and latest delivery time reach the driver: a handful of
-    values per delivery.
+    values per delivery. An empty batch gives ``(None, [])``.
     """
     summary = batch.groupBy("extract_file").agg(F.max("delivered_at").alias("_upto")).collect()
+    if not summary:
+        return None, []
     touched = [r["extract_file"] for r in summary]
     upto = max(r["_upto"] for r in summary)
     lines = (
@@ -93,9 +95,9 @@ def start_ingest(
     record = record if record is not None else IngestLog()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         lines, touched = delivered_so_far(spark, landing_dir, schema, batch)
+        if lines is None:
+            return
         passed, failed = restage_touched_months(spark, lines, touched, wh)
         record.loaded[batch_id] = passed
         record.failed[batch_id] = failed
@@ -159,9 +161,9 @@ def start_arrival_counts(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         lines, _ = delivered_so_far(spark, landing_dir, schema, batch)
+        if lines is None:
+            return
         counts = extract_arrival_counts(lines)
         ordered = counts.select(*spark.table(table).columns)
         insert_replacing_partitions(ordered, table)
