@@ -3,7 +3,6 @@
 import datetime
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tests.fixtures import JAN, RAW_SCHEMA, extracts_df, raw_rows
 from wayfarer.sinks.catalog import Warehouse, read_facts
