@@ -111,3 +111,41 @@ def test_backfill_loads_passing_extracts_and_reports_failures(spark):
     again = {r.extract_file: r for r in pipeline.backfill(spark, t, wh)}
     assert again == rows
     assert read_facts(spark, wh).count() == 8
+
+
+def two_good_months():
+    feb = raw_rows(extract_file="i94_feb16_sub.parquet", month=2)
+    for r in feb:
+        r["arrdate"] = 20485 + r["cicid"]
+        r["depdate"] = r["arrdate"] + 3
+        if r["admnum"]:
+            r["admnum"] += 100
+    return raw_rows() + feb
+
+
+def test_backfill_equals_the_monthly_cycle_run_month_by_month(spark):
+    t = hand_built_tables(spark, two_good_months())
+    one_pass = Warehouse.fresh(spark, "t_onepass")
+    pipeline.backfill(spark, t, one_pass)
+    monthly = Warehouse.fresh(spark, "t_monthly")
+    for period in (JANUARY, Period(2016, 2)):
+        pipeline.run_month(spark, t, period, monthly)
+    assert sorted(map(repr, read_facts(spark, one_pass).collect())) == sorted(
+        map(repr, read_facts(spark, monthly).collect())
+    )
+    for period in (JANUARY, Period(2016, 2)):
+        for name in pipeline.reports.REPORT_NAMES:
+            a = sorted(map(repr, spark.table(one_pass.report_table(period, name)).collect()))
+            b = sorted(map(repr, spark.table(monthly.report_table(period, name)).collect()))
+            assert a == b, (period, name)
+
+
+def test_state_report_counts_add_up_to_entries_with_a_trip_reason(spark):
+    t = hand_built_tables(spark, two_good_months())
+    wh = Warehouse.fresh(spark, "t_sums")
+    pipeline.backfill(spark, t, wh)
+    facts = read_facts(spark, wh)
+    for period in (JANUARY, Period(2016, 2)):
+        total = spark.table(wh.report_table(period, "state_trip_reasons")).agg(F.sum("count")).first()[0]
+        month = facts.filter((F.col("arrival_year") == period.year) & (F.col("arrival_month") == period.month))
+        assert total == month.filter(F.col("i94visa").isNotNull()).count()
