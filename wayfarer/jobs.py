@@ -298,6 +298,10 @@ def age_birth_year_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.age_birth_year_consistency(_tables(spark, data_dir).extracts)
 
 
+def filing_delay_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.filing_delay_by_extract(_tables(spark, data_dir).extracts)
+
+
 def shared_country_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.shared_country_labels(_tables(spark, data_dir).countries)
 
