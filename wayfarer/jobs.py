@@ -100,6 +100,13 @@ def visitors_and_home_climate_all_months(spark: SparkSession, data_dir: str) ->
     return reports.visitors_and_home_climate(_facts(t), t.countries, reports.temp_summary(t.temperatures), None)
 
 
+def report_changes_after_late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return reports.report_changes_after_late_batches(
+        t.extracts, t.countries, t.channels, t.states, t.reasons, t.temperatures
+    )
+
+
 def temperature_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.temp_summary(_tables(spark, data_dir).temperatures)
 

@@ -110,8 +110,9 @@ def run_report_sql(spark, sql_text: str, period: Period, views: dict[str, DataFr
 REPORT_NAMES = ["demographics_by_channel", "length_of_stay", "state_trip_reasons", "freqs_and_mean_temps"]
 
 
-def monthly_reports(facts, countries, channels, states, reasons, summary, period: Period) -> dict[str, DataFrame]:
-    """The four reports of one month, keyed by table-name suffix."""
+def monthly_reports(facts, countries, channels, states, reasons, summary, period: Period | None) -> dict[str, DataFrame]:
+    """The four reports of one month (or of every month when ``period`` is None), keyed by
+    table-name suffix."""
     return {
         "demographics_by_channel": demographics_by_channel(facts, channels, period),
         "length_of_stay": length_of_stay(facts, countries, period),
@@ -209,3 +210,84 @@ FROM (SELECT i94res, count(*) AS visitor_count FROM facts
 JOIN country_codes c ON c.code = d.i94res
 JOIN temp_summary t ON rtrim(c.country_name) = rtrim(t.country_name)
 """
+
+
+def main_delivery_lines(extracts: DataFrame) -> DataFrame:
+    """The lines of each extract's first (main) delivery.
+
+    The main delivery time is one row per extract with a parseable name (at most 1,200:
+    one per month of 2000-2099), so it is broadcast; other extracts cannot pass staging.
+    """
+    from wayfarer.sources.extracts import with_extract_period
+
+    named = with_extract_period(extracts.select("extract_file", "delivered_at"))
+    main_at = (
+        named.filter(F.col("period_year").isNotNull())
+        .groupBy("extract_file")
+        .agg(F.min("delivered_at").alias("_main_at"))
+    )
+    joined = extracts.join(F.broadcast(main_at), "extract_file", "inner")
+    return joined.filter(F.col("delivered_at") == F.col("_main_at")).drop("_main_at")
+
+
+def _multiset_changes(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
+    """Per month, rows of ``after`` beyond ``before`` (added) and the reverse (removed),
+    comparing the two reports as multisets of whole rows."""
+    cols = before.columns
+    b = before.groupBy(*cols).agg(F.count(F.lit(1)).alias("_before"))
+    a = after.groupBy(*cols).agg(F.count(F.lit(1)).alias("_after"))
+    cond = None
+    for c in cols:
+        eq = b[c].eqNullSafe(a[c])
+        cond = eq if cond is None else cond & eq
+    joined = b.join(a, cond, "full_outer").select(
+        F.coalesce(b["arrival_year"], a["arrival_year"]).alias("arrival_year"),
+        F.coalesce(b["arrival_month"], a["arrival_month"]).alias("arrival_month"),
+        F.coalesce("_before", F.lit(0)).alias("_before"),
+        F.coalesce("_after", F.lit(0)).alias("_after"),
+    )
+    return joined.groupBy("arrival_year", "arrival_month").agg(
+        F.lit(name).alias("report"),
+        F.sum("_before").alias("main_rows"),
+        F.sum("_after").alias("final_rows"),
+        F.sum(F.greatest(F.col("_after") - F.col("_before"), F.lit(0))).alias("rows_added"),
+        F.sum(F.greatest(F.col("_before") - F.col("_after"), F.lit(0))).alias("rows_removed"),
+    )
+
+
+def report_changes_after_late_batches(
+    extracts: DataFrame, countries: DataFrame, channels: DataFrame, states: DataFrame, reasons: DataFrame,
+    temperatures: DataFrame,
+) -> DataFrame:
+    """Per month and monthly report, how the report built from the main deliveries alone
+    differs from the one built from every delivery: rows added and rows removed.
+
+    A month whose staging fails has no report rows in that state. Both states are staged
+    and reported lazily over every month at once; the comparison runs on the aggregated
+    report rows, never on facts.
+    """
+    from wayfarer.operators.staging import stage_extracts
+
+    summary = temp_summary(temperatures)
+    states_of = {
+        "main": stage_extracts(main_delivery_lines(extracts)).facts(),
+        "final": stage_extracts(extracts).facts(),
+    }
+
+    def build(facts):
+        return monthly_reports(facts, countries, channels, states, reasons, summary, None)
+
+    main, final = build(states_of["main"]), build(states_of["final"])
+    parts = [_multiset_changes(main[name], final[name], name) for name in REPORT_NAMES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(
+        "arrival_year",
+        "arrival_month",
+        "report",
+        F.col("main_rows").cast("long"),
+        F.col("final_rows").cast("long"),
+        F.col("rows_added").cast("long"),
+        F.col("rows_removed").cast("long"),
+    )
