@@ -202,3 +202,14 @@ def test_a_line_resent_many_times_is_accepted_once(spark):
     assert reasons == {"repeated_key": 50, "zero_key": 1}
     assert audits.accepted_lines(lines).count() == 8
     assert stage_extracts(lines).facts().count() == 8
+
+
+def test_out_of_range_numbers_are_missing_or_reject_the_month(spark):
+    # Made-up out-of-range values: codes too large for an integer become NULL codes.
+    staged = stage_extracts(extracts_df(spark, raw_rows(overrides={5: {"i94visa": 1e12, "i94res": 3e10}}))).facts()
+    row = staged.filter(F.col("admnum") == 90000000003).first()
+    assert (row["i94visa"], row["i94res"], row["i94cit"]) == (None, None, 582)
+    # A key too large for a bigint or an arrival day count beyond range fails the month.
+    for overrides in ({5: {"admnum": 1e20}}, {5: {"arrdate": 1e15}}):
+        with pytest.raises(StagingError):
+            stage_month(extracts_df(spark, raw_rows(overrides=overrides)), JANUARY)

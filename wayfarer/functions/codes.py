@@ -14,8 +14,9 @@ from wayfarer.functions.cleaning import nan_to_null
 
 
 def to_int_code(c: Column) -> Column:
-    """Raw double code to a nullable integer; NaN and NULL give NULL."""
-    return nan_to_null(c).cast("int")
+    """Raw double code to a nullable integer; NaN, NULL and values beyond the integer range
+    give NULL (a fraction is truncated)."""
+    return nan_to_null(c).try_cast("int")
 
 
 def code_to_text(c: Column) -> Column:

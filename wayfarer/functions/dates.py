@@ -14,10 +14,10 @@ def sas_to_date(days: Column) -> Column:
     """Day count since 1960-01-01 to a date; NULL and NaN stay missing.
 
     The count is truncated to whole days before it is added, because ``date_add``
-    only takes an integer offset.
+    only takes an integer offset; a count beyond the integer range is treated as missing.
     """
     clean = F.nanvl(days.cast("double"), F.lit(None).cast("double"))
-    return F.date_add(F.lit(SAS_EPOCH), clean.cast("int"))
+    return F.date_add(F.lit(SAS_EPOCH), clean.try_cast("int"))
 
 
 def stay_days(departure: Column, arrival: Column) -> Column:

@@ -145,7 +145,8 @@ def _summarise_checks(per_line: DataFrame, with_distinct: bool) -> DataFrame:
             "i94mon",
             F.year(arrival).alias("_arrival_year"),
             F.month(arrival).alias("_arrival_month"),
-            F.col("admnum").isNull().alias("_null_key"),
+            # A key that is missing or does not fit a bigint cannot identify an admission.
+            F.col("admnum").try_cast("long").isNull().alias("_null_key"),
         ).agg(F.count(F.lit(1)).alias("_n"))
     )
     py, pm, n = F.col("period_year"), F.col("period_month"), F.col("_n")
@@ -339,8 +340,8 @@ WITH raw_lines AS (
 ),
 dated_lines AS (
     SELECT *,
-        DATE '1960-01-01' + CAST(trunc(arrdate) AS INTEGER) AS arrival_date,
-        DATE '1960-01-01' + CAST(trunc(depdate) AS INTEGER) AS departure_date
+        DATE '1960-01-01' + TRY_CAST(trunc(arrdate) AS INTEGER) AS arrival_date,
+        DATE '1960-01-01' + TRY_CAST(trunc(depdate) AS INTEGER) AS departure_date
     FROM raw_lines
 ),
 kept_lines AS (
@@ -355,7 +356,7 @@ extract_checks AS (
                  OR i94yr <> period_year OR i94mon <> period_month) AS wrong_period_lines,
         count_if(arrival_date IS NULL OR period_year IS NULL OR year(arrival_date) <> period_year
                  OR month(arrival_date) <> period_month) AS arrivals_outside,
-        count_if(admnum IS NULL) AS null_keys
+        count_if(TRY_CAST(admnum AS BIGINT) IS NULL) AS null_keys
     FROM kept_lines
     GROUP BY extract_file, period_year, period_month
 ),
@@ -371,11 +372,11 @@ facts AS (
         CAST(admnum AS BIGINT) AS admnum,
         CASE WHEN i94bir >= 0 THEN i94bir END AS i94bir,
         CASE WHEN gender IN ('M', 'F', 'X', 'U') THEN gender END AS gender,
-        CAST(trunc(i94visa) AS INTEGER) AS i94visa,
-        CAST(trunc(i94cit) AS INTEGER) AS i94cit,
-        CAST(trunc(i94res) AS INTEGER) AS i94res,
+        TRY_CAST(trunc(i94visa) AS INTEGER) AS i94visa,
+        TRY_CAST(trunc(i94cit) AS INTEGER) AS i94cit,
+        TRY_CAST(trunc(i94res) AS INTEGER) AS i94res,
         i94addr,
-        CAST(trunc(i94mode) AS INTEGER) AS i94mode,
+        TRY_CAST(trunc(i94mode) AS INTEGER) AS i94mode,
         CAST(day(arrival_date) AS BIGINT) AS arrival_day,
         CAST(month(arrival_date) AS BIGINT) AS arrival_month,
         CAST(year(arrival_date) AS BIGINT) AS arrival_year,
