@@ -10,11 +10,12 @@ Rules, in order:
    number is one group, like any other value.
 4. Each extract is validated on its own against the period in its file name: it must keep
    at least one line, every kept line must hold that year and month, every arrival day
-   must fall inside it, and no kept admission number may be NULL. An extract that fails
-   contributes no facts.
+   must fall inside it, and no kept admission number may be NULL (or too large for a
+   bigint). An extract that fails contributes no facts.
 5. Kept lines of passing extracts become facts: age below 0 is NULL, gender outside
-   M/F/X/U is NULL, codes become integers, dates split into parts, and the stay is the
-   day difference. A missing departure gives -9999 in its parts and in the stay.
+   M/F/X/U is NULL, codes become integers (NULL when out of range), dates split into
+   parts, and the stay is the day difference. A missing departure gives -9999 in its
+   parts and in the stay.
 
 As a lazy plan, staging shuffles the lines once on (extract_file, admnum) for the
 keep-first step; the per-extract checks come from a narrow hash aggregation on the same
