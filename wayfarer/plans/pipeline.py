@@ -213,8 +213,16 @@ def run_month(spark: SparkSession, tables: RawTables, period: Period, wh: Wareho
     load_reference_data(spark, tables, wh)
     quality_gate(spark, wh)
     written = write_month_reports(spark, wh, period)
-    names = list(wh.base_tables().values()) + written
-    return {name: spark.table(name).count() for name in names}
+    return table_row_counts(spark, list(wh.base_tables().values()) + written)
+
+
+def table_row_counts(spark: SparkSession, tables: list[str]) -> dict[str, int]:
+    """Row counts of several tables in one Spark job (one small aggregation per table)."""
+    parts = [spark.table(t).agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("table"), "n") for t in tables]
+    combined = parts[0]
+    for p in parts[1:]:
+        combined = combined.unionByName(p)
+    return {r["table"]: int(r["n"]) for r in combined.collect()}
 
 
 @dataclass
