@@ -37,42 +37,50 @@ def _lines(t: RawTables) -> DataFrame:
 
 
 def demographics_by_channel(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Mean age by entry channel and gender for one staged month."""
     t = _tables(spark, data_dir)
     return reports.demographics_by_channel(stage_month(t.extracts, period), t.channels, period)
 
 
 def length_of_stay_by_residence(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Mean stay in whole days by country of residence for one staged month."""
     t = _tables(spark, data_dir)
     return reports.length_of_stay(stage_month(t.extracts, period), t.countries, period)
 
 
 def length_of_stay_exact_mean(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Exact (fractional) mean stay by country of residence for one staged month."""
     t = _tables(spark, data_dir)
     return reports.length_of_stay(stage_month(t.extracts, period), t.countries, period, exact=True)
 
 
 def state_trip_reasons(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Arrivals by destination state and trip reason for one staged month."""
     t = _tables(spark, data_dir)
     return reports.state_trip_reasons(stage_month(t.extracts, period), t.states, t.reasons, period)
 
 
 def visitors_and_home_climate(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Visitors per residence country beside its temperature mean and deviation, for one month."""
     t = _tables(spark, data_dir)
     summary = reports.temp_summary(t.temperatures)
     return reports.visitors_and_home_climate(stage_month(t.extracts, period), t.countries, summary, period)
 
 
 def state_trip_reason_matrix(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """One row per destination state with a column per trip reason, for one month."""
     t = _tables(spark, data_dir)
     return arrivals.state_trip_reason_matrix(stage_month(t.extracts, period), t.states, period)
 
 
 def preview_entries(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, n: int = 5) -> DataFrame:
+    """The first n staged admissions of one month by admission number."""
     t = _tables(spark, data_dir)
     return arrivals.preview_entries(stage_month(t.extracts, period), n)
 
 
 def legacy_text_codes(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """One month's codes in their legacy text form, with a round-trip check."""
     t = _tables(spark, data_dir)
     return arrivals.legacy_text_codes(stage_month(t.extracts, period))
 
@@ -81,26 +89,31 @@ def legacy_text_codes(spark: SparkSession, data_dir: str, period: Period = DEFAU
 
 
 def demographics_by_channel_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean age by channel and gender for every loaded month."""
     t = _tables(spark, data_dir)
     return reports.demographics_by_channel(_facts(t), t.channels, None)
 
 
 def length_of_stay_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Truncated mean stay by residence for every loaded month."""
     t = _tables(spark, data_dir)
     return reports.length_of_stay(_facts(t), t.countries, None)
 
 
 def state_trip_reasons_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals by state and trip reason for every loaded month."""
     t = _tables(spark, data_dir)
     return reports.state_trip_reasons(_facts(t), t.states, t.reasons, None)
 
 
 def visitors_and_home_climate_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors beside home-country temperature statistics for every loaded month."""
     t = _tables(spark, data_dir)
     return reports.visitors_and_home_climate(_facts(t), t.countries, reports.temp_summary(t.temperatures), None)
 
 
 def report_changes_after_late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and report, rows that late deliveries add or remove."""
     t = _tables(spark, data_dir)
     return reports.report_changes_after_late_batches(
         t.extracts, t.countries, t.channels, t.states, t.reasons, t.temperatures
@@ -108,6 +121,7 @@ def report_changes_after_late_batches(spark: SparkSession, data_dir: str) -> Dat
 
 
 def temperature_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature mean and population deviation per country, without writing it."""
     return reports.temp_summary(_tables(spark, data_dir).temperatures)
 
 
@@ -115,118 +129,143 @@ def temperature_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrivals_by_citizenship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions per month and citizenship code."""
     t = _tables(spark, data_dir)
     return arrivals.arrivals_by_citizenship(_facts(t), t.countries)
 
 
 def citizenship_residence_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of admissions per residence whose citizenship differs."""
     t = _tables(spark, data_dir)
     return arrivals.citizenship_residence_mismatch(_facts(t), t.countries)
 
 
 def monthly_arrivals_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions per month and channel with the channel's share of the month."""
     t = _tables(spark, data_dir)
     return arrivals.monthly_arrivals_by_channel(_facts(t), t.channels)
 
 
 def daily_arrivals_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions per arrival date and channel."""
     return arrivals.daily_arrivals_by_channel(_facts(_tables(spark, data_dir)))
 
 
 def top_residence_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten residence codes with most admissions in each month."""
     t = _tables(spark, data_dir)
     return arrivals.top_residence_countries(_facts(t), t.countries)
 
 
 def residence_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly admissions per residence beside the previous calendar month's."""
     return arrivals.residence_month_over_month(_facts(_tables(spark, data_dir)))
 
 
 def cumulative_arrivals_by_residence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-to-date admissions per residence at the end of each month."""
     return arrivals.cumulative_arrivals_by_residence(_facts(_tables(spark, data_dir)))
 
 
 def weekday_arrival_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions per channel and weekday with each weekday's share."""
     t = _tables(spark, data_dir)
     return arrivals.weekday_arrival_pattern(_facts(t), t.channels)
 
 
 def visitors_climate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, correlation of visitor counts with home-country mean temperature."""
     t = _tables(spark, data_dir)
     return arrivals.visitors_climate_correlation(_facts(t), t.countries, reports.temp_summary(t.temperatures))
 
 
 def arrival_month_home_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors per residence and month beside the home country's normal for that month."""
     t = _tables(spark, data_dir)
     normals = climate.monthly_climate_normals(t.temperatures)
     return arrivals.arrival_month_home_climate(_facts(t), t.countries, normals)
 
 
 def unmatched_residence_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residence and citizenship codes missing from the country table."""
     t = _tables(spark, data_dir)
     return arrivals.unmatched_residence_codes(_facts(t), t.countries)
 
 
 def countries_without_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled residence countries whose label finds no temperature summary."""
     t = _tables(spark, data_dir)
     return arrivals.countries_without_climate(_facts(t), t.countries, reports.temp_summary(t.temperatures))
 
 
 def unknown_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Destination state texts matching no code, flagged when a trim and upper-case would match."""
     t = _tables(spark, data_dir)
     return arrivals.unknown_state_codes(_facts(t), t.states)
 
 
 def channel_gender_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions and mean age by month, channel and gender with subtotals."""
     return arrivals.channel_gender_rollup(_facts(_tables(spark, data_dir)))
 
 
 def repeat_admissions_across_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admission numbers loaded in more than one month."""
     return arrivals.repeat_admissions_across_months(_facts(_tables(spark, data_dir)))
 
 
 def top_destinations_by_residence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each residence's three most frequent destination states."""
     t = _tables(spark, data_dir)
     return arrivals.top_destinations_by_residence(_facts(t), t.states)
 
 
 def gender_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions by gender per destination state."""
     t = _tables(spark, data_dir)
     return arrivals.gender_mix_by_state(_facts(t), t.states)
 
 
 def stratified_sample_entries(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A repeatable hash-based sample of fact rows."""
     return arrivals.stratified_sample_entries(_facts(_tables(spark, data_dir)), fraction, seed)
 
 
 def stay_distribution_by_trip_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of stay bands per trip reason."""
     t = _tables(spark, data_dir)
     return arrivals.stay_distribution_by_trip_reason(_facts(t), t.reasons)
 
 
 def median_stay_by_residence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and mean stay per residence."""
     t = _tables(spark, data_dir)
     return arrivals.median_stay_by_residence(_facts(t), t.countries)
 
 
 def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile stays per month and trip reason."""
     return arrivals.approx_stay_quantiles(_facts(_tables(spark, data_dir)))
 
 
 def approx_distinct_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct admission numbers per residence beside the row count."""
     return arrivals.approx_distinct_admissions(_facts(_tables(spark, data_dir)))
 
 
 def age_band_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly admissions by age band and gender."""
     return arrivals.age_band_by_gender(_facts(_tables(spark, data_dir)))
 
 
 def open_stays_by_residence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and residence, admissions with no departure on file."""
     t = _tables(spark, data_dir)
     return arrivals.open_stays_by_residence(_facts(t), t.countries)
 
 
 def decode_fact_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact row with labels for its coded columns."""
     t = _tables(spark, data_dir)
     return decode_entries(_facts(t), t.countries, t.channels, t.states, t.reasons)
 
@@ -235,41 +274,50 @@ def decode_fact_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrivals_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions per arrival month and port, with the port label."""
     t = _tables(spark, data_dir)
     return lines.arrivals_by_port(_lines(t), t.ports)
 
 
 def rolling_7day_arrivals_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily admissions per port and their seven-day total."""
     return lines.rolling_7day_arrivals_by_port(_lines(_tables(spark, data_dir)))
 
 
 def busiest_ports_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three busiest ports on each arrival date."""
     t = _tables(spark, data_dir)
     return lines.busiest_ports_per_day(_lines(t), t.ports)
 
 
 def flight_load_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, air admissions and admissions per flight by airline and month."""
     return lines.flight_load_by_airline(_lines(_tables(spark, data_dir)))
 
 
 def approx_age_quantiles_by_visa_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate age quartiles per class of admission."""
     return lines.approx_age_quantiles_by_visa_type(_lines(_tables(spark, data_dir)))
 
 
 def overstays_by_visa_type(spark: SparkSession, data_dir: str, as_of: str = "2016-12-31") -> DataFrame:
+    """Departures after the admitted-until date and open overstays per class of admission."""
     return lines.overstays_by_visa_type(_lines(_tables(spark, data_dir)), as_of)
 
 
 def port_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly admissions per port beside the previous calendar month's."""
     return lines.port_month_over_month(_lines(_tables(spark, data_dir)))
 
 
 def unknown_port_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Port texts matching no port code, flagged when a trim and upper-case would match."""
     t = _tables(spark, data_dir)
     return lines.unknown_port_codes(_lines(t), t.ports)
 
 
 def visa_type_mix_by_residence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each class of admission within each residence."""
     return lines.visa_type_mix_by_residence(_lines(_tables(spark, data_dir)))
 
 
@@ -277,18 +325,22 @@ def visa_type_mix_by_residence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each extract name with its period and short labels."""
     return audits.extract_periods(_tables(spark, data_dir).extracts)
 
 
 def validate_extract_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract, the staging period and key checks and whether it passes."""
     return audits.validate_extract_periods(_tables(spark, data_dir).extracts)
 
 
 def audit_admission_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract, placeholder, missing, re-sent and repeated admission numbers."""
     return audits.audit_admission_keys(_tables(spark, data_dir).extracts)
 
 
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes rejected lines with their reason and the accepted lines; returns the quarantine."""
     from wayfarer.plans.pipeline import quarantine_and_accept
     from wayfarer.sinks.catalog import Warehouse
     from wayfarer.workspace import new_work_dir
@@ -298,18 +350,22 @@ def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract, what deliveries after the main one add."""
     return audits.late_delivery_summary(_tables(spark, data_dir).extracts)
 
 
 def age_birth_year_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract, kept lines whose age disagrees with the birth year."""
     return audits.age_birth_year_consistency(_tables(spark, data_dir).extracts)
 
 
 def filing_delay_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract, days from arrival to filing of kept lines."""
     return audits.filing_delay_by_extract(_tables(spark, data_dir).extracts)
 
 
 def shared_country_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country labels carried by more than one code."""
     return audits.shared_country_labels(_tables(spark, data_dir).countries)
 
 
@@ -317,22 +373,27 @@ def shared_country_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_climate_normals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature per country and calendar month."""
     return climate.monthly_climate_normals(_tables(spark, data_dir).temperatures)
 
 
 def temperature_decade_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature per country and decade with the change from the previous one."""
     return climate.temperature_decade_trend(_tables(spark, data_dir).temperatures)
 
 
 def temperature_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: cities, lines, missing measurements, repeats and date range."""
     return climate.temperature_coverage_audit(_tables(spark, data_dir).temperatures)
 
 
 def country_name_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature country names that differ only by case."""
     return climate.country_name_case_variants(_tables(spark, data_dir).temperatures)
 
 
 def country_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries grouped into climate types by their monthly normals."""
     return climate.country_climate_clusters(_tables(spark, data_dir).temperatures)
 
 
@@ -346,6 +407,7 @@ def _all_2016_then_january() -> list[Period]:
 
 
 def stage_monthly_entries(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Stages one month, writes it as Parquet and returns it."""
     from wayfarer.sinks.files import write_staged_entries
     from wayfarer.sources.text import read_staged_entries
     from wayfarer.workspace import new_work_dir
@@ -357,6 +419,7 @@ def stage_monthly_entries(spark: SparkSession, data_dir: str, period: Period = D
 
 
 def load_monthly_entries(spark: SparkSession, data_dir: str, periods: list[Period] | None = None) -> DataFrame:
+    """Loads a list of months into a fresh partitioned fact table and returns it."""
     from wayfarer.plans.pipeline import load_months
     from wayfarer.sinks.catalog import Warehouse, prepare, read_facts
 
@@ -370,6 +433,7 @@ def load_monthly_entries(spark: SparkSession, data_dir: str, periods: list[Perio
 
 
 def load_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the five code tables and returns their rows as text."""
     from wayfarer.schemas import CODE_TABLES
     from wayfarer.sinks.catalog import Warehouse, load_code_tables as load, prepare
 
@@ -390,6 +454,7 @@ def load_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_temperature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the temperature history laid out by country and returns it."""
     from wayfarer.sinks.catalog import Warehouse, load_temperatures, prepare
 
     wh = Warehouse.fresh(spark, "temps")
@@ -399,6 +464,7 @@ def load_temperature_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the history, writes the per-country summary and returns it."""
     from wayfarer.plans.pipeline import write_temperature_summary
     from wayfarer.sinks.catalog import Warehouse, load_temperatures, prepare
 
@@ -422,6 +488,7 @@ def _loaded_warehouse(spark: SparkSession, t: RawTables, name: str):
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads every table and checks that each is non-empty; raises on failure."""
     from wayfarer.plans.pipeline import quality_gate
 
     wh = _loaded_warehouse(spark, _tables(spark, data_dir), "checks")
@@ -429,6 +496,7 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs a configured list of checks on the loaded facts and country codes."""
     from wayfarer.operators.quality import fact_table_checks, residence_code_view, run_checks
     from wayfarer.sinks.catalog import read_facts
 
@@ -446,6 +514,7 @@ def custom_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_monthly_cycle(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Runs the whole monthly cycle on a fresh catalog; returns the tables' row counts."""
     from wayfarer.plans.pipeline import run_month
     from wayfarer.sinks.catalog import Warehouse
 
@@ -456,6 +525,7 @@ def run_monthly_cycle(spark: SparkSession, data_dir: str, period: Period = DEFAU
 
 
 def backfill_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the cycle for every extract in one pass; returns each extract's outcome."""
     from wayfarer.plans.pipeline import backfill
     from wayfarer.sinks.catalog import Warehouse
 
@@ -471,6 +541,7 @@ def backfill_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_table_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the code tables as semicolon-separated text and reads them back."""
     from wayfarer.schemas import CODE_TABLES
     from wayfarer.sinks.files import write_dimension_csv
     from wayfarer.sources.text import read_dimension_csv
@@ -491,6 +562,7 @@ def code_table_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the temperature history as CSV, reads it typed and stores it as Parquet."""
     from wayfarer.sinks.files import write_parquet, write_temperatures_csv
     from wayfarer.sources.text import read_temperatures_csv
     from wayfarer.workspace import new_work_dir
@@ -505,18 +577,21 @@ def temperature_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def departure_missing_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of a missing departure for October-December admissions."""
     from wayfarer.plans import models
 
     return models.departure_missing_model(_facts(_tables(spark, data_dir)))
 
 
 def stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted stay for October-December admissions."""
     from wayfarer.plans import models
 
     return models.stay_length_model(_facts(_tables(spark, data_dir)))
 
 
 def arrival_forecast_by_residence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's admissions per residence from the monthly trend."""
     from wayfarer.plans import models
 
     return models.arrival_forecast_by_residence(_facts(_tables(spark, data_dir)))
