@@ -79,3 +79,17 @@ def test_mismatch_count_treats_missing_as_different(spark):
     df = spark.createDataFrame([(1, 1), (1, 2), (None, 1), (None, None)], "a int, b int")
     assert df.agg(count_mismatches(F.col("a"), F.col("b"))).first()[0] == 3
     assert preview(df, 2, ["b"]).count() == 2
+
+
+def test_file_name_parsers_agree_on_every_valid_name(spark):
+    periods = [Period(y, m) for y in range(2000, 2100) for m in range(1, 13)]
+    assert all(Period.from_extract_file(p.extract_file) == p for p in periods)
+    # Malformed names made up for the test.
+    odd = ["i94_Jan16_sub.parquet", "i94_jan6_sub.parquet", "i94_xyz16_sub.parquet", "i94_jan16_sub.parquet.bak"]
+    names = spark.createDataFrame([(p.extract_file,) for p in periods] + [(n,) for n in odd], "f string")
+    got = {
+        r["f"]: (r["y"], r["m"])
+        for r in names.select("f", extract_period_year(F.col("f")).alias("y"), extract_period_month(F.col("f")).alias("m")).collect()
+    }
+    assert all(got[p.extract_file] == (p.year, p.month) for p in periods)
+    assert all(got[n][1] is None for n in odd)
