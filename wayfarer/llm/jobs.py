@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfarer.llm.digest_index import deduplicate
 from wayfarer.llm.repetition import quality_report
 
 
@@ -14,3 +17,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition measures and the keep-or-reject verdict of every document."""
     return quality_report(_documents(spark, data_dir))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays among its exact copies, by way of a new digest index."""
+    return deduplicate(_documents(spark, data_dir), f"digest_index_{uuid.uuid4().hex[:12]}")
