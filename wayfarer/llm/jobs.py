@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.llm.digest_index import deduplicate
 from wayfarer.llm.repetition import quality_report
+from wayfarer.llm.simhash import near_duplicates
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +23,8 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays among its exact copies, by way of a new digest index."""
     return deduplicate(_documents(spark, data_dir), f"digest_index_{uuid.uuid4().hex[:12]}")
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the component of near-duplicates it belongs to."""
+    return near_duplicates(_documents(spark, data_dir), shingle_words=3, max_distance=2)
