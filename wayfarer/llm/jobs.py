@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wayfarer.llm.chunked_bpe import decode, encode_texts, listed
 from wayfarer.llm.digest_index import deduplicate
+from wayfarer.llm.packing import pack
 from wayfarer.llm.repetition import quality_report
 from wayfarer.llm.simhash import near_duplicates
+from wayfarer.llm.token_files import read_token_files, write_token_files
+from wayfarer.workspace import run_folder
+
+
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +38,28 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the component of near-duplicates it belongs to."""
     return near_duplicates(_documents(spark, data_dir), shingle_words=3, max_distance=2)
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place and checksum in token files written from the whole table, with 0 as end id."""
+    folder = run_folder(spark, "token-files")
+    write_token_files(_documents(spark, data_dir), folder, _tokenizer("byte_bpe_50k.json", tokenizer_dir), end_id=0)
+    return read_token_files(spark, folder)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2048 tokens, with 1 as end id."""
+    pieces = pack(_documents(spark, data_dir), _tokenizer("byte_bpe_50k.json", tokenizer_dir), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "loss_tokens")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's ids in the many-language vocabulary and of the bytes they decode to."""
+    ranks_file = _tokenizer("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
+    found = encode_texts(_documents(spark, data_dir), ranks_file)
+    return found.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2(listed("ids"), 256).alias("ids_sha256"),
+        F.sha2(decode("ids", ranks_file), 256).alias("decoded_sha256"),
+    )
