@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wayfarer.llm.chunked_bpe import decode, encode_texts, listed
 from wayfarer.llm.digest_index import deduplicate
 from wayfarer.llm.packing import pack
+from wayfarer.llm.personal_data import personal_data
 from wayfarer.llm.repetition import quality_report
 from wayfarer.llm.simhash import near_duplicates
 from wayfarer.llm.token_files import read_token_files, write_token_files
@@ -63,3 +64,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         F.sha2(listed("ids"), 256).alias("ids_sha256"),
         F.sha2(decode("ids", ranks_file), 256).alias("decoded_sha256"),
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data(_documents(spark, data_dir))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")

@@ -128,7 +128,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, limits: Limits = Lim
     names = PIECES.replace(",", "").split()[::2]
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, end = Packer(limits), np.array([end_id], "<u4").tobytes()
+        packer, end = Packer(limits), np.array([end_id], "<u4")
         sequence = TaskContext.get().partitionId() << 40
 
         def sequences() -> Iterator[list[Piece]]:
@@ -136,7 +136,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, limits: Limits = Lim
                 columns = [batch.column(c) for c in ("text", "doc_id", "quiet")]
                 for group in batches(zip(*([x.as_py() for x in c] for c in columns))):
                     for (_, doc_id, prompt), found in zip(group, encoder(tokenizer_file).encode([g[0] for g in group])):
-                        ids = np.frombuffer(found + end, "<u4")
+                        ids = np.append(found, end)
                         yield from packer.add(Piece(doc_id, ids, min(prompt, len(ids)), len(ids)))
             yield from packer.finish()
 

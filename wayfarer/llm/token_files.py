@@ -48,15 +48,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         context = TaskContext.get()
         name = f"part-{context.partitionId():06d}"
         draft = os.path.join(folder, f".{name}-{context.taskAttemptId()}")
-        ids, lengths, end = [], [], np.array([end_id], dtype=kind).tobytes()
+        ids, lengths, end = [], [], np.array([end_id], "<u4")
         with open(draft + ".tokens", "wb") as out:
             for batch in rows:
                 pairs = zip((x.as_py() for x in batch.column("text")), batch.column("doc_id").to_pylist())
                 for group in batches(pairs):
                     for (_, doc_id), tokens in zip(group, encoder(tokenizer_file).encode([t for t, _ in group])):
-                        out.write(np.frombuffer(tokens, "<u4").astype(kind).tobytes() + end)
+                        out.write(np.append(tokens, end).astype(kind))
                         ids.append(NO_ID if doc_id is None else doc_id)
-                        lengths.append(len(tokens) // 4 + 1)
+                        lengths.append(len(tokens) + 1)
         np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]).astype("<u8").tofile(draft + ".offsets")
         np.array(ids, dtype="<i8").tofile(draft + ".ids")
         for ending in (".tokens", ".offsets", ".ids"):

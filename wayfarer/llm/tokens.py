@@ -4,12 +4,23 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from functools import lru_cache
+from itertools import islice
+
+import numpy as np
 
 _UNSAFE = re.compile(r"\s \s")
 _SAFE_SPACE = re.compile(r"(?<=\S) | (?=\S)")
-MOST_UNITS = 800_000  # remembered at a time, about 150 MB
+MOST_UNITS = 1_300_000  # remembered at a time, about 200 MB
+UNITS_AT_A_TIME = 4096
+
+
+class _Numbered(dict):
+    """Numbers its keys as they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
 
 
 class TokenEncoder:
@@ -27,24 +38,76 @@ class TokenEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, i in vocabulary.items():
+            self.n_bytes[i] = len(token)  # a character stands for a byte
+        self.vocabulary_size = len(self.n_bytes)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.units, self.recent = _Numbered(), np.zeros(0, np.int64)
+        self.ids, self.starts, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _keep_recent(self) -> None:
+        """Forgets all units but those of the latest texts, which hold the frequent ones."""
+        keys, kept = list(self.units), self.recent
+        ids = self._joined(kept)
+        sizes = self.sizes[kept]
+        self._forget()
+        for i in kept.tolist():
+            self.units[keys[i]]
+        self.ids, self.sizes, self.starts = ids, sizes, np.cumsum(sizes) - sizes
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, units: list[str]) -> None:
+        """Encodes new units, each after a space. Those that end in other than white space share a text."""
+        alone = [i for i, u in enumerate(units) if not u or u[-1].isspace()]
+        apart = set(alone)
+        shared = [i for i in range(len(units)) if i not in apart] if alone else range(len(units))
+        sizes, found = np.zeros(len(units), np.int64), self._ids([" " + units[i] for i in alone])
+        order = [np.array(alone, np.int64)]
+        sizes[order[0]] = [len(x) for x in found]
+        for lo in range(0, len(shared), UNITS_AT_A_TIME):
+            part = np.array(shared[lo : lo + UNITS_AT_A_TIME])
+            text = "".join([" " + units[i] for i in part])
+            data = np.frombuffer(text.encode(), np.uint8)
+            characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+            ends = characters[np.cumsum([len(units[i]) + 1 for i in part])]
+            (ids,) = self._ids([text])
+            last = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1
+            sizes[part] = np.diff(last, prepend=0)
+            found.append(ids)
+            order.append(part)
+        at = np.concatenate(order)
+        starts = np.zeros(len(units), np.int64)
+        starts[at] = len(self.ids) + np.cumsum(sizes[at]) - sizes[at]
+        self.ids = np.concatenate([self.ids, *found])
+        self.starts, self.sizes = np.concatenate([self.starts, starts]), np.concatenate([self.sizes, sizes])
 
-    @property
-    def vocabulary_size(self) -> int:
-        return self.tokenizer.get_vocab_size()
+    def _joined(self, numbers: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[numbers]
+        shift = self.starts[numbers] - (np.cumsum(sizes) - sizes)
+        return self.ids[np.repeat(shift, sizes) + np.arange(sizes.sum())]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Each text's ids as unsigned 32-bit integers; null counts as empty."""
+        if len(self.units) > MOST_UNITS:
+            self._keep_recent()
         split = [_SAFE_SPACE.split(t or "") if _UNSAFE.search(t or "") else (t or "").split(" ") for t in texts]
-        units = set().union(*split)
-        if len(self.known) > MOST_UNITS:  # those in use now hold the frequent ones
-            self.known = {u: self.known[u] for u in units if u in self.known}
-        new = list(units.difference(self.known))
-        heads = [x[0] for x in split]  # all others follow a space
-        found = self.tokenizer.encode_batch_fast(heads + [" " + x for x in new], add_special_tokens=False)
-        ids = [array("I", x.ids).tobytes() for x in found]
-        self.known.update(zip(new, ids[len(heads) :]))
-        return [head + b"".join(map(self.known.__getitem__, x[1:])) for head, x in zip(ids, split)]
+        heads = self._ids([x[0] for x in split])  # all others follow a space
+        known = len(self.units)
+        counts = np.array([len(x) - 1 for x in split], np.int64)
+        number = self.units.__getitem__
+        numbers = np.fromiter((i for x in split for i in map(number, islice(x, 1, None))), np.int64, counts.sum())
+        if len(self.units) > known:
+            self._learn(list(islice(self.units, known, None)))
+        self.recent = np.unique(numbers)
+        ids = self._joined(numbers)
+        ends = np.concatenate([[0], np.cumsum(self.sizes[numbers])])[np.cumsum(counts)]
+        return [np.concatenate([head, ids[a:b]]) for head, a, b in zip(heads, np.append(0, ends[:-1]), ends)]
 
 
 @lru_cache(maxsize=2)
