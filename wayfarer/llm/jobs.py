@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer.llm import language, toxicity
 from wayfarer.llm.chunked_bpe import decode, encode_texts, listed
 from wayfarer.llm.digest_index import deduplicate
+from wayfarer.llm.maxent_lm import score_texts
 from wayfarer.llm.packing import pack
 from wayfarer.llm.personal_data import personal_data
 from wayfarer.llm.repetition import quality_report
@@ -18,6 +20,11 @@ from wayfarer.llm.token_files import read_token_files, write_token_files
 from wayfarer.workspace import run_folder
 
 
+def _fold(doc_id: Column, folds: int) -> Column:
+    """A document's fold for training and testing, by the checksum of its id."""
+    return F.crc32(doc_id.cast("string")) % folds
+
+
 def _tokenizer(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
@@ -70,3 +77,29 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = personal_data(_documents(spark, data_dir))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def predicted_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three of four folds."""
+    docs = _documents(spark, data_dir)
+    held_out = F.coalesce(_fold(docs["doc_id"], 4) == 2, F.lit(False))
+    trees = language.train(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language(docs, trees).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four of five folds."""
+    docs = _documents(spark, data_dir)
+    held_out = F.coalesce(_fold(docs["doc_id"], 5) == 0, F.lit(False))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = toxicity.train(docs, labels.filter(_fold(labels["doc_id"], 5) != 0))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs["text"], model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document, learned from four of five folds."""
+    docs = _documents(spark, data_dir)
+    scored = score_texts(docs, training=F.coalesce(_fold(docs["doc_id"], 5) != 1, F.lit(True)))
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
