@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,15 +40,19 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def in_slices(texts: pa.Array, each, most_bytes: int = 1 << 22) -> pa.Array:
-    """Applies ``each`` to runs of whole texts of about ``most_bytes``, which bounds its memory."""
+def slices(texts: pa.Array, most_bytes: int = 1 << 22) -> Iterator[pa.Array]:
+    """Runs of whole texts of about ``most_bytes``; an empty column is one run."""
     _, offsets = utf8(texts)
-    out, i = [], 0
-    while i < len(texts) or not out:
-        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + most_bytes, "right")) - 1)
-        out.append(each(texts.slice(i, j - i)))
+    i = 0
+    while i < len(texts) or not i:
+        j = max(i + 1, int(np.searchsorted(offsets, offsets[min(i, len(texts))] + most_bytes, "right")) - 1)
+        yield texts.slice(i, j - i)
         i = j
-    return pa.concat_arrays(out)
+
+
+def in_slices(texts: pa.Array, each: Callable[[pa.Array], pa.Array], most_bytes: int = 1 << 22) -> pa.Array:
+    """Applies ``each`` to one run after another, which bounds its memory."""
+    return pa.concat_arrays([each(part) for part in slices(texts, most_bytes)])
 
 
 def _powers(base: int, n: int) -> np.ndarray:
