@@ -11,7 +11,7 @@ import numpy as np
 
 _UNSAFE = re.compile(r"\s \s")
 _SAFE_SPACE = re.compile(r"(?<=\S) | (?=\S)")
-MOST_UNITS = 1_300_000  # remembered at a time, about 200 MB
+MOST_UNITS = 2_600_000  # remembered at a time, about 400 MB
 UNITS_AT_A_TIME = 4096
 
 
@@ -46,18 +46,21 @@ class TokenEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.units, self.recent = _Numbered(), np.zeros(0, np.int64)
+        self.units, self.again = _Numbered(), np.zeros(0, bool)
         self.ids, self.starts, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _keep_recent(self) -> None:
-        """Forgets all units but those of the latest texts, which hold the frequent ones."""
-        keys, kept = list(self.units), self.recent
+    def _keep_frequent(self) -> None:
+        """Forgets units that no later texts had; all of them if those are few."""
+        keys, kept = list(self.units), np.flatnonzero(self.again)
+        if len(kept) > MOST_UNITS // 2:
+            return self._forget()
         ids = self._joined(kept)
         sizes = self.sizes[kept]
         self._forget()
         for i in kept.tolist():
             self.units[keys[i]]
         self.ids, self.sizes, self.starts = ids, sizes, np.cumsum(sizes) - sizes
+        self.again = np.zeros(len(kept), bool)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -95,16 +98,17 @@ class TokenEncoder:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Each text's ids as unsigned 32-bit integers; null counts as empty."""
         if len(self.units) > MOST_UNITS:
-            self._keep_recent()
+            self._keep_frequent()
         split = [_SAFE_SPACE.split(t or "") if _UNSAFE.search(t or "") else (t or "").split(" ") for t in texts]
         heads = self._ids([x[0] for x in split])  # all others follow a space
         known = len(self.units)
         counts = np.array([len(x) - 1 for x in split], np.int64)
         number = self.units.__getitem__
         numbers = np.fromiter((i for x in split for i in map(number, islice(x, 1, None))), np.int64, counts.sum())
+        self.again[numbers[numbers < known]] = True
         if len(self.units) > known:
             self._learn(list(islice(self.units, known, None)))
-        self.recent = np.unique(numbers)
+            self.again = np.append(self.again, np.zeros(len(self.units) - known, bool))
         ids = self._joined(numbers)
         ends = np.concatenate([[0], np.cumsum(self.sizes[numbers])])[np.cumsum(counts)]
         return [np.concatenate([head, ids[a:b]]) for head, a, b in zip(heads, np.append(0, ends[:-1]), ends)]
