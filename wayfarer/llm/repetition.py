@@ -125,7 +125,7 @@ def repetition(text: Column | str, rules: RepetitionRules | None = None) -> Colu
 
     @F.arrow_udf(MEASURES)
     def measures(texts: pa.Array) -> pa.Array:
-        return in_slices(texts, lambda part: measure(part, rules))
+        return in_slices(texts, lambda part: measure(part, rules), 1 << 20)
 
     return measures.asNondeterministic()(text)  # so that a filter on the result doesn't run it twice
 

@@ -11,7 +11,7 @@ import numpy as np
 
 _UNSAFE = re.compile(r"\s \s")
 _SAFE_SPACE = re.compile(r"(?<=\S) | (?=\S)")
-MOST_UNITS = 2_600_000  # remembered at a time, about 400 MB
+MOST_UNITS = 690_000  # remembered at a time, about 110 MB
 UNITS_AT_A_TIME = 4096
 
 
