@@ -46,6 +46,17 @@ def test_late_batch_corrects_and_restart_loads_nothing_twice(spark):
     assert sorted(map(repr, read_facts(spark, wh).collect())) == final
 
 
+def test_an_older_delivery_that_lands_last_loses_no_line(spark):
+    rows, _ = deliveries(spark)
+    root = tempfile.mkdtemp(prefix="run-stream-")
+    landing, checkpoint = f"{root}/landing", f"{root}/checkpoint"
+    wh = Warehouse.fresh(spark, "t_stream_order")
+    for delivery in (LATE, MAIN):
+        land(spark, landing, [r for r in rows if r["delivered_at"] == delivery])
+        run_ingest(spark, landing, checkpoint, wh, RAW_SCHEMA)
+    assert read_facts(spark, wh).count() == 8
+
+
 def test_month_that_stops_validating_is_removed(spark):
     rows, late_break = deliveries(spark)
     root = tempfile.mkdtemp(prefix="run-stream-")

@@ -7,9 +7,8 @@ the next delivery and never loads one twice.
 
 Each micro-batch is handled by ``foreachBatch``:
 
-* the extracts it touches are re-staged from all their lines delivered so far (landing
-  lines of those extracts with ``delivered_at`` up to the batch's latest), so a late batch
-  corrects a month already loaded;
+* the extracts it touches are re-staged from all their lines received so far, whatever
+  their delivery time, so a late batch corrects a month already loaded;
 * passing months replace their fact partition, and a month that no longer validates is
   removed from the fact table and reported.
 
@@ -35,22 +34,16 @@ log = logging.getLogger(__name__)
 
 
 def delivered_so_far(spark: SparkSession, landing_dir: str, schema, batch: DataFrame) -> tuple[DataFrame | None, list[str]]:
-    """Landing lines of the extracts in ``batch`` delivered up to the batch's latest delivery.
+    """All landed lines of the extracts in ``batch``, whatever their delivery time.
 
-    Only the batch's extract names and latest delivery time reach the driver: a handful of
-    values per delivery. An empty batch gives ``(None, [])``.
+    Deliveries may land out of order, so a month is always rebuilt from every line
+    received. Only the batch's extract names reach the driver. An empty batch gives
+    ``(None, [])``.
     """
-    summary = batch.groupBy("extract_file").agg(F.max("delivered_at").alias("_upto")).collect()
-    if not summary:
+    touched = [r["extract_file"] for r in batch.select("extract_file").distinct().collect()]
+    if not touched:
         return None, []
-    touched = [r["extract_file"] for r in summary]
-    upto = max(r["_upto"] for r in summary)
-    lines = (
-        spark.read.schema(schema)
-        .parquet(landing_dir)
-        .filter(F.col("extract_file").isin(touched) & (F.col("delivered_at") <= F.lit(upto)))
-    )
-    return lines, touched
+    return spark.read.schema(schema).parquet(landing_dir).filter(F.col("extract_file").isin(touched)), touched
 
 
 @dataclass
