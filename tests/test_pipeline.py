@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import code_tables, extracts_df, raw_rows, temperatures
-from wayfarer.operators.quality import QualityCheckError
+from wayfarer import jobs
+from wayfarer.operators.quality import Check, QualityCheckError, equals_zero, row_count
+from wayfarer.operators.staging import StagingError
 from wayfarer.period import Period
-from wayfarer.plans import pipeline
+from wayfarer.plans import audits, pipeline
 from wayfarer.sinks.catalog import Warehouse, load_code_tables, prepare, read_facts
 from wayfarer.sources.tables import RawTables
 
@@ -59,7 +61,7 @@ def test_loading_a_month_twice_equals_once_and_touches_no_other_month(spark):
     wh = Warehouse.fresh(spark, "t_load")
     prepare(spark, wh)
     report = pipeline.load_months(spark, t.extracts, [JANUARY, Period(2016, 2), JANUARY], wh)
-    assert sorted(report.loaded) == [JANUARY, Period(2016, 2)]
+    assert report.loaded[-1] == JANUARY and sorted(report.loaded) == [JANUARY, JANUARY, Period(2016, 2)]
     first = sorted(map(repr, read_facts(spark, wh).collect()))
     pipeline.load_months(spark, t.extracts, [JANUARY], wh)
     assert sorted(map(repr, read_facts(spark, wh).collect())) == first
@@ -149,3 +151,48 @@ def test_state_report_counts_add_up_to_entries_with_a_trip_reason(spark):
         total = spark.table(wh.report_table(period, "state_trip_reasons")).agg(F.sum("count")).first()[0]
         month = facts.filter((F.col("arrival_year") == period.year) & (F.col("arrival_month") == period.month))
         assert total == month.filter(F.col("i94visa").isNotNull()).count()
+
+
+def test_an_extract_of_placeholder_keys_only_is_reported_everywhere(spark):
+    name = "i94_mar16_sub.parquet"
+    empty = raw_rows(extract_file=name, month=3, overrides={i: {"admnum": 0.0} for i in range(1, 11)})
+    t = hand_built_tables(spark, raw_rows() + empty)
+    rows = {r.extract_file: r for r in pipeline.backfill(spark, t, Warehouse.fresh(spark, "t_empty"))}
+    assert len(rows) == 2
+    assert (rows[name].status, rows[name].fact_rows, rows[name].period_month) == ("failed", 0, 3)
+    assert rows[name].reason == "no line remains"
+    checks = {r["extract_file"]: r for r in audits.validate_extract_periods(t.extracts).collect()}
+    assert tuple(checks[name]) == (name, 2016, 3, 0, 0, 0, 0, 0, 0, False)
+    assert checks["i94_jan16_sub.parquet"]["passed"]
+    dated = t.extracts.withColumns({"biryear": F.lit(1980.0), "dtadfile": F.lit("20160301")})
+    for audit in (audits.age_birth_year_consistency, audits.filing_delay_by_extract):
+        assert {r["extract_file"]: r["compared"] > 0 for r in audit(dated).collect()} == {name: False, "i94_jan16_sub.parquet": True}
+
+
+def test_failing_user_checks_stop_the_run_and_are_all_named(spark):
+    t = hand_built_tables(spark)
+    wanted = [Check("no_entries", "us_entries", row_count, equals_zero), Check("no_ports", "port_codes", row_count, equals_zero)]
+    for run in (lambda wh: pipeline.run_month(spark, t, JANUARY, wh, wanted), lambda wh: pipeline.backfill(spark, t, wh, wanted)):
+        wh = Warehouse.fresh(spark, "t_user_checks")
+        with pytest.raises(QualityCheckError) as err:
+            run(wh)
+        assert sorted(err.value.failed) == ["no_entries", "no_ports"]
+        assert spark.catalog.listTables(wh.outputs) == []
+
+
+def test_reports_are_written_as_tables_and_replaced(spark, small_dir):
+    wh = Warehouse.fresh(spark, "t_reports")
+    for _ in range(2):
+        rows = [job(spark, small_dir, wh=wh).count() for job in (jobs.demographics_by_channel, jobs.length_of_stay_by_residence)]
+    assert {t.name for t in spark.catalog.listTables(wh.outputs)} == {"jan2016_demographics_by_channel", "jan2016_length_of_stay"}
+    assert rows == [spark.table(wh.report_table(JANUARY, n)).count() for n in ("demographics_by_channel", "length_of_stay")]
+
+
+def test_staging_twice_leaves_one_copy_and_a_failing_month_none(spark, small_dir, odd_dir, tmp_path):
+    once = jobs.stage_monthly_entries(spark, small_dir, staging_dir=str(tmp_path / "good")).count()
+    again = jobs.stage_monthly_entries(spark, small_dir, staging_dir=str(tmp_path / "good"))
+    assert again.count() == once > 0
+    assert [p.name for p in (tmp_path / "good").iterdir()] == [JANUARY.file_label]
+    with pytest.raises(StagingError):
+        jobs.stage_monthly_entries(spark, odd_dir, staging_dir=str(tmp_path / "bad"))
+    assert not (tmp_path / "bad").exists()

@@ -15,7 +15,9 @@ from wayfarer.operators.lookups import decode_entries
 from wayfarer.operators.staging import stage_extracts, stage_month
 from wayfarer.period import Period
 from wayfarer.plans import arrivals, audits, climate, lines, reports
+from wayfarer.sinks.catalog import Warehouse, create_namespaces, write_report
 from wayfarer.sources import RawTables
+from wayfarer.workspace import save_for_run
 
 DEFAULT_PERIOD = Period(2016, 1)
 
@@ -33,19 +35,33 @@ def _lines(t: RawTables) -> DataFrame:
 
 
 # Monthly reports over one staged month. Staging validates the month first and raises
-# when it fails, as the monthly cycle does.
+# when it fails, as the monthly cycle does. The four reports of the cycle are written as
+# tables of ``wh``, replacing earlier ones; without it, of namespaces made for the run.
 
 
-def demographics_by_channel(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def _written_report(report: DataFrame, period: Period, name: str, wh: Warehouse | None) -> DataFrame:
+    spark = report.sparkSession
+    target = wh or Warehouse.fresh(spark, "reports")
+    create_namespaces(spark, target)
+    return spark.table(write_report(report, target, period, name))
+
+
+def demographics_by_channel(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, wh: Warehouse | None = None
+) -> DataFrame:
     """Mean age by entry channel and gender for one staged month."""
     t = _tables(spark, data_dir)
-    return reports.demographics_by_channel(stage_month(t.extracts, period), t.channels, period)
+    report = reports.demographics_by_channel(stage_month(t.extracts, period), t.channels, period)
+    return _written_report(report, period, "demographics_by_channel", wh)
 
 
-def length_of_stay_by_residence(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def length_of_stay_by_residence(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, wh: Warehouse | None = None
+) -> DataFrame:
     """Mean stay in whole days by country of residence for one staged month."""
     t = _tables(spark, data_dir)
-    return reports.length_of_stay(stage_month(t.extracts, period), t.countries, period)
+    report = reports.length_of_stay(stage_month(t.extracts, period), t.countries, period)
+    return _written_report(report, period, "length_of_stay", wh)
 
 
 def length_of_stay_exact_mean(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -54,17 +70,23 @@ def length_of_stay_exact_mean(spark: SparkSession, data_dir: str, period: Period
     return reports.length_of_stay(stage_month(t.extracts, period), t.countries, period, exact=True)
 
 
-def state_trip_reasons(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def state_trip_reasons(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, wh: Warehouse | None = None
+) -> DataFrame:
     """Arrivals by destination state and trip reason for one staged month."""
     t = _tables(spark, data_dir)
-    return reports.state_trip_reasons(stage_month(t.extracts, period), t.states, t.reasons, period)
+    report = reports.state_trip_reasons(stage_month(t.extracts, period), t.states, t.reasons, period)
+    return _written_report(report, period, "state_trip_reasons", wh)
 
 
-def visitors_and_home_climate(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def visitors_and_home_climate(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, wh: Warehouse | None = None
+) -> DataFrame:
     """Visitors per residence country beside its temperature mean and deviation, for one month."""
     t = _tables(spark, data_dir)
     summary = reports.temp_summary(t.temperatures)
-    return reports.visitors_and_home_climate(stage_month(t.extracts, period), t.countries, summary, period)
+    report = reports.visitors_and_home_climate(stage_month(t.extracts, period), t.countries, summary, period)
+    return _written_report(report, period, "freqs_and_mean_temps", wh)
 
 
 def state_trip_reason_matrix(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -342,7 +364,6 @@ def audit_admission_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes rejected lines with their reason and the accepted lines; returns the quarantine."""
     from wayfarer.plans.pipeline import quarantine_and_accept
-    from wayfarer.sinks.catalog import Warehouse
     from wayfarer.workspace import new_work_dir
 
     wh = Warehouse.fresh(spark, "quarantine")
@@ -406,28 +427,32 @@ def _all_2016_then_january() -> list[Period]:
     return [Period(2016, m) for m in range(1, 13)] + [Period(2016, 1)]
 
 
-def stage_monthly_entries(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Stages one month, writes it as Parquet and returns it."""
+def stage_monthly_entries(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, staging_dir: str | None = None
+) -> DataFrame:
+    """Validates one month, then writes it as Parquet and returns it.
+
+    Under ``staging_dir`` each month has one place, where a new copy replaces the earlier
+    one; without it, the run uses a new folder. A failing month writes nothing.
+    """
     from wayfarer.sinks.files import write_staged_entries
     from wayfarer.sources.text import read_staged_entries
     from wayfarer.workspace import new_work_dir
 
     t = _tables(spark, data_dir)
     facts = stage_month(t.extracts, period)
-    path = write_staged_entries(facts, new_work_dir(spark, "staged"), period)
+    path = write_staged_entries(facts, staging_dir or new_work_dir(spark, "staged"), period)
     return read_staged_entries(spark, path)
 
 
 def load_monthly_entries(spark: SparkSession, data_dir: str, periods: list[Period] | None = None) -> DataFrame:
     """Loads a list of months into a fresh partitioned fact table and returns it."""
     from wayfarer.plans.pipeline import load_months
-    from wayfarer.sinks.catalog import Warehouse, prepare, read_facts
+    from wayfarer.sinks.catalog import prepare, read_facts
 
     t = _tables(spark, data_dir)
     wh = Warehouse.fresh(spark, "load")
     prepare(spark, wh)
-    # Each period replaces only its own month, so loading the list in one staging pass
-    # equals loading it period by period; a period listed twice is loaded once.
     load_months(spark, t.extracts, periods or _all_2016_then_january(), wh)
     return read_facts(spark, wh)
 
@@ -435,7 +460,7 @@ def load_monthly_entries(spark: SparkSession, data_dir: str, periods: list[Perio
 def load_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the five code tables and returns their rows as text."""
     from wayfarer.schemas import CODE_TABLES
-    from wayfarer.sinks.catalog import Warehouse, load_code_tables as load, prepare
+    from wayfarer.sinks.catalog import load_code_tables as load, prepare
 
     t = _tables(spark, data_dir)
     wh = Warehouse.fresh(spark, "codes")
@@ -455,7 +480,7 @@ def load_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_temperature_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the temperature history laid out by country and returns it."""
-    from wayfarer.sinks.catalog import Warehouse, load_temperatures, prepare
+    from wayfarer.sinks.catalog import load_temperatures, prepare
 
     wh = Warehouse.fresh(spark, "temps")
     prepare(spark, wh)
@@ -466,7 +491,7 @@ def load_temperature_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the history, writes the per-country summary and returns it."""
     from wayfarer.plans.pipeline import write_temperature_summary
-    from wayfarer.sinks.catalog import Warehouse, load_temperatures, prepare
+    from wayfarer.sinks.catalog import load_temperatures, prepare
 
     wh = Warehouse.fresh(spark, "summary")
     prepare(spark, wh)
@@ -476,7 +501,7 @@ def temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded_warehouse(spark: SparkSession, t: RawTables, name: str):
     from wayfarer.plans.pipeline import load_reference_data, stage_pass
-    from wayfarer.sinks.catalog import Warehouse, load_entries, prepare
+    from wayfarer.sinks.catalog import load_entries, prepare
 
     wh = Warehouse.fresh(spark, name)
     prepare(spark, wh)
@@ -498,10 +523,16 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs a configured list of checks on the loaded facts and country codes."""
     from wayfarer.operators.quality import fact_table_checks, residence_code_view, run_checks
-    from wayfarer.sinks.catalog import read_facts
+    from wayfarer.plans.pipeline import stage_pass
+    from wayfarer.sinks.catalog import load_code_tables as load, load_entries, prepare, read_facts
 
     t = _tables(spark, data_dir)
-    wh = _loaded_warehouse(spark, t, "custom")
+    wh = Warehouse.fresh(spark, "custom")
+    prepare(spark, wh)
+    outcome = stage_pass(t.extracts)
+    if outcome.passed:
+        load_entries(spark, outcome.facts_of(outcome.passed), wh)
+    load(spark, wh, {"country": t.countries})
     facts = read_facts(spark, wh)
     countries = spark.table(wh.code_table("country"))
     tables = {
@@ -516,7 +547,6 @@ def custom_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_monthly_cycle(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Runs the whole monthly cycle on a fresh catalog; returns the tables' row counts."""
     from wayfarer.plans.pipeline import run_month
-    from wayfarer.sinks.catalog import Warehouse
 
     wh = Warehouse.fresh(spark, "cycle")
     counts = run_month(spark, _tables(spark, data_dir), period, wh)
@@ -527,7 +557,6 @@ def run_monthly_cycle(spark: SparkSession, data_dir: str, period: Period = DEFAU
 def backfill_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the cycle for every extract in one pass; returns each extract's outcome."""
     from wayfarer.plans.pipeline import backfill
-    from wayfarer.sinks.catalog import Warehouse
 
     wh = Warehouse.fresh(spark, "backfill")
     rows = backfill(spark, _tables(spark, data_dir), wh)
@@ -573,25 +602,25 @@ def temperature_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(typed)
 
 
-# Models.
+# Models. Each reads its facts several times, so they are staged and written once.
 
 
 def departure_missing_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of a missing departure for October-December admissions."""
     from wayfarer.plans import models
 
-    return models.departure_missing_model(_facts(_tables(spark, data_dir)))
+    return models.departure_missing_model(save_for_run(_facts(_tables(spark, data_dir)), "facts"))
 
 
 def stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted stay for October-December admissions."""
     from wayfarer.plans import models
 
-    return models.stay_length_model(_facts(_tables(spark, data_dir)))
+    return models.stay_length_model(save_for_run(_facts(_tables(spark, data_dir)), "facts"))
 
 
 def arrival_forecast_by_residence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's admissions per residence from the monthly trend."""
     from wayfarer.plans import models
 
-    return models.arrival_forecast_by_residence(_facts(_tables(spark, data_dir)))
+    return models.arrival_forecast_by_residence(save_for_run(_facts(_tables(spark, data_dir)), "facts"))

@@ -70,16 +70,16 @@ def measure_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFra
     for table, group in by_table.items():
         df = tables[table]
         measured = df.agg(*[c.measure(df).cast("long").alias(f"m{i}") for i, c in enumerate(group)])
-        for i, c in enumerate(group):
-            value = F.col(f"m{i}")
-            parts.append(
-                measured.select(
-                    F.lit(c.name).alias("check_name"),
-                    F.lit(table).alias("table_name"),
-                    value.alias("observed"),
-                    F.coalesce(c.condition(value), F.lit(False)).alias("passed"),
-                )
+        results = [
+            F.struct(
+                F.lit(c.name).alias("check_name"),
+                F.lit(table).alias("table_name"),
+                F.col(f"m{i}").alias("observed"),
+                F.coalesce(c.condition(F.col(f"m{i}")), F.lit(False)).alias("passed"),
             )
+            for i, c in enumerate(group)
+        ]
+        parts.append(measured.select(F.inline(F.array(*results))))
     if not parts:
         raise ValueError("no checks configured")
     out = parts[0]

@@ -208,6 +208,20 @@ def extract_checks_from_raw(
     return _summarise_checks(per_key, with_distinct)
 
 
+def with_every_extract(per_extract: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Adds a row of NULLs for each raw extract that ``per_extract`` lacks, such as one
+    whose lines all carry the placeholder key."""
+    names = extracts.select(F.col("extract_file").alias("_name")).distinct()
+    joined = names.join(per_extract, F.col("_name").eqNullSafe(F.col("extract_file")), "left")
+    return joined.withColumn("extract_file", F.col("_name")).drop("_name")
+
+
+def checks_of_every_extract(checks: DataFrame, extracts: DataFrame) -> DataFrame:
+    """The checks with a failing row of zero counts for each extract without a kept line."""
+    counted = with_every_extract(checks.drop("period_year", "period_month"), extracts)
+    return with_extract_period(counted.fillna(0).fillna(False))
+
+
 def to_facts(lines: DataFrame) -> DataFrame:
     """Projects kept lines of passing extracts to the fact columns, cleaned."""
     arrival, departure = F.col("arrival_date"), F.col("departure_date")
@@ -282,21 +296,13 @@ def describe_failure(row: dict) -> str:
 
 
 def validate_month(extracts: DataFrame, period: Period) -> tuple[StagedExtracts, dict]:
-    """Stages one period's extract and runs its checks (one Spark action).
+    """Runs one period's checks (one Spark action) and returns its staged lines, still lazy.
 
-    The kept lines are written once as Parquet to a fresh folder under the session's
-    shared checkpoint folder, so that the checks and the later steps read the
-    deduplicated month instead of shuffling the raw extract twice, and a lost executor
-    does not force the deduplication to rerun. Raises ``StagingError`` when the month
-    fails.
+    Nothing is written before or by the checks. They come from an aggregation that combines
+    map-side, so the full lines are shuffled only once, by the step that uses them. Raises
+    ``StagingError`` when the month fails.
     """
-    from wayfarer.workspace import new_work_dir
-
-    spark = extracts.sparkSession
-    path = new_work_dir(spark, f"kept_lines_{period.file_label}")
-    kept_lines(read_monthly_extract(extracts, period)).select(*STAGED_LINE_COLUMNS).write.parquet(path)
-    lines = spark.read.parquet(path)
-    staged = StagedExtracts(lines=lines, checks=extract_checks(lines))
+    staged = stage_extracts(read_monthly_extract(extracts, period))
     rows = [r.asDict() for r in staged.checks.collect()]
     if not rows:
         raise StagingError(f"{period}: extract {period.extract_file} has no line after dropping zero keys", rows)
@@ -361,6 +367,10 @@ extract_checks AS (
     FROM kept_lines
     GROUP BY extract_file, period_year, period_month
 ),
+empty_extracts AS (
+    SELECT extract_file, period_year, period_month FROM raw_lines
+    EXCEPT SELECT extract_file, period_year, period_month FROM kept_lines
+),
 passing_lines AS (
     SELECT * FROM kept_lines
     WHERE extract_file IN (

@@ -22,13 +22,22 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.operators.quality import Check, non_empty_checks, run_checks
-from wayfarer.operators.staging import FACT_TABLE_SQL, STAGED_LINE_COLUMNS, StagedExtracts, StagingError, describe_failure, extract_checks, kept_lines, to_facts
+from wayfarer.operators.quality import Check, non_empty_checks, residence_code_view, run_checks
+from wayfarer.operators.staging import (
+    FACT_TABLE_SQL,
+    STAGED_LINE_COLUMNS,
+    StagedExtracts,
+    StagingError,
+    checks_of_every_extract,
+    describe_failure,
+    extract_checks,
+    kept_lines,
+    to_facts,
+)
 from wayfarer.period import Period
 from wayfarer.plans import reports
 from wayfarer.sinks.catalog import (
     Warehouse,
-    drop_month,
     load_code_tables,
     load_entries,
     load_temperatures,
@@ -38,7 +47,7 @@ from wayfarer.sinks.catalog import (
     write_report,
 )
 from wayfarer.sources.tables import RawTables
-from wayfarer.workspace import new_work_dir
+from wayfarer.workspace import save_for_run
 
 log = logging.getLogger(__name__)
 
@@ -68,16 +77,14 @@ def stage_pass(extracts: DataFrame, periods: list[Period] | None = None) -> Stag
     executor does not force the deduplication to rerun. The filter on extract names
     reaches the raw Parquet scan.
     """
-    spark = extracts.sparkSession
     source = extracts
     names: list[str] = []
     if periods is not None:
         names = list(dict.fromkeys(p.extract_file for p in periods))
         source = extracts.filter(F.col("extract_file").isin(names))
-    path = new_work_dir(spark, "kept_lines")
-    kept_lines(source).select(*STAGED_LINE_COLUMNS).write.parquet(path)
-    lines = spark.read.parquet(path)
-    staged = StagedExtracts(lines=lines, checks=extract_checks(lines))
+    lines = save_for_run(kept_lines(source).select(*STAGED_LINE_COLUMNS), "kept_lines")
+    checks = extract_checks(lines)
+    staged = StagedExtracts(lines=lines, checks=checks if names else checks_of_every_extract(checks, extracts))
     rows = [r.asDict() for r in staged.checks.collect()]
     outcome = StageOutcome(staged=staged, checks=rows)
     seen = set()
@@ -95,6 +102,8 @@ def stage_pass(extracts: DataFrame, periods: list[Period] | None = None) -> Stag
 
 @dataclass
 class LoadReport:
+    """``loaded`` names a period once for each time it was loaded."""
+
     loaded: list[Period]
     failed: dict[Period, str]
     fact_rows: dict[Period, int]
@@ -103,12 +112,27 @@ class LoadReport:
 def load_months(spark: SparkSession, extracts: DataFrame, periods: list[Period], wh: Warehouse) -> LoadReport:
     """Stages the periods and loads the passing ones, each replacing its own month.
 
-    A period listed twice is loaded once, which equals loading it twice. A failing
-    period leaves the fact table as it was and is reported.
+    Neighbouring periods share one staging pass; a period that recurs starts a new pass
+    and is staged and loaded again. A failing period leaves the fact table as it was and
+    is reported.
     """
-    unique = list(dict.fromkeys(periods))
-    outcome = stage_pass(extracts, unique)
-    by_name = {p.extract_file: p for p in unique}
+    passes: list[list[Period]] = []
+    for period in periods:
+        if not passes or period in passes[-1]:
+            passes.append([])
+        passes[-1].append(period)
+    total = LoadReport(loaded=[], failed={}, fact_rows={})
+    for one_pass in passes:
+        report = _load_pass(spark, extracts, one_pass, wh)
+        total.loaded += report.loaded
+        total.failed |= report.failed
+        total.fact_rows |= report.fact_rows
+    return total
+
+
+def _load_pass(spark: SparkSession, extracts: DataFrame, periods: list[Period], wh: Warehouse) -> LoadReport:
+    outcome = stage_pass(extracts, periods)
+    by_name = {p.extract_file: p for p in periods}
     passing = [n for n in outcome.passed if n in by_name]
     if passing:
         load_entries(spark, outcome.facts_of(passing), wh)
@@ -137,9 +161,14 @@ def write_temperature_summary(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, wh: Warehouse, extra_checks: list[Check] | None = None) -> DataFrame:
-    """Checks that the eight base tables are non-empty (plus any extra checks); raises on failure."""
+    """Checks that the eight base tables are non-empty (plus any extra checks); raises on failure.
+
+    Extra checks name a base table, or ``residence_codes`` for residences beside the country codes.
+    """
     tables = {short: spark.table(full) for short, full in wh.base_tables().items()}
-    checks = non_empty_checks(list(tables)) + list(extra_checks or [])
+    tables["residence_codes"] = residence_code_view(tables["us_entries"], tables["country_codes"])
+    base = list(wh.base_tables())
+    checks = non_empty_checks(base) + list(extra_checks or [])
     return run_checks(spark, tables, checks)
 
 
@@ -204,14 +233,16 @@ def write_reports_for_months(spark: SparkSession, wh: Warehouse, periods: list[P
     return written
 
 
-def run_month(spark: SparkSession, tables: RawTables, period: Period, wh: Warehouse) -> dict[str, int]:
+def run_month(
+    spark: SparkSession, tables: RawTables, period: Period, wh: Warehouse, extra_checks: list[Check] | None = None
+) -> dict[str, int]:
     """One monthly cycle. Raises ``StagingError`` or ``QualityCheckError`` before any report."""
     prepare(spark, wh)
     report = load_months(spark, tables.extracts, [period], wh)
     if period in report.failed:
         raise StagingError(f"{period}: {report.failed[period]}")
     load_reference_data(spark, tables, wh)
-    quality_gate(spark, wh)
+    quality_gate(spark, wh, extra_checks)
     written = write_month_reports(spark, wh, period)
     return table_row_counts(spark, list(wh.base_tables().values()) + written)
 
@@ -236,7 +267,9 @@ class BackfillRow:
     reason: str | None = None
 
 
-def backfill(spark: SparkSession, tables: RawTables, wh: Warehouse) -> list[BackfillRow]:
+def backfill(
+    spark: SparkSession, tables: RawTables, wh: Warehouse, extra_checks: list[Check] | None = None
+) -> list[BackfillRow]:
     """Runs the cycle for every extract in one pass; each extract is validated on its own.
 
     Passing months replace their partitions, failing months are left unloaded and
@@ -252,7 +285,7 @@ def backfill(spark: SparkSession, tables: RawTables, wh: Warehouse) -> list[Back
         # With no passing extract there is nothing to load or report, and the run
         # reports every extract as failed instead of tripping the non-empty check.
         load_entries(spark, outcome.facts_of(outcome.passed), wh)
-        quality_gate(spark, wh)
+        quality_gate(spark, wh, extra_checks)
         passing_periods = [Period(checks[n]["period_year"], checks[n]["period_month"]) for n in outcome.passed]
         written = write_reports_for_months(spark, wh, passing_periods)
     out = []
@@ -286,16 +319,6 @@ def quarantine_and_accept(spark: SparkSession, extracts: DataFrame, wh: Warehous
     return spark.table(table)
 
 
-def replace_or_drop_months(spark: SparkSession, extracts: DataFrame, periods: list[Period], wh: Warehouse) -> dict[Period, str]:
-    """Re-stages each period from all its lines; passing months replace their partition and
-    failing months are removed from the fact table. Returns the failures."""
-    report = load_months(spark, extracts, periods, wh)
-    for period in report.failed:
-        drop_month(spark, wh, period)
-    return report.failed
-
-
-
 # Reference SQL (DuckDB) for what the loading jobs leave in the catalog.
 
 FACT_TABLE_CONTENT_SQL = FACT_TABLE_SQL + "SELECT * FROM facts"
@@ -344,6 +367,7 @@ SELECT c.extract_file, CAST(c.period_year AS INTEGER) AS period_year, CAST(c.per
        CASE WHEN p.extract_file IS NOT NULL THEN 4 ELSE 0 END AS reports_written
 FROM extract_checks c
 LEFT JOIN (SELECT DISTINCT extract_file FROM passing_lines) p USING (extract_file)
+UNION ALL SELECT extract_file, period_year, period_month, 'failed', 0, 0 FROM empty_extracts
 """
 
 MONTHLY_CYCLE_TABLES_SQL = FACT_TABLE_SQL + """

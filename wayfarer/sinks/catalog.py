@@ -201,11 +201,11 @@ def replace_table(df: DataFrame, table: str) -> None:
 
 
 def write_report(df: DataFrame, wh: Warehouse, period: Period, name: str) -> str:
-    """Writes one monthly report as ``{mon}{yyyy}_{name}``, replacing an earlier one."""
+    """Writes one monthly report as ``{mon}{yyyy}_{name}``, replacing an earlier one.
+
+    The report is aggregated in parallel; only its few result rows move to the one task
+    that writes the file.
+    """
     table = wh.report_table(period, name)
-    df.coalesce(1).write.mode("overwrite").saveAsTable(table)
+    df.repartition(1).write.mode("overwrite").saveAsTable(table)
     return table
-
-
-def table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)
