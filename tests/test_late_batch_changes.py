@@ -15,7 +15,7 @@ def test_changes_match_a_brute_force_diff(spark):
     rows = raw_rows()
     for r in rows:
         r["delivered_at"] = MAIN if r["cicid"] <= 7 else LATE
-    lines = extracts_df(spark, rows)
+    lines = extracts_df(spark, rows).repartition(7)
     codes, temps = code_tables(spark), temperatures(spark)
     got = {
         r["report"]: (r["main_rows"], r["final_rows"], r["rows_added"], r["rows_removed"])

@@ -15,6 +15,7 @@ from wayfarer.operators.lookups import decode_entries
 from wayfarer.operators.staging import stage_extracts, stage_month
 from wayfarer.period import Period
 from wayfarer.plans import arrivals, audits, climate, lines, reports
+from wayfarer.schemas import CODE_TABLES
 from wayfarer.sinks.catalog import Warehouse, create_namespaces, write_report
 from wayfarer.sources import RawTables
 from wayfarer.workspace import save_for_run
@@ -89,6 +90,25 @@ def visitors_and_home_climate(
     return _written_report(report, period, "freqs_and_mean_temps", wh)
 
 
+def report_from_template(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = DEFAULT_PERIOD,
+    name: str = "open_stays_by_channel",
+    template: str = reports.OPEN_STAYS_BY_CHANNEL_TEMPLATE,
+    wh: Warehouse | None = None,
+) -> DataFrame:
+    """Runs a report written in SQL for one staged month and writes it as ``{mon}{yyyy}_{name}``.
+
+    The template reads the month as ``us_entries`` beside the code tables, and takes
+    ``:year`` and ``:month``.
+    """
+    t = _tables(spark, data_dir)
+    views = {CODE_TABLES[kind][0]: codes for kind, codes in t.code_tables().items()}
+    views["us_entries"] = stage_month(t.extracts, period)
+    return _written_report(reports.run_report_sql(spark, template, period, views), period, name, wh)
+
+
 def state_trip_reason_matrix(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """One row per destination state with a column per trip reason, for one month."""
     t = _tables(spark, data_dir)
@@ -459,7 +479,6 @@ def load_monthly_entries(spark: SparkSession, data_dir: str, periods: list[Perio
 
 def load_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the five code tables and returns their rows as text."""
-    from wayfarer.schemas import CODE_TABLES
     from wayfarer.sinks.catalog import load_code_tables as load, prepare
 
     t = _tables(spark, data_dir)
@@ -571,7 +590,6 @@ def backfill_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_table_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the code tables as semicolon-separated text and reads them back."""
-    from wayfarer.schemas import CODE_TABLES
     from wayfarer.sinks.files import write_dimension_csv
     from wayfarer.sources.text import read_dimension_csv
     from wayfarer.workspace import new_work_dir

@@ -4,8 +4,8 @@ Both models use only traveller attributes known at arrival (residence, citizensh
 reason, entry channel, gender, age and arrival month), never a departure column. They
 train on January-September arrivals and score October-December arrivals. The
 missing-departure model is a logistic regression on one-hot codes (unknown and missing
-codes get their own index); the stay model predicts conditional medians per group of
-attributes, backing off to coarser groups where data is thin.
+codes get their own index); the stay model predicts medians per group of attributes,
+blended with those of coarser groups by how many rows each has.
 """
 
 from __future__ import annotations
@@ -94,48 +94,53 @@ def area_under_roc(scores: DataFrame, facts: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(labelled)
 
 
-# Groupings of the stay model, most specific first, and the training rows a group needs.
+# Groupings of the stay model, most specific first, and the training rows that the
+# prediction of the next coarser group weighs as much as.
 STAY_MODEL_LEVELS = [["i94visa", "i94mode", "i94res"], ["i94visa", "i94mode"], ["i94visa"]]
-STAY_MODEL_MIN_ROWS = 100
+STAY_MODEL_PRIOR_ROWS = 100
 
 
-def fit_stay_length_model(train: DataFrame, levels=STAY_MODEL_LEVELS, min_rows: int = STAY_MODEL_MIN_ROWS):
-    """Conditional medians of the stay, learned per group of traveller attributes.
+def fit_stay_length_model(train: DataFrame, levels=STAY_MODEL_LEVELS):
+    """Medians and row counts of the stay, learned per group of traveller attributes.
 
     The median minimises absolute error, and stays are long-tailed (study visits run to
-    months), so each group predicts its training median. A group needs ``min_rows``
-    training rows; otherwise the prediction backs off to a coarser group and finally to
-    the overall median. Each level is one aggregation whose ``median`` keeps a count per
-    distinct stay length, so memory follows distinct stays, not rows.
+    months). Each level is one aggregation whose ``median`` keeps a count per distinct
+    stay length, so memory follows distinct stays, not rows.
     """
-    tables = []
-    for i, keys in enumerate(levels):
-        stats = (
-            train.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("_n"), F.median("length_of_stay").alias(f"_m{i}"))
-            .filter(F.col("_n") >= min_rows)
-            .drop("_n")
-        )
-        tables.append((keys, stats))
+    tables = [
+        (keys, train.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"_n{i}"), F.median("length_of_stay").alias(f"_m{i}")))
+        for i, keys in enumerate(levels)
+    ]
     overall = train.agg(F.median("length_of_stay")).first()[0]
     return tables, float(overall if overall is not None else 0.0)
 
 
-def apply_stay_length_model(model, rows: DataFrame) -> DataFrame:
-    """Adds ``predicted_stay`` to ``rows`` from the most specific group with enough training rows."""
+def _join_group(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on group attributes, where a missing attribute is a value of its own."""
+    renamed = groups.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [rows[k].eqNullSafe(renamed[f"_{k}"]) for k in keys]
+    return rows.join(renamed, same, "left").drop(*[f"_{k}" for k in keys])
+
+
+def apply_stay_length_model(model, rows: DataFrame, prior_rows: int = STAY_MODEL_PRIOR_ROWS) -> DataFrame:
+    """Adds ``predicted_stay`` to ``rows``.
+
+    From the overall median down, each group's median is averaged with the prediction of
+    the next coarser group, weighted by training rows, so every group counts by its size.
+    Predictions are made once per distinct group; the rows themselves are joined once, on
+    the most specific attributes.
+    """
     tables, overall = model
-    out = rows
-    for i, (keys, stats) in enumerate(tables):
-        renamed = stats.select(*[F.col(k).alias(f"_k{i}_{k}") for k in keys], f"_m{i}")
-        cond = None
-        for k in keys:
-            c = out[k].eqNullSafe(renamed[f"_k{i}_{k}"])
-            cond = c if cond is None else cond & c
-        out = out.join(renamed, cond, "left").drop(*[f"_k{i}_{k}" for k in keys])
-    prediction = F.coalesce(*[F.col(f"_m{i}") for i in range(len(tables))], F.lit(overall))
-    return out.withColumn("predicted_stay", F.greatest(prediction.cast("double"), F.lit(0.0))).drop(
-        *[f"_m{i}" for i in range(len(tables))]
-    )
+    finest = tables[0][0]
+    groups = rows.select(*finest).distinct()
+    for keys, stats in tables:
+        groups = _join_group(groups, stats, keys)
+    prediction = F.lit(overall)
+    for i in reversed(range(len(tables))):
+        n, median = F.col(f"_n{i}"), F.col(f"_m{i}")
+        prediction = F.coalesce((n * median + prior_rows * prediction) / (n + prior_rows), prediction)
+    predicted = groups.select(*finest, F.greatest(prediction, F.lit(0.0)).alias("predicted_stay"))
+    return _join_group(rows, predicted, finest)
 
 
 def stay_length_model(facts: DataFrame) -> DataFrame:

@@ -106,6 +106,14 @@ def run_report_sql(spark, sql_text: str, period: Period, views: dict[str, DataFr
     return spark.sql(sql_text, args={"year": period.year, "month": period.month})
 
 
+# A report template: admissions of a month by entry channel, and those still in the country.
+OPEN_STAYS_BY_CHANNEL_TEMPLATE = """
+SELECT c.entry_channel, count(*) AS admissions, count_if(e.length_of_stay = -9999) AS open_stays
+FROM us_entries e LEFT JOIN entry_channel_codes c ON c.code = e.i94mode
+WHERE e.arrival_year = :year AND e.arrival_month = :month
+GROUP BY e.i94mode, c.entry_channel
+"""
+
 # Report name suffixes, in the order the monthly cycle writes them.
 REPORT_NAMES = ["demographics_by_channel", "length_of_stay", "state_trip_reasons", "freqs_and_mean_temps"]
 
@@ -146,6 +154,12 @@ SELECT c.entry_channel, d.gender, d.average_age FROM (
 LEFT JOIN entry_channel_codes c ON c.code = d.i94mode
 """
 
+OPEN_STAYS_BY_CHANNEL_SQL = FACT_TABLE_SQL + """
+SELECT (SELECT entry_channel FROM entry_channel_codes WHERE code = d.i94mode) AS entry_channel, d.admissions, d.open_stays
+FROM (SELECT i94mode, count(*) AS admissions, count(*) FILTER (departure_year = -9999) AS open_stays
+      FROM facts WHERE arrival_year = 2016 AND arrival_month = 1 GROUP BY i94mode) d
+"""
+
 LENGTH_OF_STAY_ALL_MONTHS_SQL = FACT_TABLE_SQL + """
 SELECT d.arrival_year, d.arrival_month, c.country_name, d.average_stay FROM (
     SELECT arrival_year, arrival_month, i94res,
@@ -262,16 +276,18 @@ def report_changes_after_late_batches(
     """Per month and monthly report, how the report built from the main deliveries alone
     differs from the one built from every delivery: rows added and rows removed.
 
-    A month whose staging fails has no report rows in that state. Both states are staged
-    and reported lazily over every month at once; the comparison runs on the aggregated
-    report rows, never on facts.
+    A month whose staging fails has no report rows in that state. Each state is staged and
+    written once for its four reports; the comparison runs on the aggregated report rows,
+    never on facts. Both states share one written temperature summary, so its means are the
+    same numbers on both sides; ages are whole years, whose sums are exact in any order.
     """
     from wayfarer.operators.staging import stage_extracts
+    from wayfarer.workspace import save_for_run
 
-    summary = temp_summary(temperatures)
+    summary = save_for_run(temp_summary(temperatures), "temperature-summary")
     states_of = {
-        "main": stage_extracts(main_delivery_lines(extracts)).facts(),
-        "final": stage_extracts(extracts).facts(),
+        "main": save_for_run(stage_extracts(main_delivery_lines(extracts)).facts(), "main-facts"),
+        "final": save_for_run(stage_extracts(extracts).facts(), "final-facts"),
     }
 
     def build(facts):
