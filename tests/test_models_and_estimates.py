@@ -6,8 +6,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from wayfarer.operators.staging import fact_table
-from wayfarer.plans import arrivals, models
+from wayfarer.operators.staging import fact_table, stage_extracts
+from wayfarer.plans import arrivals, lines, models
 from wayfarer.sources.tables import read_arrival_extracts
 
 
@@ -85,3 +85,18 @@ def test_approx_distinct_within_five_percent(facts):
         e = exact[r["i94res"]]
         assert abs(r["distinct_admissions"] - e) <= (2 if e < 40 else 0.05 * e)
         assert r["distinct_admissions"] <= r["admissions"]
+
+
+def test_approx_age_quartiles_respect_the_rank_error(spark, small_dir):
+    kept = stage_extracts(read_arrival_extracts(spark, small_dir)).passing_lines().cache()
+    ages = {}
+    for r in kept.select("visatype", "i94bir").collect():
+        if r["i94bir"] is not None and r["i94bir"] >= 0:
+            ages.setdefault(r["visatype"], []).append(r["i94bir"])
+    got = lines.approx_age_quantiles_by_visa_type(kept).collect()
+    assert {r["visatype"]: r["ages"] for r in got} == {v: len(a) for v, a in ages.items()}
+    for r in got:
+        group, slack = ages[r["visatype"]], 0.01 * r["ages"] + 1
+        for q, v in ((0.25, r["q1"]), (0.5, r["median"]), (0.75, r["q3"])):
+            assert sum(a < v for a in group) <= q * len(group) + slack
+            assert sum(a <= v for a in group) >= q * len(group) - slack
