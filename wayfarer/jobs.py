@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators.lookups import decode_entries
+from wayfarer.operators.quality import Check, monthly_volume_checks
 from wayfarer.operators.staging import stage_extracts, stage_month
 from wayfarer.period import Period
 from wayfarer.plans import arrivals, audits, climate, lines, reports
@@ -312,6 +313,12 @@ def decode_fact_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_entries(_facts(t), t.countries, t.channels, t.states, t.reasons)
 
 
+def travellers_present_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travellers in each destination state on every day."""
+    t = _tables(spark, data_dir)
+    return arrivals.travellers_present_by_day(_facts(t), t.states)
+
+
 # Analyses of kept lines (raw columns of passing extracts).
 
 
@@ -363,6 +370,12 @@ def visa_type_mix_by_residence(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.visa_type_mix_by_residence(_lines(_tables(spark, data_dir)))
 
 
+def stay_by_port_and_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median stay per port of entry and entry channel."""
+    t = _tables(spark, data_dir)
+    return lines.stay_by_port_and_channel(_lines(t), t.ports, t.channels)
+
+
 # Audits of raw extracts and code tables.
 
 
@@ -405,6 +418,16 @@ def filing_delay_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.filing_delay_by_extract(_tables(spark, data_dir).extracts)
 
 
+def profile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract and raw column: missing and distinct values, ranges and text lengths."""
+    return audits.profile_extracts(_tables(spark, data_dir).extracts)
+
+
+def repeated_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract and column, how often lines dropped for a repeated key disagree with the one kept."""
+    return audits.repeated_key_conflicts(_tables(spark, data_dir).extracts)
+
+
 def shared_country_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country labels carried by more than one code."""
     return audits.shared_country_labels(_tables(spark, data_dir).countries)
@@ -433,14 +456,20 @@ def country_name_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.country_name_case_variants(_tables(spark, data_dir).temperatures)
 
 
+def recover_home_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A climate country for each country label that the climate report drops."""
+    t = _tables(spark, data_dir)
+    return climate.recover_home_climate(_facts(t), t.countries, t.temperatures)
+
+
 def country_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries grouped into climate types by their monthly normals."""
     return climate.country_climate_clusters(_tables(spark, data_dir).temperatures)
 
 
-# Jobs that write. Each run uses namespaces and folders of its own under the session's
-# shared work folder, so it starts from an empty catalog and removes nothing it did not
-# make.
+# Jobs that write. Given a warehouse, a job fills that one's tables, which later jobs and
+# sessions of the same catalog find and replace. Without one, it uses namespaces made for
+# the run, under the session's shared work folder.
 
 
 def _all_2016_then_january() -> list[Period]:
@@ -465,24 +494,26 @@ def stage_monthly_entries(
     return read_staged_entries(spark, path)
 
 
-def load_monthly_entries(spark: SparkSession, data_dir: str, periods: list[Period] | None = None) -> DataFrame:
-    """Loads a list of months into a fresh partitioned fact table and returns it."""
+def load_monthly_entries(
+    spark: SparkSession, data_dir: str, periods: list[Period] | None = None, wh: Warehouse | None = None
+) -> DataFrame:
+    """Loads a list of months into the partitioned fact table and returns it."""
     from wayfarer.plans.pipeline import load_months
     from wayfarer.sinks.catalog import prepare, read_facts
 
     t = _tables(spark, data_dir)
-    wh = Warehouse.fresh(spark, "load")
+    wh = wh or Warehouse.fresh(spark, "load")
     prepare(spark, wh)
     load_months(spark, t.extracts, periods or _all_2016_then_january(), wh)
     return read_facts(spark, wh)
 
 
-def load_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_code_tables(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Loads the five code tables and returns their rows as text."""
     from wayfarer.sinks.catalog import load_code_tables as load, prepare
 
     t = _tables(spark, data_dir)
-    wh = Warehouse.fresh(spark, "codes")
+    wh = wh or Warehouse.fresh(spark, "codes")
     prepare(spark, wh)
     load(spark, wh, t.code_tables())
     parts = []
@@ -497,56 +528,98 @@ def load_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def load_temperature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_temperature_history(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Loads the temperature history laid out by country and returns it."""
     from wayfarer.sinks.catalog import load_temperatures, prepare
 
-    wh = Warehouse.fresh(spark, "temps")
+    wh = wh or Warehouse.fresh(spark, "temps")
     prepare(spark, wh)
     load_temperatures(spark, wh, _tables(spark, data_dir).temperatures)
     return spark.table(wh.temperature_table)
 
 
-def temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_summary(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Loads the history, writes the per-country summary and returns it."""
     from wayfarer.plans.pipeline import write_temperature_summary
     from wayfarer.sinks.catalog import load_temperatures, prepare
 
-    wh = Warehouse.fresh(spark, "summary")
+    wh = wh or Warehouse.fresh(spark, "summary")
     prepare(spark, wh)
     load_temperatures(spark, wh, _tables(spark, data_dir).temperatures)
     return write_temperature_summary(spark, wh)
 
 
-def _loaded_warehouse(spark: SparkSession, t: RawTables, name: str):
-    from wayfarer.plans.pipeline import load_reference_data, stage_pass
+def load_every_extract(spark: SparkSession, data_dir: str, wh: Warehouse) -> None:
+    """Loads the months of all extracts that pass, each replacing its own month."""
+    from wayfarer.plans.pipeline import stage_pass
     from wayfarer.sinks.catalog import load_entries, prepare
 
-    wh = Warehouse.fresh(spark, name)
     prepare(spark, wh)
-    outcome = stage_pass(t.extracts, None)
+    outcome = stage_pass(_tables(spark, data_dir).extracts)
     if outcome.passed:
         load_entries(spark, outcome.facts_of(outcome.passed), wh)
-    load_reference_data(spark, t, wh)
-    return wh
 
 
-def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def _loaded_warehouse(spark: SparkSession, data_dir: str, name: str, wh: Warehouse | None = None) -> Warehouse:
+    """The warehouse with all eight base tables loaded."""
+    target = wh or Warehouse.fresh(spark, name)
+    load_code_tables(spark, data_dir, target)
+    temperature_summary(spark, data_dir, target)
+    load_every_extract(spark, data_dir, target)
+    return target
+
+
+def build_lasting_warehouse(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Fills a warehouse by one job after another; returns its tables and their row counts."""
+    from wayfarer.plans.pipeline import warehouse_tables, write_reports_for_months
+    from wayfarer.sinks.catalog import loaded_months
+
+    target = _loaded_warehouse(spark, data_dir, "lasting", wh)
+    write_reports_for_months(spark, target, loaded_months(spark, target))
+    return warehouse_tables(spark, target)
+
+
+def run_custom_report(
+    spark: SparkSession,
+    data_dir: str,
+    name: str = "reasons_by_channel",
+    template: str = reports.REASONS_BY_CHANNEL_TEMPLATE,
+    wh: Warehouse | None = None,
+) -> DataFrame:
+    """Runs a report written in SQL for every loaded month; returns the rows of all its tables."""
+    from wayfarer.plans.pipeline import write_custom_reports
+
+    target = wh or Warehouse.fresh(spark, "custom_report")
+    load_code_tables(spark, data_dir, target)
+    load_every_extract(spark, data_dir, target)
+    return write_custom_reports(spark, target, name, template)
+
+
+def gated_monthly_reports(
+    spark: SparkSession, data_dir: str, checks: list[Check] | None = None, wh: Warehouse | None = None
+) -> DataFrame:
+    """Loads every month, then writes the reports of those that pass all checks."""
+    from wayfarer.plans.pipeline import publish_checked_months
+
+    return publish_checked_months(spark, _loaded_warehouse(spark, data_dir, "gated", wh), checks or monthly_volume_checks())
+
+
+def run_quality_checks(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Loads every table and checks that each is non-empty; raises on failure."""
     from wayfarer.plans.pipeline import quality_gate
 
-    wh = _loaded_warehouse(spark, _tables(spark, data_dir), "checks")
+    wh = _loaded_warehouse(spark, data_dir, "checks", wh)
     return quality_gate(spark, wh).select("table_name", F.col("observed").alias("row_count"), "passed")
 
 
-def custom_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_quality_checks(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Runs a configured list of checks on the loaded facts and country codes."""
     from wayfarer.operators.quality import fact_table_checks, residence_code_view, run_checks
     from wayfarer.plans.pipeline import stage_pass
     from wayfarer.sinks.catalog import load_code_tables as load, load_entries, prepare, read_facts
 
     t = _tables(spark, data_dir)
-    wh = Warehouse.fresh(spark, "custom")
+    wh = wh or Warehouse.fresh(spark, "custom")
     prepare(spark, wh)
     outcome = stage_pass(t.extracts)
     if outcome.passed:
@@ -563,21 +636,23 @@ def custom_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("check_name", "observed", "passed")
 
 
-def run_monthly_cycle(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def run_monthly_cycle(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, wh: Warehouse | None = None
+) -> DataFrame:
     """Runs the whole monthly cycle on a fresh catalog; returns the tables' row counts."""
     from wayfarer.plans.pipeline import run_month
 
-    wh = Warehouse.fresh(spark, "cycle")
+    wh = wh or Warehouse.fresh(spark, "cycle")
     counts = run_month(spark, _tables(spark, data_dir), period, wh)
     rows = [(name.split(".", 1)[1], int(n)) for name, n in counts.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def backfill_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_year(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
     """Runs the cycle for every extract in one pass; returns each extract's outcome."""
     from wayfarer.plans.pipeline import backfill
 
-    wh = Warehouse.fresh(spark, "backfill")
+    wh = wh or Warehouse.fresh(spark, "backfill")
     rows = backfill(spark, _tables(spark, data_dir), wh)
     schema = (
         "extract_file string, period_year int, period_month int, status string, fact_rows bigint, reports_written int"

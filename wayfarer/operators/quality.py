@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,12 +27,17 @@ class QualityCheckError(RuntimeError):
 
 @dataclass(frozen=True)
 class Check:
-    """``measure`` maps the table to an aggregate column; ``condition`` maps the value to a boolean."""
+    """``measure`` maps the table to an aggregate column; ``condition`` maps the value to a boolean.
+
+    ``to_previous`` makes a check of single months compare the measure with that of the latest
+    earlier month, as a ratio that is 1 for the first month.
+    """
 
     name: str
     table: str
     measure: Callable[[DataFrame], Column]
     condition: Callable[[Column], Column]
+    to_previous: bool = False
 
 
 def row_count(df: DataFrame) -> Column:
@@ -135,6 +140,32 @@ def fact_table_checks(fact_table: str = "us_entries", country_table: str = "coun
     ]
 
 
+def monthly_volume_checks(fact_table: str = "us_entries") -> list[Check]:
+    """Checks of single months: rows, few unknown genders, and no sudden drop in volume."""
+    return [
+        Check("non_empty", fact_table, row_count, above_zero),
+        Check("unknown_gender_share", fact_table, lambda df: F.count_if(F.col("gender").isNull()) / row_count(df), lambda v: v <= 0.1),
+        Check("volume_ratio", fact_table, row_count, lambda v: v >= 0.9, to_previous=True),
+    ]
+
+
+def measure_months(facts: DataFrame, checks: list[Check]) -> DataFrame:
+    """Every check measured on every arrival month of ``facts``, in one aggregation."""
+    months = ["arrival_year", "arrival_month"]
+    measured = facts.groupBy(*months).agg(*(c.measure(facts).cast("double").alias(f"m{i}") for i, c in enumerate(checks)))
+    in_order = Window.partitionBy(F.lit(0)).orderBy(*months)  # one row a month
+    for i, c in enumerate(checks):
+        if c.to_previous:
+            value = F.when(F.row_number().over(in_order) == 1, 1.0).otherwise(F.try_divide(f"m{i}", F.lag(f"m{i}").over(in_order)))
+            measured = measured.withColumn(f"r{i}", value)
+    values = [F.col(f"r{i}" if c.to_previous else f"m{i}") for i, c in enumerate(checks)]
+    rows = [
+        F.struct(F.lit(c.name).alias("check_name"), v.alias("observed"), F.coalesce(c.condition(v), F.lit(False)).alias("passed"))
+        for c, v in zip(checks, values)
+    ]
+    return measured.select(*months, F.inline(F.array(*rows)))
+
+
 def residence_code_view(facts: DataFrame, countries: DataFrame) -> DataFrame:
     """Fact rows with a non-NULL residence, each marked with whether the code is known."""
     codes = countries.select(F.col("code").alias("_code"), F.lit(True).alias("_known")).distinct()

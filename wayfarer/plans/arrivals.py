@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfarer.functions.cleaning import MISSING_SENTINEL
 from wayfarer.functions.codes import code_to_text, text_to_code
 from wayfarer.operators.lookups import lookup_inner, lookup_left
 from wayfarer.operators.staging import FACT_TABLE_SQL
 from wayfarer.period import Period
 from wayfarer.plans.reports import PERIOD_KEYS, filter_period, visitors_and_home_climate
 from wayfarer.schemas import FACT_COLUMNS
+from wayfarer.workspace import save_for_run
 
 Y, M = "arrival_year", "arrival_month"
 
@@ -429,6 +431,36 @@ def legacy_text_codes(facts: DataFrame) -> DataFrame:
     return out.select("admnum", *texts.keys(), ok.alias("roundtrip_ok"))
 
 
+def travellers_present_by_day(facts: DataFrame, states: DataFrame) -> DataFrame:
+    """Travellers in each destination state on every day of the loaded months.
+
+    Facts are counted once per state, arrival day and stay; those counts become arrivals and
+    departures, and running sums over one row per state and day give who is still there. A
+    departure before the arrival isn't counted. Missing departures are kept apart.
+    """
+    stay = F.col("length_of_stay")
+    counted = facts.groupBy("i94addr", arrival_date(facts).alias("day"), "length_of_stay").agg(_count("n"))
+    counted = save_for_run(counted, "stays-by-day")
+    first, last = (F.lit(d).cast("date") for d in counted.agg(F.min("day"), F.max("day")).first())
+    none = F.lit(0).cast("long")
+
+    def events(rows: DataFrame, day: Column, arrivals: Column, departures: Column, without: Column) -> DataFrame:
+        return rows.select("i94addr", day.alias("day"), arrivals.alias("arrivals"), departures.alias("departures"), without.alias("without"))
+
+    every_day = events(counted.select("i94addr").distinct(), F.explode(F.sequence(first, last)), none, none, none)
+    open_stay = stay == MISSING_SENTINEL
+    arriving = events(counted.filter((stay >= 0) | open_stay), F.col("day"), F.col("n"), none, F.when(open_stay, F.col("n")).otherwise(none))
+    leaving = events(counted.filter(stay >= 0), F.date_add("day", stay.cast("int")), none, F.col("n"), none).filter(F.col("day") <= last)
+    daily = every_day.unionByName(arriving).unionByName(leaving).groupBy("i94addr", "day")
+    daily = daily.agg(*(F.sum(c).alias(c) for c in ("arrivals", "departures", "without")))
+    so_far = Window.partitionBy("i94addr").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    present = F.sum(F.col("arrivals") - F.col("without") - F.col("departures")).over(so_far)
+    daily = daily.withColumns({"present": present, "without_departure": F.sum("without").over(so_far)})
+    return lookup_left(daily, states, "i94addr", "state_name").select(
+        "day", "i94addr", "state_name", "arrivals", "departures", "present", "without_departure"
+    )
+
+
 # Reference SQL (DuckDB) over the fact-table CTEs of operators.staging.FACT_TABLE_SQL.
 
 ARRIVALS_BY_CITIZENSHIP_SQL = FACT_TABLE_SQL + """
@@ -657,3 +689,16 @@ LEFT JOIN entry_channel_codes ch ON ch.code = f.i94mode
 LEFT JOIN state_codes s ON s.code = f.i94addr
 LEFT JOIN trip_reason_codes r ON r.code = f.i94visa
 """
+
+TRAVELLERS_PRESENT_BY_DAY_SQL = FACT_TABLE_SQL + """
+, stays AS (SELECT i94addr, make_date(arrival_year, arrival_month, arrival_day) AS arrived, length_of_stay FROM facts),
+days AS (SELECT CAST(unnest(generate_series(min(arrived), max(arrived), INTERVAL 1 DAY)) AS DATE) AS day FROM stays)
+SELECT d.day, a.i94addr, (SELECT state_name FROM state_codes WHERE code = a.i94addr) AS state_name,
+       count_if(s.arrived = d.day) AS arrivals,
+       count_if(s.length_of_stay >= 0 AND s.arrived + CAST(s.length_of_stay AS INTEGER) = d.day) AS departures,
+       count_if(s.arrived <= d.day AND s.length_of_stay >= 0 AND s.arrived + CAST(s.length_of_stay AS INTEGER) > d.day) AS present,
+       count_if(s.arrived <= d.day AND s.length_of_stay = -9999) AS without_departure
+FROM days d CROSS JOIN (SELECT DISTINCT i94addr FROM stays) a
+LEFT JOIN stays s ON s.i94addr IS NOT DISTINCT FROM a.i94addr AND (s.length_of_stay >= 0 OR s.length_of_stay = -9999)
+GROUP BY d.day, a.i94addr
+"""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.cleaning import null_invalid_age
 from wayfarer.functions.codes import to_int_code
-from wayfarer.operators.lookups import lookup_left
+from wayfarer.functions.dates import stay_days
+from wayfarer.operators.lookups import lookup_left, lookup_left_many
 from wayfarer.operators.staging import FACT_TABLE_SQL
 from wayfarer.plans.arrivals import PERCENTILE_ACCURACY
 
@@ -144,6 +145,19 @@ def visa_type_mix_by_residence(lines: DataFrame) -> DataFrame:
     return agg.withColumn("share", F.col("admissions") / total)
 
 
+def stay_by_port_and_channel(lines: DataFrame, ports: DataFrame, channels: DataFrame) -> DataFrame:
+    """Exact median stay in days per port text and entry channel.
+
+    Lines without a departure or with one before the arrival are left out. The median keeps
+    one count per distinct stay, so a busy port needs no more memory than a quiet one.
+    """
+    stay = stay_days(F.col("departure_date"), F.col("arrival_date"))
+    stays = lines.select("i94port", to_int_code(F.col("i94mode")).alias("i94mode"), stay.alias("stay")).filter("stay >= 0")
+    agg = stays.groupBy("i94port", "i94mode").agg(_count("stays"), F.median("stay").alias("median_stay"))
+    labelled = lookup_left_many(agg, [(ports, "i94port", "port_name", None), (channels, "i94mode", "entry_channel", None)])
+    return labelled.select("i94port", "i94mode", "port_name", "entry_channel", "stays", "median_stay")
+
+
 # Reference SQL (DuckDB) over the passing_lines CTE of operators.staging.FACT_TABLE_SQL.
 
 ARRIVALS_BY_PORT_SQL = FACT_TABLE_SQL + """
@@ -219,3 +233,12 @@ LEFT JOIN counts p ON p.i94port = c.i94port AND p.idx = c.idx - 1
 LEFT JOIN loaded l ON l.idx = c.idx - 1
 WHERE c.i94port IS NOT NULL
 """
+
+STAY_BY_PORT_AND_CHANNEL_SQL = FACT_TABLE_SQL + """
+SELECT d.i94port, d.i94mode, p.port_name, c.entry_channel, d.stays, d.median_stay
+FROM (SELECT i94port, TRY_CAST(trunc(i94mode) AS INTEGER) AS i94mode, count(*) AS stays,
+             CAST(median(departure_date - arrival_date) AS DOUBLE) AS median_stay
+      FROM passing_lines WHERE departure_date >= arrival_date GROUP BY 1, 2) d
+LEFT JOIN port_codes p ON p.code = d.i94port
+LEFT JOIN entry_channel_codes c ON c.code = d.i94mode
+"""

@@ -18,11 +18,12 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.operators.quality import Check, non_empty_checks, residence_code_view, run_checks
+from wayfarer.operators.quality import Check, measure_checks, measure_months, non_empty_checks, residence_code_view, run_checks
 from wayfarer.operators.staging import (
     FACT_TABLE_SQL,
     STAGED_LINE_COLUMNS,
@@ -41,9 +42,11 @@ from wayfarer.sinks.catalog import (
     load_code_tables,
     load_entries,
     load_temperatures,
+    loaded_months,
     prepare,
     read_facts,
     replace_table,
+    withdraw_table,
     write_report,
 )
 from wayfarer.sources.tables import RawTables
@@ -233,6 +236,68 @@ def write_reports_for_months(spark: SparkSession, wh: Warehouse, periods: list[P
     return written
 
 
+def write_custom_reports(spark: SparkSession, wh: Warehouse, name: str, template: str) -> DataFrame:
+    """Writes a report template's result for every loaded month as ``{mon}{yyyy}_{name}``.
+
+    The template reads the base tables by their short names and takes ``:year`` and ``:month``.
+    Returned are the rows of all written tables after the table they are from.
+    """
+    views = {short: spark.table(full) for short, full in wh.base_tables().items()}
+    months = loaded_months(spark, wh)
+    parts = []
+    for period in months:
+        table = write_report(reports.run_report_sql(spark, template, period, views), wh, period, name)
+        parts.append(spark.table(table).select(F.lit(table.split(".")[1]).alias("table_name"), "*"))
+    if not parts:  # the columns, without a row
+        empty = reports.run_report_sql(spark, template, Period(2000, 1), views).filter(F.lit(False))
+        return empty.select(F.lit("").alias("table_name"), "*")
+    return reduce(DataFrame.unionByName, parts)
+
+
+CHECKED_MONTHS = "period_year int, period_month int, check_name string, observed double, passed boolean, reports_written int"
+
+
+def publish_checked_months(spark: SparkSession, wh: Warehouse, checks: list[Check]) -> DataFrame:
+    """Writes the four reports of each loaded month that passes all checks.
+
+    Checks on the fact table see one month at a time, those on other base tables the whole
+    table. A month that fails keeps its facts; reports that an earlier run wrote for it are
+    withdrawn under another name. One row per month and check is returned.
+    """
+    tables = {short: spark.table(full) for short, full in wh.base_tables().items()}
+    of_months = [c for c in checks if c.table == "us_entries"]
+    others = [c for c in checks if c.table != "us_entries"]
+    results: dict[Period, list[tuple]] = {p: [] for p in loaded_months(spark, wh)}
+    if of_months:
+        for r in measure_months(tables["us_entries"], of_months).collect():  # a row per month and check
+            results[Period(int(r["arrival_year"]), int(r["arrival_month"]))].append((r["check_name"], r["observed"], r["passed"]))
+    if others:
+        for r in measure_checks(tables, others).collect():
+            observed = None if r["observed"] is None else float(r["observed"])
+            for rows in results.values():
+                rows.append((r["check_name"], observed, r["passed"]))
+    passing = []
+    for period, rows in results.items():
+        failed = [name for name, _, passed in rows if not passed]
+        if failed:
+            log.warning("period %s has no reports, failed checks: %s", period, ", ".join(failed))
+            for name in reports.REPORT_NAMES:
+                withdraw_table(spark, wh.report_table(period, name))
+        else:
+            passing.append(period)
+    written = write_reports_for_months(spark, wh, passing)
+    out = [(p.year, p.month, *row, len(written.get(p, []))) for p, rows in results.items() for row in rows]
+    return spark.createDataFrame(out, CHECKED_MONTHS)
+
+
+def warehouse_tables(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Every table of the warehouse with its namespace's role and its row count."""
+    roles = {wh.immigration: "immigration", wh.temperature: "temperature", wh.outputs: "outputs"}
+    names = [f"{ns}.{t.name}" for ns in roles for t in spark.catalog.listTables(ns) if not t.isTemporary]
+    counts = [(roles[ns], name, n) for (ns, name), n in ((t.split("."), n) for t, n in table_row_counts(spark, names).items())]
+    return spark.createDataFrame(counts, "namespace string, table_name string, row_count bigint")
+
+
 def run_month(
     spark: SparkSession, tables: RawTables, period: Period, wh: Warehouse, extra_checks: list[Check] | None = None
 ) -> dict[str, int]:
@@ -391,3 +456,34 @@ UNION ALL SELECT 'jan2016_freqs_and_mean_temps', count(*) FROM
     (SELECT DISTINCT i94res FROM jan) d JOIN country_codes c ON c.code = d.i94res
     JOIN summary t ON rtrim(c.country_name) = rtrim(t.country_name)
 """
+
+GATED_MONTHLY_REPORTS_SQL = FACT_TABLE_SQL + """
+, months AS (SELECT arrival_year, arrival_month, count(*) AS n, count(*) - count(gender) AS unknown FROM facts GROUP BY 1, 2),
+measured AS (SELECT *, coalesce(n / lag(n) OVER (ORDER BY arrival_year, arrival_month), 1) AS ratio FROM months),
+gated AS (SELECT *, CASE WHEN unknown / n <= 0.1 AND ratio >= 0.9 THEN 4 ELSE 0 END AS reports_written FROM measured)
+SELECT arrival_year AS period_year, arrival_month AS period_month, 'non_empty' AS check_name, CAST(n AS DOUBLE) AS observed, n > 0 AS passed, reports_written FROM gated
+UNION ALL SELECT arrival_year, arrival_month, 'unknown_gender_share', unknown / n, unknown / n <= 0.1, reports_written FROM gated
+UNION ALL SELECT arrival_year, arrival_month, 'volume_ratio', ratio, ratio >= 0.9, reports_written FROM gated
+"""
+
+LASTING_WAREHOUSE_SQL = FACT_TABLE_SQL + """
+, summary AS (SELECT upper(country) AS country_name FROM city_temperatures GROUP BY country),
+report_rows AS (
+    SELECT DISTINCT arrival_year, arrival_month, 'demographics_by_channel' AS report, i94mode AS a, gender AS b FROM facts WHERE i94bir > 0 AND i94mode IS NOT NULL
+    UNION ALL SELECT DISTINCT arrival_year, arrival_month, 'length_of_stay', i94res, NULL FROM facts WHERE length_of_stay >= 0
+    UNION ALL SELECT DISTINCT arrival_year, arrival_month, 'state_trip_reasons', i94visa, coalesce('=' || i94addr, '') FROM facts WHERE i94visa IS NOT NULL
+    UNION ALL SELECT arrival_year, arrival_month, 'freqs_and_mean_temps', i94res, NULL FROM (SELECT DISTINCT arrival_year, arrival_month, i94res FROM facts) d
+              JOIN country_codes c ON c.code = d.i94res JOIN summary t ON rtrim(c.country_name) = rtrim(t.country_name)),
+expected AS (SELECT * FROM (SELECT DISTINCT arrival_year, arrival_month FROM facts),
+             (VALUES ('demographics_by_channel'), ('length_of_stay'), ('state_trip_reasons'), ('freqs_and_mean_temps')) v(report))
+SELECT 'immigration' AS namespace, 'us_entries' AS table_name, count(*) AS row_count FROM facts
+UNION ALL SELECT 'immigration', 'country_codes', count(*) FROM country_codes
+UNION ALL SELECT 'immigration', 'port_codes', count(*) FROM port_codes
+UNION ALL SELECT 'immigration', 'entry_channel_codes', count(*) FROM entry_channel_codes
+UNION ALL SELECT 'immigration', 'state_codes', count(*) FROM state_codes
+UNION ALL SELECT 'immigration', 'trip_reason_codes', count(*) FROM trip_reason_codes
+UNION ALL SELECT 'temperature', 'full_temperature_data', count(*) FROM city_temperatures
+UNION ALL SELECT 'temperature', 'temp_summary', count(*) FROM summary
+UNION ALL SELECT 'outputs', lower(strftime(make_date(e.arrival_year, e.arrival_month, 1), '%b%Y')) || '_' || e.report, count(r.report)
+          FROM expected e LEFT JOIN report_rows r USING (arrival_year, arrival_month, report) GROUP BY e.arrival_year, e.arrival_month, e.report
+"""

@@ -114,6 +114,14 @@ WHERE e.arrival_year = :year AND e.arrival_month = :month
 GROUP BY e.i94mode, c.entry_channel
 """
 
+# A report template: admissions and mean age of a month by trip reason and entry channel.
+REASONS_BY_CHANNEL_TEMPLATE = """
+SELECT e.i94visa, e.i94mode, r.trip_reason, count(*) AS admissions, avg(e.i94bir) FILTER (WHERE e.i94bir > 0) AS average_age
+FROM us_entries e LEFT JOIN trip_reason_codes r ON r.code = e.i94visa
+WHERE e.arrival_year = :year AND e.arrival_month = :month
+GROUP BY e.i94visa, e.i94mode, r.trip_reason
+"""
+
 # Report name suffixes, in the order the monthly cycle writes them.
 REPORT_NAMES = ["demographics_by_channel", "length_of_stay", "state_trip_reasons", "freqs_and_mean_temps"]
 
@@ -160,6 +168,13 @@ FROM (SELECT i94mode, count(*) AS admissions, count(*) FILTER (departure_year =
       FROM facts WHERE arrival_year = 2016 AND arrival_month = 1 GROUP BY i94mode) d
 """
 
+REASONS_BY_CHANNEL_SQL = FACT_TABLE_SQL + """
+SELECT lower(strftime(make_date(arrival_year, arrival_month, 1), '%b%Y')) || '_reasons_by_channel' AS table_name, i94visa, i94mode,
+       (SELECT trip_reason FROM trip_reason_codes WHERE code = i94visa) AS trip_reason, count(*) AS admissions,
+       avg(CASE WHEN i94bir > 0 THEN i94bir END) AS average_age
+FROM facts GROUP BY arrival_year, arrival_month, i94visa, i94mode
+"""
+
 LENGTH_OF_STAY_ALL_MONTHS_SQL = FACT_TABLE_SQL + """
 SELECT d.arrival_year, d.arrival_month, c.country_name, d.average_stay FROM (
     SELECT arrival_year, arrival_month, i94res,

@@ -163,6 +163,18 @@ def drop_month(spark: SparkSession, wh: Warehouse, period: Period) -> None:
     )
 
 
+def loaded_months(spark: SparkSession, wh: Warehouse) -> list[Period]:
+    """The arrival months that the fact table holds, from its partition list."""
+    partitions = (dict(part.split("=") for part in r[0].split("/")) for r in spark.sql(f"SHOW PARTITIONS {wh.fact_table}").collect())
+    return sorted(Period(int(p["arrival_year"]), int(p["arrival_month"])) for p in partitions)
+
+
+def withdraw_table(spark: SparkSession, table: str) -> None:
+    """Moves a table that no longer holds to a name of its own; nothing is deleted."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} RENAME TO {table}_withdrawn_{uuid.uuid4().hex[:10]}")
+
+
 def read_facts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.table(wh.fact_table).select(*FACT_COLUMNS)
 
