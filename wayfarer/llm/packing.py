@@ -134,7 +134,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, limits: Limits = Lim
         def sequences() -> Iterator[list[Piece]]:
             for batch in rows:
                 columns = [batch.column(c) for c in ("text", "doc_id", "quiet")]
-                for group in batches(zip(*([x.as_py() for x in c] for c in columns))):
+                for group in batches(zip(*((x.as_py() for x in c) for c in columns))):
                     for (_, doc_id, prompt), found in zip(group, encoder(tokenizer_file).encode([g[0] for g in group])):
                         ids = np.append(found, end)
                         yield from packer.add(Piece(doc_id, ids, min(prompt, len(ids)), len(ids)))
