@@ -4,6 +4,7 @@ Four patterns find e-mail addresses, IP addresses, payment cards and telephone n
 their matches always count. Looser patterns propose further candidates. Three labelers
 vote on every candidate: the fixed pattern with its check, a gazetteer (top-level
 domains, address ranges, card issuers, country codes) and the words before the span.
+A labeler that can't judge a span's form casts no vote, which counts neither way.
 Expectation-maximisation estimates how reliable each labeler is from the vote counts of
 the whole corpus, and its posteriors train a classifier of spans. Votes and features
 form few distinct patterns, so only their counts reach the driver.
@@ -12,6 +13,7 @@ form few distinct patterns, so only their counts reach the driver.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 EMAIL, IP, CARD, PHONE = range(4)
 SURE = 0.9  # probability from which a span beyond the fixed patterns counts
+NO, NONE, YES = range(3)  # votes
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -64,40 +67,53 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(end, at + 1))
 
 
-def _matches(text: str) -> Iterator[tuple[int, int, int, bool]]:
-    """(start, kind, end, whether a fixed pattern holds) for fixed and loose patterns."""
+def _candidates(text: str) -> Iterator[tuple[int, int, int, int]]:
+    """(start, kind, end, vote of the fixed pattern) for fixed and loose patterns."""
     for start, end in _emails(text):
-        yield start, EMAIL, end, True
+        yield start, EMAIL, end, YES
     for m in _IP.finditer(text):
-        yield m.start(), IP, m.end(), all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))
+        yield m.start(), IP, m.end(), YES if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split(".")) else NO
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "") if len(m[0]) >= 12 else ""
         if 12 <= len(digits) <= 19:
-            yield m.start(), CARD, m.end(), _luhn(digits)
+            yield m.start(), CARD, m.end(), YES if _luhn(digits) else NO
     for m in _PHONE.finditer(text):
-        yield m.start(), PHONE, m.end(), 9 <= sum(map(str.isdigit, m[0])) <= 15
+        yield m.start(), PHONE, m.end(), YES if 9 <= sum(map(str.isdigit, m[0])) <= 15 else NO
     if "at)" in text or "at]" in text:
         for m in _SPELLED_EMAIL.finditer(text):
-            yield m.start(), EMAIL, m.end(), False
+            yield m.start(), EMAIL, m.end(), NONE
     for m in _LOCAL_PHONE.finditer(text):
-        yield m.start(), PHONE, m.end(), False
+        yield m.start(), PHONE, m.end(), NONE
 
 
-def _gazetteer(kind: int, span: str) -> bool:
+def _matches(text: str) -> list[tuple[int, int, int, int]]:
+    """The candidates without those that lie inside a span of a fixed pattern."""
+    found = list(_candidates(text))
+    fixed = sorted((start, end) for start, _, end, vote in found if vote == YES)
+    if not fixed or len(fixed) == len(found):
+        return found
+    starts, reach = [start for start, _ in fixed], [0, *accumulate((end for _, end in fixed), max)]
+    return [m for m in found if m[3] == YES or reach[bisect_right(starts, m[0])] < m[2]]
+
+
+def _gazetteer(kind: int, span: str) -> bool | None:
+    """Whether the span begins or ends like real ones; None for telephone numbers without a calling code."""
+    if kind == PHONE and span[0] != "+":
+        return None
     if kind == EMAIL:
         return re.split(r"[^A-Za-z]+", span.rstrip(")]-"))[-1].lower() in DOMAINS
     digits = re.sub(r"[^0-9]", "", span)
     if kind == IP:
         return span.split(".")[0].lstrip("0") not in ("", "10", "127") and int(span.split(".")[0][-3:]) < 224
-    return digits.startswith(ISSUERS if kind == CARD else CALLING_CODES) if kind == CARD or span[0] == "+" else False
+    return digits.startswith(ISSUERS if kind == CARD else CALLING_CODES)
 
 
-def _pattern(text: str, start: int, kind: int, end: int, fixed: bool) -> int:
-    """Votes (0 against, 1 none, 2 for) and features of a span as one small number."""
+def _pattern(text: str, start: int, kind: int, end: int, fixed: int) -> int:
+    """Votes and features of a span as one small number."""
     before = text[max(0, start - 40) : start]
-    context = 2 if FOR[kind].search(before) else 0 if AGAINST.search(before) else 1
+    context = YES if FOR[kind].search(before) else NO if AGAINST.search(before) else NONE
     apart = not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum())
-    votes = (2 * fixed, 2 * _gazetteer(kind, text[start:end]), context)
+    votes = (fixed, {True: YES, False: NO, None: NONE}[_gazetteer(kind, text[start:end])], context)
     return kind + 4 * (votes[0] + 3 * (votes[1] + 3 * (votes[2] + 3 * apart)))
 
 
@@ -113,7 +129,8 @@ def _posteriors(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.n
         log_odds = np.log((counts @ belief + 1) / (counts @ (1 - belief) + 1))
         for j in range(votes.shape[1]):
             yes, no = (np.bincount(votes[:, j], counts * b, minlength=3) + 1 for b in (belief, 1 - belief))
-            log_odds = log_odds + np.log(yes / yes.sum() / (no / no.sum()))[votes[:, j]]
+            says = np.log(yes / (yes[NO] + yes[YES]) / (no / (no[NO] + no[YES])))
+            log_odds = log_odds + np.where(votes[:, j] == NONE, 0, says[votes[:, j]])
         belief = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
     return belief
 
@@ -130,7 +147,10 @@ def _classify(features: np.ndarray, target: np.ndarray, counts: np.ndarray, roun
 
 
 def learn(docs: DataFrame) -> frozenset[int]:
-    """The span patterns beyond the fixed ones that count as personal data in this corpus."""
+    """The span patterns beyond the fixed ones that count as personal data in this corpus.
+
+    At least one labeler must speak for them.
+    """
 
     @F.arrow_udf("array<int>")
     def patterns(texts: pa.Array) -> pa.Array:
@@ -144,14 +164,14 @@ def learn(docs: DataFrame) -> frozenset[int]:
     belief = _posteriors(votes, counts)
     features = np.column_stack([np.eye(4)[kind], np.eye(3)[votes].reshape(len(seen), -1), apart])
     sure = _classify(features, belief, counts) >= SURE
-    return frozenset(seen[sure & (votes[:, 0] == 0)].tolist())
+    return frozenset(seen[sure & (votes[:, 0] != YES) & (votes == YES).any(axis=1)].tolist())
 
 
 def spans(text: str | None, learned: frozenset[int]) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """Spans (start, kind, end) of the fixed patterns, and all spans with those that were learned."""
     base, more = [], []
     for start, kind, end, fixed in _matches(text or ""):
-        if fixed:
+        if fixed == YES:
             base.append((start, kind, end))
         elif learned and _pattern(text, start, kind, end, fixed) in learned:
             more.append((start, kind, end))
