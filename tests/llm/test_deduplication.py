@@ -46,6 +46,15 @@ def test_components_link_all_fingerprints_in_reach(make_docs, texts, monkeypatch
     assert got == {i: (p % 2**64, smallest[i]) for i, p in enumerate(prints)}
 
 
+def test_different_texts_with_one_id_are_kept_apart(make_docs):
+    one, two = (" ".join(f"{w}{i}" for i in range(300)) for w in ("left", "right"))
+    docs = make_docs([(5, one), (5, two), (3, one), (9, two), (None, one)])
+    kept = simhash.keep_one_of_each_component(docs).collect()
+    assert {(r["doc_id"], r["text"]) for r in kept} == {(3, one), (5, two), (None, one)} and len(kept) == 3
+    found = {(r["doc_id"], r["component_id"]) for r in simhash.near_duplicates(docs).collect()}
+    assert found == {(5, 3), (5, 5), (3, 3), (9, 5), (None, 3)}
+
+
 def test_near_duplicates_of_an_empty_table(make_docs, spark):
     empty = make_docs([(1, "x")]).limit(0)
     assert simhash.near_duplicates(empty).count() == 0

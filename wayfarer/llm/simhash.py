@@ -66,17 +66,17 @@ def _blocks(prints: DataFrame, max_distance: int) -> DataFrame:
     bands = [range(a, b) for a, b in zip(cuts, cuts[1:])]
     masks = [_bits(p for band in choice for p in band) for choice in combinations(bands, SPARE_BANDS)]
     keys = F.array(*(F.struct(F.lit(i).alias("bands"), F.col("print").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(masks)))
-    return prints.select("print", "node", F.explode(keys).alias("block"))
+    return prints.select("print", F.explode(keys).alias("block"))
 
 
 def _pairwise_links(shared: DataFrame, max_distance: int) -> DataFrame:
     """Links within blocks: pivot distances discard pairs before bits are compared."""
-    table = shared.select("block", "print", "node", *(_distance(F.col("print"), F.lit(p)).alias(f"p{i}") for i, p in enumerate(PIVOTS)))
+    table = shared.select("block", "print", *(_distance(F.col("print"), F.lit(p)).alias(f"p{i}") for i, p in enumerate(PIVOTS)))
     a, b = table.alias("a"), table.alias("b")
     apart = F.greatest(*(F.abs(F.col(f"a.p{i}") - F.col(f"b.p{i}")) for i in range(len(PIVOTS))))
     near = (apart <= max_distance) & (_distance(F.col("a.print"), F.col("b.print")) <= max_distance)
     return a.join(b, (F.col("a.block") == F.col("b.block")) & (F.col("a.print") < F.col("b.print")) & near).select(
-        F.col("a.node").alias("u"), F.col("b.node").alias("v")
+        F.col("a.print").alias("u"), F.col("b.print").alias("v")
     )
 
 
@@ -89,41 +89,56 @@ def _neighbour_links(prints: DataFrame, max_distance: int) -> DataFrame:
     inner, outer = max_distance // 2, (max_distance + 1) // 2
     flips = [(_bits(c), k <= inner) for k in range(outer + 1) for c in combinations(range(64), k)]
     steps = F.array(*(F.struct(F.lit(m).alias("flip"), F.lit(close).alias("close")) for m, close in flips))
-    around = prints.select("print", "node", F.explode(steps).alias("step")).select(
-        F.col("print").bitwiseXOR(F.col("step.flip")).alias("between"), "node", "step.close"
+    around = prints.select("print", F.explode(steps).alias("step")).select(
+        F.col("print").bitwiseXOR(F.col("step.flip")).alias("between"), "print", "step.close"
     )
-    centre = around.groupBy("between").agg(F.min(F.when(F.col("close"), F.col("node"))).alias("centre"), F.count("*").alias("n"))
-    return around.join(centre.filter("n > 1 and centre is not null"), "between").select(F.col("node").alias("u"), F.col("centre").alias("v"))
+    centre = around.groupBy("between").agg(F.min(F.when(F.col("close"), F.col("print"))).alias("centre"), F.count("*").alias("n"))
+    return around.join(centre.filter("n > 1 and centre is not null"), "between").select(F.col("print").alias("u"), F.col("centre").alias("v"))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """``doc_id``, ``fingerprint`` in hex and ``component_id`` of every document.
+def _placed(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """``doc_id`` and ``print`` of every document, and ``first``: both of its component's first document.
 
-    Documents are linked when their fingerprints differ in at most ``max_distance`` bits;
-    a component is named by the smallest id that links reach. Null and empty texts have
-    fingerprint 0 and are linked like others. Documents without an id join no component
-    of their own: theirs is that of their fingerprint, or null.
+    Links join fingerprints, not ids, so different texts that share an id stay apart.
     """
     rows = save_for_run(docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), simhash(docs["text"], shingle_words).alias("print")), "fingerprints")
-    prints = save_for_run(rows.groupBy("print").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
+    prints = save_for_run(rows.groupBy("print").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
 
-    named = prints.filter("node is not null")
-    blocks = _blocks(named, max_distance)
+    blocks = _blocks(prints.filter("least_id is not null"), max_distance)
     sizes = blocks.groupBy("block").count().filter("count > 1")
     shared = save_for_run(blocks.join(sizes, "block"), "shared-blocks")
-    large = shared.filter(F.col("count") > PAIRWISE_BLOCK).select("print", "node").distinct()
+    large = shared.filter(F.col("count") > PAIRWISE_BLOCK).select("print").distinct()
     links = _pairwise_links(shared.filter(F.col("count") <= PAIRWISE_BLOCK), max_distance).unionByName(_neighbour_links(large, max_distance))
 
     found = connected_components(links)
-    placed = prints.join(found, prints["node"] == found["node"], "left").select("print", F.coalesce("component", prints["node"]).alias("component_id"))
-    placed = save_for_run(placed, "fingerprint-components")  # from files, the join can split a frequent fingerprint
-    return rows.join(placed, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    linked = prints.join(found, prints["print"] == found["node"], "left").select("print", "least_id", F.coalesce("component", "print").alias("component"))
+    linked = save_for_run(linked, "linked-fingerprints")  # from files, the joins can split a large component and a frequent fingerprint
+    first = linked.groupBy("component").agg(F.min(F.struct(F.col("least_id").alias("doc_id"), "print")).alias("first"))
+    placed = save_for_run(linked.join(first, "component").select("print", "first"), "fingerprint-components")
+    return rows.join(placed, "print")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """``doc_id``, ``fingerprint`` in hex and ``component_id`` of every document.
+
+    Documents are linked when their fingerprints differ in at most ``max_distance`` bits;
+    a component is named by the smallest id that links reach. Null and empty texts have
+    fingerprint 0 and are linked like others. Documents without an id join no component
+    of their own: theirs is that of their fingerprint, or null.
+    """
+    placed = _placed(docs, shingle_words, max_distance)
+    return placed.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_of_each_component(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Documents without those that have a near-duplicate of smaller id; rows without an id stay."""
+    """Documents without those that have a near-duplicate of smaller id; rows without an id stay.
+
+    Different texts that share an id are kept or dropped each by its own fingerprint.
+    """
     columns = docs.columns
-    found = near_duplicates(docs, shingle_words, max_distance)
-    dropped = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
+    repeats = _placed(docs, shingle_words, max_distance).filter("doc_id <> first.doc_id or print <> first.print")
+    dropped = repeats.select(F.col("doc_id").alias("dropped_id"), F.col("print").alias("dropped_print")).distinct()
     named = docs.toDF(*(f"c{i}" for i in range(len(columns))))
-    return named.join(dropped, named[f"c{columns.index('doc_id')}"] == dropped["dropped_id"], "left_anti").toDF(*columns)
+    named = named.withColumn("print", simhash(f"c{columns.index('text')}", shingle_words))
+    same = (named[f"c{columns.index('doc_id')}"] == dropped["dropped_id"]) & (named["print"] == dropped["dropped_print"])
+    return named.join(dropped, same, "left_anti").drop("print").toDF(*columns)
