@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from wayfarer.llm import language, toxicity
 from wayfarer.llm.chunked_bpe import decode, encode_texts, listed
 from wayfarer.llm.digest_index import deduplicate
+from wayfarer.llm.lexical_search import search
 from wayfarer.llm.maxent_lm import score_texts
+from wayfarer.llm.ngram_join import similar_documents
 from wayfarer.llm.packing import pack
 from wayfarer.llm.personal_data import personal_data
 from wayfarer.llm.repetition import quality_report
@@ -103,3 +105,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     scored = score_texts(docs, training=F.coalesce(_fold(docs["doc_id"], 5) != 1, F.lit(True)))
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for the text of each benchmark item."""
+    return search(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), limit=10)
+
+
+def ngram_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of five-word shingles of every document, and its component of documents that share 80 % of them."""
+    return similar_documents(_documents(spark, data_dir), size=5, percent=80)
