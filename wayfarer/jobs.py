@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators.lookups import decode_entries
-from wayfarer.operators.quality import Check, monthly_volume_checks
+from wayfarer.operators.quality import Check, QueryCheck, monthly_volume_checks, table_query_checks
 from wayfarer.operators.staging import stage_extracts, stage_month
 from wayfarer.period import Period
 from wayfarer.plans import arrivals, audits, climate, lines, reports
@@ -319,6 +319,12 @@ def travellers_present_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.travellers_present_by_day(_facts(t), t.states)
 
 
+def stay_survival_by_trip_reason(spark: SparkSession, data_dir: str, as_of: str = "2016-12-31") -> DataFrame:
+    """Share of travellers still in the country after each number of days."""
+    t = _tables(spark, data_dir)
+    return arrivals.stay_survival_by_trip_reason(_facts(t), t.reasons, as_of)
+
+
 # Analyses of kept lines (raw columns of passing extracts).
 
 
@@ -601,7 +607,57 @@ def gated_monthly_reports(
     """Loads every month, then writes the reports of those that pass all checks."""
     from wayfarer.plans.pipeline import publish_checked_months
 
-    return publish_checked_months(spark, _loaded_warehouse(spark, data_dir, "gated", wh), checks or monthly_volume_checks())
+    wanted = monthly_volume_checks() if checks is None else checks
+    return publish_checked_months(spark, _loaded_warehouse(spark, data_dir, "gated", wh), wanted)
+
+
+def publish_warehouse_versions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publishes facts and reports as one version after each delivery; returns the state report of every version.
+
+    Versions under ``root`` last, and a later run adds only those of new deliveries.
+    """
+    from wayfarer.plans.releases import publish_deliveries
+    from wayfarer.sinks.versions import VersionStore
+    from wayfarer.workspace import new_work_dir
+
+    store = VersionStore(spark, root or new_work_dir(spark, "versions"))
+    publish_deliveries(_tables(spark, data_dir), store)
+    found = store.read_all("state_trip_reasons")
+    month = [F.col(f"arrival_{x}").cast("int").alias(f"period_{x}") for x in ("year", "month")]
+    return found.select("published_at", *month, "state_name", "trip_reason", "count")
+
+
+def reports_from_loaded_tables(spark: SparkSession, wh: Warehouse, periods: list[Period] | None = None) -> DataFrame:
+    """Writes the reports of loaded months from a warehouse's tables; no raw extract is read."""
+    from wayfarer.plans.pipeline import report_loaded_months
+
+    return report_loaded_months(spark, wh, periods)
+
+
+def check_tables_by_query(
+    spark: SparkSession, data_dir: str, checks: list[QueryCheck] | None = None, wh: Warehouse | None = None
+) -> DataFrame:
+    """Loads every table, judges what the check queries return, and writes the reports if all pass."""
+    from wayfarer.plans.pipeline import publish_if_checked
+
+    target = _loaded_warehouse(spark, data_dir, "queried", wh)
+    return publish_if_checked(spark, target, table_query_checks(list(target.base_tables())) if checks is None else checks)
+
+
+def detect_column_drift(spark: SparkSession, data_dir: str, limit: float = 0.1, wh: Warehouse | None = None) -> DataFrame:
+    """Loads every month, compares its columns with the month before, and reports the months without a shifted one."""
+    from wayfarer.plans.pipeline import publish_steady_months
+
+    return publish_steady_months(spark, _loaded_warehouse(spark, data_dir, "drift", wh), limit)
+
+
+def report_any_span(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Loads every month, keeps its summaries, and reports every span of months from them."""
+    from wayfarer.plans.spans import report_spans, summarise_months
+
+    target = wh or Warehouse.fresh(spark, "spans")
+    load_every_extract(spark, data_dir, target)
+    return report_spans(summarise_months(spark, target))
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
@@ -609,7 +665,7 @@ def run_quality_checks(spark: SparkSession, data_dir: str, wh: Warehouse | None
     from wayfarer.plans.pipeline import quality_gate
 
     wh = _loaded_warehouse(spark, data_dir, "checks", wh)
-    return quality_gate(spark, wh).select("table_name", F.col("observed").alias("row_count"), "passed")
+    return quality_gate(spark, wh).select("table_name", F.col("observed").cast("bigint").alias("row_count"), "passed")
 
 
 def custom_quality_checks(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
@@ -633,7 +689,7 @@ def custom_quality_checks(spark: SparkSession, data_dir: str, wh: Warehouse | No
         "residence_codes": residence_code_view(facts, countries),
     }
     results = run_checks(spark, tables, fact_table_checks(), raise_on_failure=False)
-    return results.select("check_name", "observed", "passed")
+    return results.select("check_name", F.col("observed").cast("bigint").alias("observed"), "passed")
 
 
 def run_monthly_cycle(

@@ -9,12 +9,19 @@ the driver. A NULL measurement fails its check.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from decimal import Decimal
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfarer.operators.staging import FACT_TABLE_SQL
+
+QUERIES_AT_A_TIME = 8
+
 
 class QualityCheckError(RuntimeError):
     """Raised when one or more checks fail; ``failed`` names them."""
@@ -60,26 +67,33 @@ RESULT_SCHEMA = T.StructType(
     [
         T.StructField("check_name", T.StringType()),
         T.StructField("table_name", T.StringType()),
-        T.StructField("observed", T.LongType()),
+        T.StructField("observed", T.DoubleType()),
         T.StructField("passed", T.BooleanType()),
     ]
 )
 
 
 def measure_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    """Evaluates every check lazily: one aggregation per table, combined with ``unionByName``."""
+    """Evaluates every check lazily: one aggregation per table, combined with ``unionByName``.
+
+    A condition sees its measure as it is, fractions included. Checks against an earlier
+    month need single months (``measure_months``) and are refused here.
+    """
+    of_months = [c.name for c in checks if c.to_previous]
+    if of_months:
+        raise ValueError(f"checks that compare months can't judge a whole table: {', '.join(of_months)}")
     parts = []
     by_table: dict[str, list[Check]] = {}
     for check in checks:
         by_table.setdefault(check.table, []).append(check)
     for table, group in by_table.items():
         df = tables[table]
-        measured = df.agg(*[c.measure(df).cast("long").alias(f"m{i}") for i, c in enumerate(group)])
+        measured = df.agg(*[c.measure(df).alias(f"m{i}") for i, c in enumerate(group)])
         results = [
             F.struct(
                 F.lit(c.name).alias("check_name"),
                 F.lit(table).alias("table_name"),
-                F.col(f"m{i}").alias("observed"),
+                F.col(f"m{i}").cast("double").alias("observed"),
                 F.coalesce(c.condition(F.col(f"m{i}")), F.lit(False)).alias("passed"),
             )
             for i, c in enumerate(group)
@@ -108,6 +122,55 @@ def run_checks(
     return spark.createDataFrame([tuple(r[f.name] for f in RESULT_SCHEMA.fields) for r in rows], RESULT_SCHEMA)
 
 
+@dataclass(frozen=True)
+class QueryCheck:
+    """A check written as a query: it names its table ``IDENTIFIER(:table)`` and returns one value.
+
+    It runs on each of ``tables``; ``condition`` judges the value, whatever its type.
+    """
+
+    name: str
+    tables: list[str]
+    query: str
+    condition: Callable[[Any], bool]
+
+
+QUERY_RESULTS = "table_name string, check_name string, observed_number double, observed_text string, passed boolean"
+
+
+def run_query_checks(spark: SparkSession, tables: dict[str, str], checks: list[QueryCheck]) -> DataFrame:
+    """Runs each check on each of its tables and returns one row for each pair.
+
+    ``tables`` maps the names that checks use to tables of the catalog. Numbers are
+    reported unrounded in ``observed_number``, anything else in ``observed_text``. A query
+    that returns NULL or no row fails its check; the others still run.
+    """
+
+    def run(asked: tuple[QueryCheck, str]) -> tuple:
+        check, table = asked
+        row = spark.sql(check.query, args={"table": tables[table]}).first()
+        value = None if row is None else row[0]
+        number = float(value) if isinstance(value, (int, float, Decimal)) and not isinstance(value, bool) else None
+        text = None if value is None or number is not None else str(value).lower() if isinstance(value, bool) else str(value)
+        return table, check.name, number, text, value is not None and bool(check.condition(value))
+
+    with ThreadPoolExecutor(max_workers=QUERIES_AT_A_TIME) as pool:
+        return spark.createDataFrame(list(pool.map(run, [(c, t) for c in checks for t in c.tables])), QUERY_RESULTS)
+
+
+def table_query_checks(tables: list[str]) -> list[QueryCheck]:
+    """Rows in every table, plausible ages and genders, a full history and upper-case labels."""
+    share = "SELECT count_if(gender IS NULL) / count(*) FROM IDENTIFIER(:table) HAVING count(*) > 0"
+    upper = "SELECT bool_and(country_name = upper(country_name)) FROM IDENTIFIER(:table)"
+    return [
+        QueryCheck("row_count", tables, "SELECT count(*) FROM IDENTIFIER(:table)", lambda n: n > 0),
+        QueryCheck("mean_age", ["us_entries"], "SELECT avg(i94bir) FROM IDENTIFIER(:table)", lambda age: 18 <= age <= 65),
+        QueryCheck("unknown_gender_share", ["us_entries"], share, lambda part: part <= 0.1),
+        QueryCheck("first_month", ["full_temperature_data"], "SELECT min(dt) FROM IDENTIFIER(:table)", lambda dt: dt >= "1900-01-01"),
+        QueryCheck("upper_case", ["country_codes"], upper, lambda same: same),
+    ]
+
+
 def non_empty_checks(table_names: list[str]) -> list[Check]:
     """The pipeline's configured checks: each table has at least one row."""
     return [non_empty(t) for t in table_names]
@@ -166,6 +229,56 @@ def measure_months(facts: DataFrame, checks: list[Check]) -> DataFrame:
     return measured.select(*months, F.inline(F.array(*rows)))
 
 
+DRIFT_COLUMNS = ["i94cit", "i94res", "i94visa", "i94mode", "i94addr", "gender", "i94bir", "length_of_stay"]
+
+
+def column_drift(facts: DataFrame, limit: float = 0.1) -> DataFrame:
+    """How far each column's values moved since the latest earlier month, for every month but the first.
+
+    ``distance`` is half the sum, over all values, of the differences between their shares
+    of the two months: 0 for equal shares, 1 without a common value. NULL and -9999 are
+    values like others. Months are counted once per value, so the shuffled rows grow with
+    the distinct values, not with the facts.
+    """
+    months = ["arrival_year", "arrival_month"]
+    values = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in DRIFT_COLUMNS)))
+    counted = facts.groupBy(*months, *DRIFT_COLUMNS).count().select(*months, "count", values.alias("v")).groupBy(*months, "v").agg(F.sum("count").alias("n"))
+    totals = facts.groupBy(*months).agg(F.count(F.lit(1)).alias("total"))
+    later = F.lead(F.struct(*months)).over(Window.partitionBy(F.lit(0)).orderBy(*months))  # one row a month
+    totals = totals.withColumn("later", later)
+    shares = counted.join(F.broadcast(totals), months).withColumn("share", F.col("n") / F.col("total"))
+    now = shares.select(F.struct(*months).alias("month"), "v", "share")
+    before = shares.filter("later is not null").select(F.col("later").alias("month"), "v", (-F.col("share")).alias("share"))
+    moved = now.unionByName(before).groupBy("month", "v").agg(F.abs(F.sum("share")).alias("shift"))
+    drift = moved.groupBy("month", "v.column_name").agg((F.sum("shift") / 2).alias("distance"), F.max("shift").alias("largest_shift"))
+    compared = totals.filter("later is not null").select(F.col("later").alias("month"))
+    return drift.join(F.broadcast(compared), "month", "left_semi").select(
+        F.col("month.arrival_year").cast("int").alias("period_year"),
+        F.col("month.arrival_month").cast("int").alias("period_month"),
+        "column_name", "distance", "largest_shift", (F.col("distance") <= limit).alias("passed"),
+    )
+
+
+# Reference SQL (DuckDB) for the drift of every column of the fact table.
+COLUMN_DRIFT_SQL = FACT_TABLE_SQL + """
+, cells AS (
+    UNPIVOT (SELECT arrival_year * 12 + arrival_month AS month, coalesce(i94cit::VARCHAR, 'null') AS i94cit, coalesce(i94res::VARCHAR, 'null') AS i94res,
+             coalesce(i94visa::VARCHAR, 'null') AS i94visa, coalesce(i94mode::VARCHAR, 'null') AS i94mode, coalesce('=' || i94addr, 'null') AS i94addr,
+             coalesce(gender, 'null') AS gender, coalesce(i94bir::VARCHAR, 'null') AS i94bir, length_of_stay::VARCHAR AS length_of_stay FROM facts)
+    ON i94cit, i94res, i94visa, i94mode, i94addr, gender, i94bir, length_of_stay INTO NAME column_name VALUE v),
+shares AS (SELECT month, column_name, v, count(*) / sum(count(*)) OVER (PARTITION BY month, column_name) AS share FROM cells GROUP BY month, column_name, v),
+pairs AS (SELECT month, lag(month) OVER (ORDER BY month) AS earlier FROM (SELECT DISTINCT month FROM cells)),
+shifts AS (
+    SELECT p.month, coalesce(a.column_name, b.column_name) AS column_name, abs(coalesce(a.share, 0) - coalesce(b.share, 0)) AS shift
+    FROM pairs p JOIN shares a ON a.month = p.month LEFT JOIN shares b ON b.month = p.earlier AND b.column_name = a.column_name AND b.v = a.v WHERE p.earlier IS NOT NULL
+    UNION ALL SELECT p.month, b.column_name, b.share FROM pairs p JOIN shares b ON b.month = p.earlier
+    WHERE NOT EXISTS (SELECT 1 FROM shares a WHERE a.month = p.month AND a.column_name = b.column_name AND a.v = b.v))
+SELECT CAST((month - 1) // 12 AS INTEGER) AS period_year, CAST((month - 1) % 12 + 1 AS INTEGER) AS period_month, column_name,
+       sum(shift) / 2 AS distance, max(shift) AS largest_shift, sum(shift) / 2 <= 0.1 AS passed
+FROM shifts GROUP BY month, column_name
+"""
+
+
 def residence_code_view(facts: DataFrame, countries: DataFrame) -> DataFrame:
     """Fact rows with a non-NULL residence, each marked with whether the code is known."""
     codes = countries.select(F.col("code").alias("_code"), F.lit(True).alias("_known")).distinct()

@@ -461,6 +461,29 @@ def travellers_present_by_day(facts: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def stay_survival_by_trip_reason(facts: DataFrame, reasons: DataFrame, as_of: str = "2016-12-31") -> DataFrame:
+    """Share of travellers still in the country after each number of days, per trip reason.
+
+    Travellers without a departure by ``as_of`` are followed up to that day, so open stays
+    count as long as they are known to have lasted. Arrivals after it and negative stays
+    are left out.
+    """
+    seen = F.date_diff(F.lit(as_of).cast("date"), F.make_date(*(F.col(f"arrival_{x}").cast("int") for x in ("year", "month", "day"))))
+    stay = F.col("length_of_stay")
+    left = (stay != -9999) & (stay <= seen)
+    followed = facts.filter((seen >= 0) & ((stay >= 0) | (stay == -9999)))
+    days = followed.groupBy("i94visa", F.when(left, stay).otherwise(seen).cast("bigint").alias("stay_days")).agg(
+        F.count(F.lit(1)).alias("followed"), F.count_if(left).alias("departures")
+    )
+    by_reason = Window.partitionBy("i94visa")  # one row a day
+    at_risk = F.sum("followed").over(by_reason.orderBy(F.desc("stay_days")))
+    leavings = days.withColumn("at_risk", at_risk).filter("departures > 0")
+    share = F.product(1 - F.col("departures") / F.col("at_risk")).over(by_reason.orderBy("stay_days"))
+    labelled = lookup_left(leavings.withColumn("remaining_share", share), reasons, "i94visa", "trip_reason")
+    return labelled.select("i94visa", "stay_days", "trip_reason", "at_risk", "departures", "remaining_share")
+
+
+
 # Reference SQL (DuckDB) over the fact-table CTEs of operators.staging.FACT_TABLE_SQL.
 
 ARRIVALS_BY_CITIZENSHIP_SQL = FACT_TABLE_SQL + """
@@ -702,3 +725,17 @@ FROM days d CROSS JOIN (SELECT DISTINCT i94addr FROM stays) a
 LEFT JOIN stays s ON s.i94addr IS NOT DISTINCT FROM a.i94addr AND (s.length_of_stay >= 0 OR s.length_of_stay = -9999)
 GROUP BY d.day, a.i94addr
 """
+
+STAY_SURVIVAL_BY_TRIP_REASON_SQL = FACT_TABLE_SQL + """
+, followed AS (
+    SELECT i94visa, length_of_stay AS stay, DATE '2016-12-31' - make_date(arrival_year, arrival_month, arrival_day) AS seen
+    FROM facts WHERE (length_of_stay >= 0 OR length_of_stay = -9999)),
+ends AS (SELECT i94visa, CASE WHEN stay <> -9999 AND stay <= seen THEN stay ELSE seen END AS days, stay <> -9999 AND stay <= seen AS departed
+         FROM followed WHERE seen >= 0),
+steps AS (
+    SELECT a.i94visa, a.days, a.departures, (SELECT count(*) FROM ends e WHERE e.i94visa IS NOT DISTINCT FROM a.i94visa AND e.days >= a.days) AS at_risk
+    FROM (SELECT i94visa, days, count(*) AS departures FROM ends WHERE departed GROUP BY i94visa, days) a)
+SELECT i94visa, CAST(days AS BIGINT) AS stay_days, (SELECT trip_reason FROM trip_reason_codes WHERE code = i94visa) AS trip_reason, at_risk, departures,
+       product(1 - departures / at_risk) OVER (PARTITION BY i94visa ORDER BY days) AS remaining_share
+FROM steps
+"""

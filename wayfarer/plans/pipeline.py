@@ -23,7 +23,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.operators.quality import Check, measure_checks, measure_months, non_empty_checks, residence_code_view, run_checks
+from wayfarer.operators.quality import (
+    Check,
+    QueryCheck,
+    column_drift,
+    measure_checks,
+    measure_months,
+    non_empty_checks,
+    residence_code_view,
+    run_checks,
+    run_query_checks,
+)
 from wayfarer.operators.staging import (
     FACT_TABLE_SQL,
     STAGED_LINE_COLUMNS,
@@ -54,6 +64,12 @@ from wayfarer.workspace import save_for_run
 
 log = logging.getLogger(__name__)
 
+# Columns of all monthly reports together.
+REPORT_ROWS = (
+    "table_name string, country_name string, entry_channel string, gender string, state_name string, trip_reason string, "
+    "average_age double, average_stay bigint, count bigint, visitor_count bigint, mean_temp double, stddev_temp double"
+)
+
 # Concurrent report writes; each is a small job over a cached aggregate.
 REPORT_WRITERS = 8
 
@@ -254,6 +270,50 @@ def write_custom_reports(spark: SparkSession, wh: Warehouse, name: str, template
     return reduce(DataFrame.unionByName, parts)
 
 
+def report_loaded_months(spark: SparkSession, wh: Warehouse, periods: list[Period] | None = None) -> DataFrame:
+    """Writes the four reports of loaded months (all by default) from the warehouse's tables alone.
+
+    The rows of all written tables are returned after the table they are from; columns
+    that a report lacks are NULL.
+    """
+    months = loaded_months(spark, wh)
+    missing = [str(p) for p in periods or [] if p not in months]
+    if missing:
+        raise ValueError(f"months without facts: {', '.join(missing)}")
+    written = write_reports_for_months(spark, wh, months if periods is None else periods)
+    parts = [spark.table(t).select(F.lit(t.split(".")[1]).alias("table_name"), "*") for tables in written.values() for t in tables]
+    columns = [F.col(c).cast(t).alias(c) for c, t in (x.split() for x in REPORT_ROWS.split(", "))]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, spark.createDataFrame([], REPORT_ROWS)).select(*columns)
+
+
+def publish_if_checked(spark: SparkSession, wh: Warehouse, checks: list[QueryCheck]) -> DataFrame:
+    """Runs checks written as queries on the loaded tables, then writes all monthly reports if every one passes."""
+    results = run_query_checks(spark, wh.base_tables(), checks)
+    failed = [f"{r['check_name']} on {r['table_name']}" for r in results.filter("not passed").collect()]
+    if failed:
+        log.warning("no report written, failed checks: %s", ", ".join(failed))
+    else:
+        write_reports_for_months(spark, wh, loaded_months(spark, wh))
+    return results
+
+
+def publish_steady_months(spark: SparkSession, wh: Warehouse, limit: float) -> DataFrame:
+    """Writes the reports of months in which no fact column shifted since the month before.
+
+    Reports that an earlier run wrote for a month that did shift are withdrawn.
+    """
+    drift = save_for_run(column_drift(read_facts(spark, wh), limit), "column-drift")
+    shifted: dict[Period, list[str]] = {}
+    for r in drift.filter("not passed").collect():  # at most eight a month
+        shifted.setdefault(Period(r["period_year"], r["period_month"]), []).append(r["column_name"])
+    for period, columns in shifted.items():
+        log.warning("period %s has no reports, shifted columns: %s", period, ", ".join(sorted(columns)))
+        for name in reports.REPORT_NAMES:
+            withdraw_table(spark, wh.report_table(period, name))
+    write_reports_for_months(spark, wh, [p for p in loaded_months(spark, wh) if p not in shifted])
+    return drift
+
+
 CHECKED_MONTHS = "period_year int, period_month int, check_name string, observed double, passed boolean, reports_written int"
 
 
@@ -273,9 +333,8 @@ def publish_checked_months(spark: SparkSession, wh: Warehouse, checks: list[Chec
             results[Period(int(r["arrival_year"]), int(r["arrival_month"]))].append((r["check_name"], r["observed"], r["passed"]))
     if others:
         for r in measure_checks(tables, others).collect():
-            observed = None if r["observed"] is None else float(r["observed"])
             for rows in results.values():
-                rows.append((r["check_name"], observed, r["passed"]))
+                rows.append((r["check_name"], r["observed"], r["passed"]))
     passing = []
     for period, rows in results.items():
         failed = [name for name, _, passed in rows if not passed]
@@ -291,9 +350,10 @@ def publish_checked_months(spark: SparkSession, wh: Warehouse, checks: list[Chec
 
 
 def warehouse_tables(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Every table of the warehouse with its namespace's role and its row count."""
+    """The base tables and monthly reports that the warehouse holds, each with its namespace's role and its row count."""
     roles = {wh.immigration: "immigration", wh.temperature: "temperature", wh.outputs: "outputs"}
-    names = [f"{ns}.{t.name}" for ns in roles for t in spark.catalog.listTables(ns) if not t.isTemporary]
+    of_months = [wh.report_table(p, name) for p in loaded_months(spark, wh) for name in reports.REPORT_NAMES]
+    names = [t for t in [*wh.base_tables().values(), *of_months] if spark.catalog.tableExists(t)]
     counts = [(roles[ns], name, n) for (ns, name), n in ((t.split("."), n) for t, n in table_row_counts(spark, names).items())]
     return spark.createDataFrame(counts, "namespace string, table_name string, row_count bigint")
 
@@ -400,6 +460,21 @@ UNION ALL SELECT 'trip_reason', CAST(code AS VARCHAR), trip_reason FROM trip_rea
 
 TEMPERATURE_HISTORY_SQL = "SELECT * FROM city_temperatures"
 
+TABLE_CHECK_QUERIES_SQL = FACT_TABLE_SQL + """
+, row_counts AS (
+    SELECT 'us_entries' AS table_name, count(*) AS n FROM facts UNION ALL SELECT 'country_codes', count(*) FROM country_codes
+    UNION ALL SELECT 'port_codes', count(*) FROM port_codes UNION ALL SELECT 'entry_channel_codes', count(*) FROM entry_channel_codes
+    UNION ALL SELECT 'state_codes', count(*) FROM state_codes UNION ALL SELECT 'trip_reason_codes', count(*) FROM trip_reason_codes
+    UNION ALL SELECT 'full_temperature_data', count(*) FROM city_temperatures
+    UNION ALL SELECT 'temp_summary', count(DISTINCT country) FROM city_temperatures)
+SELECT table_name, 'row_count' AS check_name, CAST(n AS DOUBLE) AS observed_number, NULL AS observed_text, n > 0 AS passed FROM row_counts
+UNION ALL SELECT 'us_entries', 'mean_age', avg(i94bir), NULL, coalesce(avg(i94bir) BETWEEN 18 AND 65, false) FROM facts
+UNION ALL SELECT 'us_entries', 'unknown_gender_share', CASE WHEN count(*) > 0 THEN count_if(gender IS NULL) / count(*) END, NULL,
+                 count(*) > 0 AND count_if(gender IS NULL) <= 0.1 * count(*) FROM facts
+UNION ALL SELECT 'full_temperature_data', 'first_month', NULL, min(dt), coalesce(min(dt) >= '1900-01-01', false) FROM city_temperatures
+UNION ALL SELECT 'country_codes', 'upper_case', NULL, CAST(bool_and(country_name = upper(country_name)) AS VARCHAR), coalesce(bool_and(country_name = upper(country_name)), false) FROM country_codes
+"""
+
 QUALITY_CHECKS_SQL = FACT_TABLE_SQL + """
 SELECT 'us_entries' AS table_name, count(*) AS row_count, count(*) > 0 AS passed FROM facts
 UNION ALL SELECT 'country_codes', count(*), count(*) > 0 FROM country_codes

@@ -9,7 +9,9 @@ partition columns, which prunes a partitioned fact table to one month; with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators.aggregates import count_by, integer_mean_by, mean_by, mean_stddev_by
@@ -94,6 +96,21 @@ def visitors_and_home_climate(facts: DataFrame, countries: DataFrame, summary: D
     return matched.select(*keys, "country_name", "visitor_count", "mean_temp", "stddev_temp")
 
 
+@contextmanager
+def temporary_views(spark: SparkSession, views: dict[str, DataFrame]):
+    """Names DataFrames for the queries resolved inside a block; the session's own views return after it."""
+    own = {name: spark.table(name) for name in views if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary}
+    try:
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+        yield
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)
+        for name, df in own.items():
+            df.createOrReplaceTempView(name)
+
+
 def run_report_sql(spark, sql_text: str, period: Period, views: dict[str, DataFrame]) -> DataFrame:
     """Runs a user-supplied report query for one period.
 
@@ -101,9 +118,8 @@ def run_report_sql(spark, sql_text: str, period: Period, views: dict[str, DataFr
     parameters ``:year`` and ``:month``; ``views`` maps view names to DataFrames. The
     parameters are bound by Spark, never pasted into the text.
     """
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql_text, args={"year": period.year, "month": period.month})
+    with temporary_views(spark, views):
+        return spark.sql(sql_text, args={"year": period.year, "month": period.month})
 
 
 # A report template: admissions of a month by entry channel, and those still in the country.
