@@ -7,7 +7,7 @@ import pytest
 
 from wayfarer.llm import simhash
 from wayfarer.llm.components import connected_components
-from wayfarer.llm.digest_index import deduplicate, keep_first_copies
+from wayfarer.llm.digest_index import deduplicate, keep_first_copies, passing_index
 
 
 def test_exact_copies_match_a_plain_grouping(make_docs, texts):
@@ -15,20 +15,31 @@ def test_exact_copies_match_a_plain_grouping(make_docs, texts):
     for i, text in enumerate(texts):
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", text or ""), []).append((-len(text or ""), i))
     want = {i: (min(g)[1], len(g), min(g)[1] == i) for g in groups.values() for _, i in g}
-    got = deduplicate(make_docs(enumerate(texts)), f"index_{uuid.uuid4().hex}").collect()
+    got = deduplicate(make_docs(enumerate(texts)), f"index_{uuid.uuid4().hex}", "first").collect()
     assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in got} == want
 
 
 def test_a_later_delivery_is_compared_with_the_index(spark, make_docs):
     table = f"index_{uuid.uuid4().hex}"
-    deduplicate(make_docs([(5, "a b"), (6, "c")]), table).count()
-    got = {r["doc_id"]: (r["keep_id"], r["kept"]) for r in deduplicate(make_docs([(1, "a  b"), (2, "new"), (3, "new")]), table).collect()}
+    deduplicate(make_docs([(5, "a b"), (6, "c")]), table, "first").count()
+    got = {r["doc_id"]: (r["keep_id"], r["kept"]) for r in deduplicate(make_docs([(1, "a  b"), (2, "new"), (3, "new")]), table, "second").collect()}
     assert got == {1: (5, False), 2: (2, True), 3: (2, False)}
     assert spark.table(table).count() == 3
 
 
+def test_a_delivery_that_runs_again_keeps_the_same_rows(spark, make_docs):
+    with passing_index(spark) as table:
+        docs = make_docs([(1, "a  b"), (2, "ab"), (3, "new")])
+        deduplicate(make_docs([(9, "new")]), table, "first").count()
+        runs = [{tuple(r) for r in deduplicate(docs, table, "second").collect()} for _ in range(2)]
+        assert runs[0] == runs[1] and {r[0] for r in runs[0] if r[3]} == {1}
+        assert spark.table(table).count() == 2
+        kept = keep_first_copies(docs, table, "second")
+    assert [r["doc_id"] for r in kept.collect()] == [1] and not spark.catalog.tableExists(table)
+
+
 def test_kept_rows_have_all_columns_and_repeated_rows_stay_once(odd_docs):
-    kept = keep_first_copies(odd_docs, f"index_{uuid.uuid4().hex}")
+    kept = keep_first_copies(odd_docs, f"index_{uuid.uuid4().hex}", "first")
     assert kept.columns == odd_docs.columns
     rows = [(r["doc_id"], r["text"]) for r in kept.collect()]
     assert len(rows) == len(set(rows)) and (None, "no id") in rows and sum(t == "one" for _, t in rows) == 1

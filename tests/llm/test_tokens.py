@@ -50,6 +50,17 @@ def test_packed_pieces_cover_every_document_without_gaps(make_docs, texts, token
     assert all(n <= 2048 and n & (n - 1) == 0 for n in lengths.values())
 
 
+@pytest.mark.parametrize("segments", [2048, 256])
+@pytest.mark.parametrize("tokens", [1, 3, 5, 7, 12])
+def test_short_texts_leave_no_padding(tokens, segments):
+    packer, sequences = Packer(Limits(segments=segments)), []
+    for i in range(5000):
+        sequences += packer.add(Piece(i, np.arange(tokens), 0, tokens))
+    sequences += packer.finish()
+    sizes = [sum(len(p.ids) for p in s) for s in sequences]
+    assert sum(sizes) == 5000 * tokens and all(n <= 2048 and n & (n - 1) == 0 for n in sizes)
+
+
 def test_all_limits_hold_at_once():
     rnd, limits = random.Random(2), Limits(tokens=256, segments=4, loss_tokens=100)
     packer, sequences = Packer(limits), []

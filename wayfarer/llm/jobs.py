@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm import language, toxicity
 from wayfarer.llm.chunked_bpe import decode, encode_texts, listed
-from wayfarer.llm.digest_index import deduplicate
+from wayfarer.llm.digest_index import deduplicate, passing_index
 from wayfarer.llm.lexical_search import search
 from wayfarer.llm.maxent_lm import score_texts
 from wayfarer.llm.ngram_join import similar_documents
@@ -42,7 +41,8 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays among its exact copies, by way of a new digest index."""
-    return deduplicate(_documents(spark, data_dir), f"digest_index_{uuid.uuid4().hex[:12]}")
+    with passing_index(spark) as index:
+        return deduplicate(_documents(spark, data_dir), index, "all")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,10 +26,10 @@ PIECES = "doc_id bigint, start bigint, length bigint, loss_tokens bigint, ids bi
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence may hold. ``tokens`` is a power of two."""
+    """What one sequence may hold. ``tokens`` is a power of two; by default it alone limits the segments."""
 
     tokens: int = 2048
-    segments: int = 256
+    segments: int = 2048
     loss_tokens: int = 2048
 
 
@@ -97,24 +97,34 @@ class Packer:
             yield [full]
         self._put(piece)
         if len(self.free) < 2:  # a cut piece needs its place
-            yield self._sequence()
+            yield from self._without_padding(self._sequence())
 
     def finish(self) -> Iterator[list[Piece]]:
-        """The rest; what doesn't fill a sequence is cut into sequences whose lengths are powers of two."""
+        """Sequences of all that is left."""
         while len(self.free) < POOL:
-            pieces = self._sequence()
-            size = sum(len(p.ids) for p in pieces)
-            while pieces:
-                room, part = 1 << (size.bit_length() - 1), []
-                size -= room
-                while room:
-                    piece = pieces.pop(0)
-                    if len(piece.ids) > room:
-                        piece, rest = piece.cut(room)
-                        pieces.insert(0, rest)
-                    part.append(piece)
-                    room -= len(piece.ids)
-                yield part
+            yield from self._without_padding(self._sequence())
+
+    def _without_padding(self, pieces: list[Piece]) -> Iterator[list[Piece]]:
+        """The sequence if it is full; else its pieces, cut into sequences whose lengths are powers of two.
+
+        Many short texts reach the limit of segments, or empty the pool, before they fill a sequence.
+        """
+        size = sum(len(p.ids) for p in pieces)
+        if size == self.limits.tokens:
+            yield pieces
+            return
+        pieces = pieces[::-1]
+        while pieces:
+            room, part = 1 << (size.bit_length() - 1), []
+            size -= room
+            while room:
+                piece = pieces.pop()
+                if len(piece.ids) > room:
+                    piece, rest = piece.cut(room)
+                    pieces.append(rest)
+                part.append(piece)
+                room -= len(piece.ids)
+            yield part
 
 
 def pack(docs: DataFrame, tokenizer_file: str, end_id: int, limits: Limits = Limits(), prompt_tokens: str | None = None) -> DataFrame:
