@@ -13,12 +13,11 @@ begins, so a lost executor costs tasks of one stage only:
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm.digest_index import keep_first_copies
+from wayfarer.llm.digest_index import keep_first_copies, passing_index
 from wayfarer.llm.packing import pack
 from wayfarer.llm.personal_data import mask_personal_data
 from wayfarer.llm.repetition import keep_good_documents
@@ -27,23 +26,29 @@ from wayfarer.workspace import save_for_run
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with enough words and little repetition; null and empty texts go."""
     return keep_good_documents(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return keep_first_copies(docs, f"corpus_digests_{uuid.uuid4().hex[:12]}")
+    """One of equal texts: the longest as written, then the smallest id, then the first of repeated rows."""
+    with passing_index(spark) as index:
+        return keep_first_copies(docs, index, "corpus")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of similar fingerprints, that with the smallest id; rows without an id stay."""
     return keep_one_of_each_component(docs, shingle_words=3, max_distance=2)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The same documents with personal data masked; null texts stay null."""
     masked = mask_personal_data(docs)
     return masked.withColumn("n_chars", F.char_length("text").cast("bigint")) if "n_chars" in docs.columns else masked
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pieces of all documents in training sequences; a null text is its end token alone."""
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=1)
 
 
