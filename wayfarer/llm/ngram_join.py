@@ -7,11 +7,11 @@ itself counts the n-grams that two sets share. Few rows need multiplying:
 2. A set that holds more n-grams of its own than the similarity lets two sets differ in
    has no partner. Long texts that merely quote a common passage end here.
 3. Similar sets share one of their rarest n-grams, so the remaining rows fall into groups
-   joined by such n-grams.
+   that meet in such n-grams.
 
 A group is multiplied in blocks of bounded size. Each block also takes the group's
-leaders, which connects most of a large group at once; only rows still outside its largest
-component then meet all blocks. Blocks pass on one link a row, never all pairs.
+leaders, which connects most of a large group at once; only rows still apart from its
+first then meet all blocks. Blocks pass on one link a row, never all pairs.
 
 Sets and n-grams go by 64-bit hashes, so among n different ones two are confused with a
 probability below n * n / 2**65.
@@ -33,6 +33,7 @@ from wayfarer.workspace import save_for_run
 LOW_GRAMS = 2**64 // 3  # n-grams with smaller hashes usually suffice to find partners
 BLOCK_ROWS, BLOCK_GRAMS = 1024, 1 << 21
 LEADERS = 32
+MERGES = 2
 PRODUCTS_AT_A_TIME = 1 << 21
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
 
@@ -93,36 +94,47 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id bigint, set_id bigint, n bigint, grams array<bigint>")
 
 
-def _groups(sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of the sets that may have a partner: sets of one component may be similar.
+def _open_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id``, its smallest ``reader`` and ``places`` of the sets that may have a partner.
 
     Take one order of all n-grams: low hashes first, among them rare ones first. Two
     similar sets then share one of the first ``differing + 1`` n-grams of each. N-grams
-    that a single set holds come first of all, and use up those places.
+    that a single set holds come first of all; ``places`` counts what they leave.
     """
-    named = sets.filter("set_id is not null")
-    low = F.col("gram").between(0, LOW_GRAMS - 1)
-    owners = named.select("set_id", F.explode("grams").alias("gram")).filter(low).groupBy("gram").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other"))
+    low = sets.select("set_id", F.explode("grams").alias("gram")).filter(F.col("gram").between(0, LOW_GRAMS - 1))
+    owners = low.groupBy("gram").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other"))
     own = owners.filter("set_id = other").groupBy("set_id").agg(F.count("*").alias("own"))
-    classes = named.groupBy("set_id").agg(F.max("n").alias("n"))
+    classes = sets.groupBy("set_id").agg(F.max("n").alias("n"), F.min("doc_id").alias("reader"))
     places = F.floor(F.col("n") * (100 - percent) / 100) + 1 - F.coalesce("own", F.lit(0))
-    open_sets = save_for_run(classes.join(own, "set_id", "left").select("set_id", places.alias("places")).filter("places > 0"), "sets-with-shared-grams")
+    return save_for_run(classes.join(own, "set_id", "left").select("set_id", "reader", places.alias("places")).filter("places > 0"), "open-sets")
+
 
-    copy = F.row_number().over(Window.partitionBy("set_id").orderBy("n"))  # equal sets are cut to one before the shuffle
-    once = named.join(open_sets, "set_id").withColumn("copy", copy).filter("copy = 1")
+def _groups(sets: DataFrame, open_sets: DataFrame) -> DataFrame:
+    """``set_id`` and ``group``: similar sets share a group, and a set may be in several."""
+    read = open_sets.select(F.col("set_id").alias("open_id"), "reader", "places")
+    once = sets.join(read, (sets["set_id"] == read["open_id"]) & sets["doc_id"].eqNullSafe(read["reader"]))
     held = save_for_run(once.select("set_id", "places", F.explode("grams").alias("gram")), "shared-grams")
     shared = held.groupBy("gram").agg(F.count("*").alias("sets")).filter("sets > 1")
+    low = F.col("gram").between(0, LOW_GRAMS - 1)
     place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc(low), "sets", "gram"))
-    first = save_for_run(held.join(shared, "gram").withColumn("place", place).filter("place <= places").select("set_id", "gram"), "rarest-shared-grams")
-    meeting = first.groupBy("gram").agg(F.min("set_id").alias("other"))
-    return connected_components(first.join(meeting, "gram").select("set_id", "other"))
+    first = held.join(shared.hint("merge"), "gram").withColumn("place", place).filter("place <= places")
+    first = save_for_run(first.select("set_id", "gram"), "rarest-shared-grams")
+    leaders = first.groupBy("gram").agg(F.min("set_id").alias("leader"), F.count("*").alias("sets")).filter("sets > 1")
+    groups = save_for_run(first.join(leaders, "gram").select("set_id", "leader", F.col("leader").alias("group")).distinct(), "leaders")
+    # Sets that share an n-gram share its leader. Naming leaders after smaller ones that they meet keeps that, and merges groups.
+    for _ in range(MERGES):
+        smallest = F.min("group").over(Window.partitionBy("set_id"))  # a set has few leaders
+        met = groups.withColumn("group", smallest).groupBy("leader").agg(F.min("group").alias("group"))
+        groups = save_for_run(groups.drop("group").join(met, "leader"), "leaders")
+    return save_for_run(groups.select("set_id", "group").distinct(), "groups")
 
 
 def _similar_rows(rows: pa.Table, percent: int) -> pa.Table:
     """Links between the rows of a block: every row that asks is multiplied with all rows.
 
-    Each row passes on one link at most; together they connect what all links connect.
+    Each row passes on one link at most, to the smallest row that links reach.
     """
+    rows = rows.sort_by("set_id")
     ids, n, asks = (rows.column(c).to_numpy() for c in ("set_id", "n", "asks"))
     lists = rows.column("grams").combine_chunks()
     owner = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
@@ -168,24 +180,22 @@ def _multiply(blocks: DataFrame, keys: list[str], percent: int) -> DataFrame:
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar sets of each group; ``sets`` has ``group``, ``set_id``, ``n`` and ``grams``."""
     count = F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n") / BLOCK_GRAMS)).cast("int")
-    blocks = save_for_run(sets.groupBy("group").agg(count.alias("blocks")), "group-sizes")
+    blocks = sets.groupBy("group").agg(count.alias("blocks"), F.min("set_id").alias("first"))
     placed = save_for_run(sets.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")), "blocks-of-sets")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
 
     large = placed.filter("blocks > 1")
+    if large.isEmpty():
+        return _multiply(placed.withColumn("asks", F.lit(True)), ["group", "block"], percent)
     place = F.row_number().over(Window.partitionBy("group").orderBy("set_id"))
-    leaders = large.select("group", "set_id").withColumn("place", place).filter(F.col("place") <= LEADERS).select("set_id")
-    guests = large.join(leaders, "set_id", "left_semi").withColumn("guest_of", every_block).filter("guest_of <> block").withColumn("block", F.col("guest_of")).drop("guest_of")
+    leaders = large.select("group", "set_id").withColumn("place", place).filter(F.col("place") <= LEADERS).drop("place")
+    guests = large.join(leaders, ["group", "set_id"], "left_semi").withColumn("guest_of", every_block).filter("guest_of <> block")
+    guests = guests.withColumn("block", F.col("guest_of")).drop("guest_of")
     links = _multiply(placed.unionByName(guests).withColumn("asks", F.lit(True)), ["group", "block"], percent)
-    if large.isEmpty():
-        return links
-
-    found = connected_components(links)
-    named = large.join(found, large["set_id"] == found["node"], "left").withColumn("part", F.coalesce("component", "set_id")).drop("node", "component")
-    sizes = named.groupBy("group", "part").count()
-    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "part"))["part"].alias("largest"))
-    rest = save_for_run(named.join(largest, "group").filter("part <> largest").drop("part", "largest"), "sets-outside-the-largest-component")
-    # The rest is multiplied with every block, in blocks of its own.
+
+    # Rows linked to the group's first are one component; the rest is multiplied with every block, in blocks of its own.
+    apart = (large["set_id"] == links["u"]) & (large["first"] == links["v"])
+    rest = save_for_run(large.join(links, apart, "left_anti").filter("set_id <> first"), "sets-apart-from-the-first")
     own = rest.select("group", F.col("block").alias("rest_block")).distinct()
     asking = rest.withColumn("rest_block", F.col("block")).withColumn("block", every_block).withColumn("asks", F.lit(True))
     asked = large.join(own, "group").withColumn("asks", F.lit(False))
@@ -203,10 +213,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"])
     sets = save_for_run(_sets(texts, size, percent), "gram-sets")
-    groups = save_for_run(_groups(sets, percent), "candidate-groups")
-
-    readers = sets.join(groups, sets["set_id"] == groups["node"]).groupBy("set_id").agg(F.min("doc_id").alias("reader"))
-    readers = save_for_run(readers.select("reader").distinct(), "documents-to-compare")
+    named = sets.filter("set_id is not null")
+    open_sets = _open_sets(named, percent)
+    groups = _groups(named, open_sets)
+    readers = save_for_run(open_sets.join(groups, "set_id", "left_semi").select("reader").distinct(), "documents-to-compare")
     again = texts.join(readers, texts["doc_id"].eqNullSafe(readers["reader"]), "left_semi")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,13 +226,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                 columns = [pa.array([_set_id(g) for g in found], pa.int64()), pa.array([len(g) for g in found], pa.int64()), _lists(found)]
                 yield pa.RecordBatch.from_arrays(columns, names=["set_id", "n", "grams"])
 
-    rows = again.select("text").mapInArrow(whole, "set_id bigint, n bigint, grams array<bigint>").join(groups.withColumnRenamed("node", "set_id"), "set_id")
-    compared = save_for_run(rows.dropDuplicates(["set_id"]).withColumnRenamed("component", "group"), "sets-to-compare")
+    compared = save_for_run(again.select("text").mapInArrow(whole, "set_id bigint, n bigint, grams array<bigint>").join(groups, "set_id"), "sets-to-compare")
     found = connected_components(_links(compared, percent))
 
-    classes = sets.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least_id"))
-    named = save_for_run(classes.join(found, classes["set_id"] == found["node"], "left").select("set_id", "least_id", F.coalesce("component", "set_id").alias("component")), "linked-sets")
-    first = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    placed = save_for_run(named.join(first, "component").select("set_id", "component_id"), "set-components")
+    classes = named.groupBy("set_id").agg(F.min("doc_id").alias("least_id"))
+    linked = save_for_run(classes.join(found, classes["set_id"] == found["node"], "left").select("set_id", "least_id", F.coalesce("component", "set_id").alias("component")), "linked-sets")
+    first = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    placed = save_for_run(linked.join(first, "component").select("set_id", "component_id"), "set-components")
     marked = sets.select("doc_id", "set_id", F.col("n").alias("n_shingles")).join(placed, "set_id", "left")
     return marked.select("doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
