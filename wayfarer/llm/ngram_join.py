@@ -32,6 +32,7 @@ from wayfarer.workspace import save_for_run
 
 LOW_GRAMS = 2**64 // 3  # n-grams with smaller hashes usually suffice to find partners
 BLOCK_ROWS, BLOCK_GRAMS = 1024, 1 << 21
+MOST_SENT_ROWS = 1 << 21  # of up to 32 bytes
 LEADERS = 32
 MERGES = 2
 PRODUCTS_AT_A_TIME = 1 << 21
@@ -94,6 +95,11 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id bigint, set_id bigint, n bigint, grams array<bigint>")
 
 
+def _light(table: DataFrame) -> DataFrame:
+    """A saved table of narrow rows, sent to every executor if it is small enough, else merged."""
+    return F.broadcast(table) if table.count() <= MOST_SENT_ROWS else table.hint("merge")
+
+
 def _open_sets(sets: DataFrame, percent: int) -> DataFrame:
     """``set_id``, its smallest ``reader`` and ``places`` of the sets that may have a partner.
 
@@ -112,7 +118,7 @@ def _open_sets(sets: DataFrame, percent: int) -> DataFrame:
 def _groups(sets: DataFrame, open_sets: DataFrame) -> DataFrame:
     """``set_id`` and ``group``: similar sets share a group, and a set may be in several."""
     read = open_sets.select(F.col("set_id").alias("open_id"), "reader", "places")
-    once = sets.join(read, (sets["set_id"] == read["open_id"]) & sets["doc_id"].eqNullSafe(read["reader"]))
+    once = sets.join(_light(read), (sets["set_id"] == read["open_id"]) & sets["doc_id"].eqNullSafe(read["reader"]))
     held = save_for_run(once.select("set_id", "places", F.explode("grams").alias("gram")), "shared-grams")
     shared = held.groupBy("gram").agg(F.count("*").alias("sets")).filter("sets > 1")
     low = F.col("gram").between(0, LOW_GRAMS - 1)
@@ -181,6 +187,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar sets of each group; ``sets`` has ``group``, ``set_id``, ``n`` and ``grams``."""
     count = F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n") / BLOCK_GRAMS)).cast("int")
     blocks = sets.groupBy("group").agg(count.alias("blocks"), F.min("set_id").alias("first"))
+    blocks = _light(save_for_run(blocks, "group-sizes"))
     placed = save_for_run(sets.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")), "blocks-of-sets")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
 
@@ -217,7 +224,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     open_sets = _open_sets(named, percent)
     groups = _groups(named, open_sets)
     readers = save_for_run(open_sets.join(groups, "set_id", "left_semi").select("reader").distinct(), "documents-to-compare")
-    again = texts.join(readers, texts["doc_id"].eqNullSafe(readers["reader"]), "left_semi")
+    again = texts.join(_light(readers), texts["doc_id"].eqNullSafe(readers["reader"]), "left_semi")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,7 +233,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                 columns = [pa.array([_set_id(g) for g in found], pa.int64()), pa.array([len(g) for g in found], pa.int64()), _lists(found)]
                 yield pa.RecordBatch.from_arrays(columns, names=["set_id", "n", "grams"])
 
-    compared = save_for_run(again.select("text").mapInArrow(whole, "set_id bigint, n bigint, grams array<bigint>").join(groups, "set_id"), "sets-to-compare")
+    compared = save_for_run(again.select("text").mapInArrow(whole, "set_id bigint, n bigint, grams array<bigint>").join(_light(groups), "set_id"), "sets-to-compare")
     found = connected_components(_links(compared, percent))
 
     classes = named.groupBy("set_id").agg(F.min("doc_id").alias("least_id"))
