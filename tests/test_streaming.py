@@ -3,9 +3,14 @@
 import datetime
 import tempfile
 
+from pyspark.sql import functions as F
 
+from tests.compare import diff, duckdb_connection, duckdb_rows, spark_rows
 from tests.fixtures import JAN, RAW_SCHEMA, extracts_df, raw_rows
 from wayfarer.sinks.catalog import Warehouse, read_facts
+from wayfarer import jobs
+from wayfarer.sources.tables import read_arrival_extracts
+from wayfarer.streaming import ingest
 from wayfarer.streaming.ingest import arrival_counts, run_ingest, start_arrival_counts
 
 MAIN = datetime.datetime(2016, 2, 6, 2, 0)
@@ -86,3 +91,43 @@ def test_running_counts_match_a_batch_count(spark):
     assert sum(got.values()) == 9
     assert got[(2, 1)] == 1
     assert got[(1, 1)] == 3
+
+
+def test_each_delivery_is_loaded_before_the_next(spark, monkeypatch):
+    """Both deliveries are there when the stream starts, each in several files."""
+    rows, _ = deliveries(spark)
+    root = tempfile.mkdtemp(prefix="run-stream-")
+    extracts_df(spark, rows).repartition(5).write.parquet(f"{root}/landing")
+    wh, seen, restage = Warehouse.fresh(spark, "t_stream_steps"), [], ingest.restage_touched_months
+
+    def watched(*args):
+        outcome = restage(*args)
+        seen.append(read_facts(spark, wh).count())
+        return outcome
+
+    monkeypatch.setattr(ingest, "restage_touched_months", watched)
+    run_ingest(spark, f"{root}/landing", f"{root}/checkpoint", wh, RAW_SCHEMA)
+    assert seen == [6, 8]
+
+
+def test_a_stopped_stream_resumes_and_ends_with_the_reference_result(spark, small_dir):
+    raw = read_arrival_extracts(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="run-restart-")
+    landing, checkpoint = f"{root}/landing", f"{root}/checkpoint"
+    wh = Warehouse.fresh(spark, "restart")
+    early = F.col("delivered_at") < F.lit("2016-07-01").cast("timestamp")
+    raw.filter(early).write.parquet(landing)
+    run_ingest(spark, landing, checkpoint, wh, raw.schema)
+    partial = read_facts(spark, wh).count()
+    raw.filter(~early).write.mode("append").parquet(landing)
+    assert len(run_ingest(spark, landing, checkpoint, wh, raw.schema).loaded) == raw.filter(~early).select("delivered_at").distinct().count()
+    assert run_ingest(spark, landing, checkpoint, wh, raw.schema).loaded == {}
+    got, want = spark_rows(read_facts(spark, wh)), duckdb_rows(duckdb_connection(small_dir), ingest.INGESTED_FACTS_SQL)
+    assert got == want, diff(got, want)
+    assert 0 < partial < len(got)
+
+
+def test_running_counts_end_with_the_reference_result(spark, small_dir):
+    got = spark_rows(jobs.streaming_arrival_counts(spark, small_dir))
+    want = duckdb_rows(duckdb_connection(small_dir), ingest.ARRIVAL_COUNTS_SQL)
+    assert got == want, diff(got, want)

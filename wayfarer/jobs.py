@@ -627,6 +627,39 @@ def publish_warehouse_versions(spark: SparkSession, data_dir: str, root: str | N
     return found.select("published_at", *month, "state_name", "trip_reason", "count")
 
 
+def ingest_new_extracts(
+    spark: SparkSession, data_dir: str, wh: Warehouse | None = None, checkpoint_dir: str | None = None
+) -> DataFrame:
+    """Loads new deliveries into the fact table one by one; returns the table.
+
+    With a lasting warehouse and checkpoint, each run loads what was delivered since the last.
+    """
+    from wayfarer.schemas import ARRIVAL_EXTRACT_SCHEMA
+    from wayfarer.sinks.catalog import read_facts
+    from wayfarer.streaming.ingest import run_ingest
+    from wayfarer.workspace import new_work_dir
+
+    target = wh or Warehouse.fresh(spark, "ingest")
+    checkpoint = checkpoint_dir or new_work_dir(spark, "ingest")
+    run_ingest(spark, f"{data_dir}/arrival_extracts.parquet", checkpoint, target, ARRIVAL_EXTRACT_SCHEMA)
+    return read_facts(spark, target)
+
+
+def streaming_arrival_counts(
+    spark: SparkSession, data_dir: str, wh: Warehouse | None = None, checkpoint_dir: str | None = None
+) -> DataFrame:
+    """Brings the running counts of admissions by month and channel up to date; returns them."""
+    from wayfarer.schemas import ARRIVAL_EXTRACT_SCHEMA
+    from wayfarer.streaming.ingest import arrival_counts, start_arrival_counts
+    from wayfarer.workspace import new_work_dir
+
+    target = wh or Warehouse.fresh(spark, "counts")
+    checkpoint = checkpoint_dir or new_work_dir(spark, "counts")
+    extracts = f"{data_dir}/arrival_extracts.parquet"
+    start_arrival_counts(spark, extracts, checkpoint, target, ARRIVAL_EXTRACT_SCHEMA).awaitTermination()
+    return arrival_counts(spark, target)
+
+
 def reports_from_loaded_tables(spark: SparkSession, wh: Warehouse, periods: list[Period] | None = None) -> DataFrame:
     """Writes the reports of loaded months from a warehouse's tables; no raw extract is read."""
     from wayfarer.plans.pipeline import report_loaded_months

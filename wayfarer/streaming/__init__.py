@@ -2,6 +2,7 @@
 
 from wayfarer.streaming.ingest import (
     IngestLog,
+    announce_deliveries,
     arrival_counts,
     extract_arrival_counts,
     run_ingest,
@@ -11,6 +12,7 @@ from wayfarer.streaming.ingest import (
 
 __all__ = [
     "IngestLog",
+    "announce_deliveries",
     "arrival_counts",
     "extract_arrival_counts",
     "run_ingest",

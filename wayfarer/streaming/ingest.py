@@ -1,14 +1,16 @@
 """Streaming ingestion of delivered extract batches.
 
-Deliveries land as Parquet files in a landing folder, in delivery order, one file set per
-delivery (all lines with one ``delivered_at``). A Structured Streaming file source picks
-them up; its checkpoint records which files are done, so a stopped stream resumes with
-the next delivery and never loads one twice.
+All lines with one ``delivered_at`` are a delivery. The stream's source is a folder of
+announcements: a small file for each delivery, which names the extracts it touches,
+written in delivery order. The lines themselves stay where they were delivered. Each
+micro-batch is one announcement, however many files its lines are in; the checkpoint
+records which ones are done, so a stopped stream resumes with the next delivery and never
+loads one twice.
 
 Each micro-batch is handled by ``foreachBatch``:
 
-* the extracts it touches are re-staged from all their lines received so far, whatever
-  their delivery time, so a late batch corrects a month already loaded;
+* the extracts it touches are re-staged from their lines in this delivery and those
+  announced before it, so a late batch corrects a month already loaded;
 * passing months replace their fact partition, and a month that no longer validates is
   removed from the fact table and reported.
 
@@ -19,32 +21,91 @@ batch after a failure writes the same result again.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wayfarer.functions.codes import to_int_code
-from wayfarer.operators.staging import keep_first, prepare_lines
+from wayfarer.operators.staging import FACT_TABLE_SQL, keep_first, prepare_lines
 from wayfarer.period import Period
 from wayfarer.plans.pipeline import stage_pass
 from wayfarer.sinks.catalog import Warehouse, drop_month, insert_replacing_partitions, load_entries, prepare
+from wayfarer.workspace import save_for_run
 
 log = logging.getLogger(__name__)
 
 
-def delivered_so_far(spark: SparkSession, landing_dir: str, schema, batch: DataFrame) -> tuple[DataFrame | None, list[str]]:
-    """All landed lines of the extracts in ``batch``, whatever their delivery time.
+ANNOUNCEMENT_SCHEMA = "delivered_at timestamp, extract_file string"
 
-    Deliveries may land out of order, so a month is always rebuilt from every line
-    received. Only the batch's extract names reach the driver. An empty batch gives
-    ``(None, [])``.
+
+def announced_deliveries(spark: SparkSession, deliveries_dir: str) -> DataFrame:
+    """Every announced delivery and extract, with the time of its announcement in milliseconds."""
+    spark.createDataFrame([], ANNOUNCEMENT_SCHEMA).write.mode("ignore").parquet(deliveries_dir)
+    found = spark.read.schema(ANNOUNCEMENT_SCHEMA).parquet(deliveries_dir)
+    return found.select("*", _announced_at())
+
+
+def _announced_at() -> Column:
+    return F.unix_millis("_metadata.file_modification_time").alias("announced_at")
+
+
+def announce_deliveries(extracts: DataFrame, deliveries_dir: str) -> int:
+    """Announces the deliveries that ``deliveries_dir`` lacks, oldest first; returns how many.
+
+    A delivery must have arrived in full: lines that join it later are read only when
+    another delivery touches their extract. Two narrow columns of the lines are read.
     """
-    touched = [r["extract_file"] for r in batch.select("extract_file").distinct().collect()]
-    if not touched:
+    keys = ["delivered_at", "extract_file"]
+    known = announced_deliveries(extracts.sparkSession, deliveries_dir)
+    new = save_for_run(extracts.select(*keys).distinct().join(known, keys, "left_anti"), "new-deliveries")
+    times = [r[0] for r in new.select(F.unix_micros("delivered_at").alias("t")).distinct().orderBy("t").collect()]
+    for t in times:  # one small file each, so that the stream takes them one by one
+        new.filter(F.unix_micros("delivered_at") == t).coalesce(1).write.mode("append").parquet(deliveries_dir)
+    return len(times)
+
+
+def delivered_so_far(extracts: DataFrame, deliveries_dir: str, batch: DataFrame) -> tuple[DataFrame | None, list[str]]:
+    """The lines, delivered up to a batch of announcements, of the extracts it names.
+
+    Deliveries may arrive out of order: what counts is when they were announced. An empty
+    batch gives ``(None, [])``. A batch has one row for each extract of a delivery, and
+    the announcements of these extracts are as few as their deliveries.
+    """
+    rows = batch.collect()
+    if not rows:
         return None, []
-    return spark.read.schema(schema).parquet(landing_dir).filter(F.col("extract_file").isin(touched)), touched
+    touched = sorted({r["extract_file"] for r in rows})
+    known = announced_deliveries(extracts.sparkSession, deliveries_dir).filter(
+        F.col("extract_file").isin(touched) & (F.col("announced_at") <= max(r["announced_at"] for r in rows))
+    )
+    lines = extracts.filter(F.col("extract_file").isin(touched))
+    return lines.join(F.broadcast(known), ["extract_file", "delivered_at"], "left_semi"), touched
+
+
+def _start(
+    spark: SparkSession,
+    extracts_dir: str,
+    checkpoint_dir: str,
+    schema,
+    available_now: bool,
+    reload: Callable[[DataFrame, list[str], int], None],
+) -> StreamingQuery:
+    """Announces what has been delivered and starts a stream that calls ``reload`` for each delivery."""
+    deliveries_dir = f"{checkpoint_dir}/deliveries"
+    announce_deliveries(spark.read.schema(schema).parquet(extracts_dir), deliveries_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines, touched = delivered_so_far(spark.read.schema(schema).parquet(extracts_dir), deliveries_dir, batch)
+        if lines is not None:
+            reload(lines, touched, batch_id)
+
+    source = spark.readStream.schema(ANNOUNCEMENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(deliveries_dir)
+    writer = source.select("*", _announced_at()).writeStream.foreachBatch(handle)
+    writer = writer.option("checkpointLocation", f"{checkpoint_dir}/progress")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 @dataclass
@@ -77,35 +138,31 @@ def restage_touched_months(
 
 def start_ingest(
     spark: SparkSession,
-    landing_dir: str,
+    extracts_dir: str,
     checkpoint_dir: str,
     wh: Warehouse,
     schema,
     available_now: bool = True,
     record: IngestLog | None = None,
 ) -> StreamingQuery:
-    """Starts the ingestion stream; with ``available_now`` it stops once the landing folder is drained."""
+    """Starts the ingestion stream over the lines in ``extracts_dir``.
+
+    With ``available_now`` it stops after the deliveries present; otherwise it runs on,
+    and ``announce_deliveries`` tells it of new ones.
+    """
     prepare(spark, wh)
     record = record if record is not None else IngestLog()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        lines, touched = delivered_so_far(spark, landing_dir, schema, batch)
-        if lines is None:
-            return
-        passed, failed = restage_touched_months(spark, lines, touched, wh)
-        record.loaded[batch_id] = passed
-        record.failed[batch_id] = failed
+    def reload(lines: DataFrame, touched: list[str], batch_id: int) -> None:
+        record.loaded[batch_id], record.failed[batch_id] = restage_touched_months(spark, lines, touched, wh)
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(spark, extracts_dir, checkpoint_dir, schema, available_now, reload)
 
 
-def run_ingest(spark: SparkSession, landing_dir: str, checkpoint_dir: str, wh: Warehouse, schema) -> IngestLog:
-    """Drains the landing folder once (resuming from the checkpoint) and returns what happened."""
+def run_ingest(spark: SparkSession, extracts_dir: str, checkpoint_dir: str, wh: Warehouse, schema) -> IngestLog:
+    """Loads the deliveries that the checkpoint doesn't know yet, one by one, and returns what happened."""
     record = IngestLog()
-    query = start_ingest(spark, landing_dir, checkpoint_dir, wh, schema, True, record)
+    query = start_ingest(spark, extracts_dir, checkpoint_dir, wh, schema, True, record)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -139,7 +196,7 @@ def counts_table(wh: Warehouse) -> str:
 
 
 def start_arrival_counts(
-    spark: SparkSession, landing_dir: str, checkpoint_dir: str, wh: Warehouse, schema, available_now: bool = True
+    spark: SparkSession, extracts_dir: str, checkpoint_dir: str, wh: Warehouse, schema, available_now: bool = True
 ) -> StreamingQuery:
     """Keeps per-extract counts current after each delivery; totals are a sum over extracts.
 
@@ -154,18 +211,10 @@ def start_arrival_counts(
         "admissions bigint, extract_file string) USING parquet PARTITIONED BY (extract_file)"
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        lines, _ = delivered_so_far(spark, landing_dir, schema, batch)
-        if lines is None:
-            return
-        counts = extract_arrival_counts(lines)
-        ordered = counts.select(*spark.table(table).columns)
-        insert_replacing_partitions(ordered, table)
+    def reload(lines: DataFrame, touched: list[str], batch_id: int) -> None:
+        insert_replacing_partitions(extract_arrival_counts(lines).select(*spark.table(table).columns), table)
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing_dir)
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(spark, extracts_dir, checkpoint_dir, schema, available_now, reload)
 
 
 def arrival_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -175,3 +224,17 @@ def arrival_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
         .groupBy("arrival_year", "arrival_month", "i94mode")
         .agg(F.sum("admissions").cast("long").alias("admissions"))
     )
+
+
+# Reference SQL (DuckDB) for the final state of both streams.
+
+INGESTED_FACTS_SQL = FACT_TABLE_SQL + "SELECT * FROM facts"
+
+ARRIVAL_COUNTS_SQL = FACT_TABLE_SQL + """
+SELECT CAST(year(arrival_date) AS INTEGER) AS arrival_year, CAST(month(arrival_date) AS INTEGER) AS arrival_month,
+       CAST(trunc(i94mode) AS INTEGER) AS i94mode, count(*) AS admissions
+FROM (SELECT * FROM dated_lines
+      WHERE admnum IS NOT NULL AND admnum <> 0 AND arrival_date IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY extract_file, admnum ORDER BY cicid) = 1)
+GROUP BY 1, 2, 3
+"""
