@@ -15,6 +15,7 @@ INPUT_TABLES = [
     "entry_channel_codes",
     "state_codes",
     "trip_reason_codes",
+    "delivery_manifest",
 ]
 
 

@@ -611,6 +611,35 @@ def gated_monthly_reports(
     return publish_checked_months(spark, _loaded_warehouse(spark, data_dir, "gated", wh), wanted)
 
 
+def run_dependent_reports(
+    spark: SparkSession, data_dir: str, queries: dict[str, str] | None = None, wh: Warehouse | None = None
+) -> DataFrame:
+    """Loads every month, then runs reports that read one another in the order they need."""
+    from wayfarer.plans.dependent_reports import EXAMPLE_REPORTS, run_reports
+
+    target = wh or Warehouse.fresh(spark, "dependent")
+    load_every_extract(spark, data_dir, target)
+    return run_reports(spark, EXAMPLE_REPORTS if queries is None else queries, {"us_entries": spark.table(target.fact_table)}, target)
+
+
+def load_complete_deliveries(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Loads months from the deliveries that are complete by the manifest; returns what became of each delivery."""
+    from wayfarer.plans import deliveries
+    from wayfarer.sources.tables import read_table
+
+    manifest = read_table(spark, data_dir, "delivery_manifest")
+    target = wh or Warehouse.fresh(spark, "deliveries")
+    return deliveries.load_complete_deliveries(spark, _tables(spark, data_dir).extracts, manifest, target)
+
+
+def match_misspelt_countries(names: DataFrame, countries: DataFrame) -> DataFrame:
+    """The country labels nearest to each ``name``, within two edits, so that a typing error drops no country."""
+    from wayfarer.operators.names import compared_form, nearest_names
+
+    found = nearest_names(names.select(compared_form("name").alias("name")), countries.select(compared_form("country_name").alias("known_name")))
+    return found.select(F.col("name").alias("misspelt_name"), F.col("known_name").alias("country_name"), "distance")
+
+
 def publish_warehouse_versions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publishes facts and reports as one version after each delivery; returns the state report of every version.
 
