@@ -1,4 +1,4 @@
-"""Reports that read one another, complete deliveries, and misspelt names."""
+"""Reports that read one another, deliveries and months loaded in part, public files, and misspelt names."""
 
 import datetime
 import random
@@ -9,7 +9,7 @@ from tests.compare import diff, duckdb_connection, duckdb_rows, spark_rows
 from tests.fixtures import JAN, extracts_df, raw_rows
 from wayfarer import jobs
 from wayfarer.operators.names import nearest_names
-from wayfarer.plans import deliveries, dependent_reports
+from wayfarer.plans import deliveries, dependent_reports, pipeline, public_file, rescue
 from wayfarer.sinks.catalog import Warehouse, read_facts
 
 MAIN, LATE = datetime.datetime(2016, 2, 6, 2, 0), datetime.datetime(2016, 3, 20, 3, 30)
@@ -22,6 +22,8 @@ MANIFEST = "extract_file string, delivered_at timestamp, expected_lines bigint"
     [
         (jobs.run_dependent_reports, dependent_reports.EXAMPLE_REPORTS_SQL),
         (jobs.load_complete_deliveries, deliveries.COMPLETE_DELIVERIES_SQL),
+        (jobs.publish_public_use_file, public_file.PUBLIC_ROWS_SQL),
+        (jobs.rescue_failed_months, rescue.FACTS_BY_ARRIVAL_SQL),
     ],
 )
 def test_jobs_match_reference_sql(spark, request, folder, job, sql):
@@ -70,6 +72,44 @@ def test_a_delivery_held_back_is_loaded_once_complete(spark):
     assert read_facts(spark, wh).count() == 0
 
 
+def test_a_misfiled_line_moves_to_its_month_and_the_rest_load(spark):
+    feb = JAN.replace("jan", "feb")
+    rows = raw_rows()
+    rows.append(dict(rows[0], cicid=20.0, admnum=777.0, arrdate=20490.0))  # January's extract, arrived in February
+    rows.append(dict(rows[0], cicid=21.0, admnum=778.0, arrdate=20600.0))  # arrived in a month without an extract
+    rows.append(dict(rows[0], cicid=22.0, admnum=779.0, arrdate=None))
+    rows.append(dict(rows[0], cicid=1.0, admnum=777.0, arrdate=20491.0, i94mon=2.0, extract_file=feb))
+    rows.append(dict(rows[0], cicid=2.0, admnum=rows[0]["admnum"], extract_file=feb))  # the January extract has this number
+    rows.append(dict(rows[0], cicid=3.0, admnum=780.0, extract_file=feb))
+    wh = Warehouse.fresh(spark, "t_rescue")
+    for _ in range(2):
+        moved = rescue.load_by_arrival(spark, extracts_df(spark, rows), wh)
+        assert [tuple(r) for r in moved.collect()] == [(feb, 2016, 1, 1)]
+        facts = {(r["admnum"], r["arrival_month"], r["arrival_day"]) for r in read_facts(spark, wh).collect()}
+        assert len(facts) == read_facts(spark, wh).count() == 10  # eight of January, one moved there, one of February
+        assert {f for f in facts if f[1] == 2} == {(777, 2, 7)}
+    reasons = {(int(r["cicid"]), r["reason"]) for r in spark.table(f"{wh.immigration}.rejected_lines").collect()}
+    assert {(21, "month_without_extract"), (22, "no_arrival_day")} <= reasons
+
+
+def test_months_are_staged_from_the_lines_that_quarantine_accepts(spark):
+    rows = [*raw_rows(), dict(raw_rows()[0], cicid=20.0, admnum=777.0, arrdate=20490.0)]
+    wh = Warehouse.fresh(spark, "t_quarantine")
+    quarantine = pipeline.quarantine_and_accept(spark, extracts_df(spark, rows), wh, f"{wh.location}/accepted")
+    assert quarantine.filter("reason = 'arrival_outside'").count() == 1
+    assert read_facts(spark, wh).count() == 8
+
+
+def test_small_groups_lose_age_then_residence_then_their_rows(spark):
+    def people(n, res, visa, age):
+        return [(2016, 1, res, visa, "F", age, -9999 if i else 5) for i in range(n)]
+
+    rows = people(3, 100, 1, 34.0) + people(2, 100, 1, 35.0) + people(1, 100, 1, 41.0) + people(2, 200, 1, 20.0) + people(1, 300, 1, None) + people(2, 100, 2, 34.0)
+    facts = spark.createDataFrame(rows, "arrival_year bigint, arrival_month bigint, i94res int, i94visa int, gender string, i94bir double, length_of_stay bigint")
+    found = public_file.public_rows(facts, k=3).groupBy("i94res", "i94visa", "age_band").count().collect()
+    assert {tuple(r) for r in found} == {(100, 1, 30, 5), (None, 1, None, 4)}
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -632,6 +632,30 @@ def load_complete_deliveries(spark: SparkSession, data_dir: str, wh: Warehouse |
     return deliveries.load_complete_deliveries(spark, _tables(spark, data_dir).extracts, manifest, target)
 
 
+def rescue_failed_months(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Loads every line into the month it arrived in and reports all months; returns the fact table."""
+    from wayfarer.plans.pipeline import write_reports_for_months
+    from wayfarer.plans.rescue import load_by_arrival
+    from wayfarer.sinks.catalog import loaded_months, read_facts
+
+    target = wh or Warehouse.fresh(spark, "rescue")
+    load_code_tables(spark, data_dir, target)
+    temperature_summary(spark, data_dir, target)
+    load_by_arrival(spark, _tables(spark, data_dir).extracts, target)
+    write_reports_for_months(spark, target, loaded_months(spark, target))
+    return read_facts(spark, target)
+
+
+def publish_public_use_file(spark: SparkSession, data_dir: str, k: int = 10, path: str | None = None) -> DataFrame:
+    """Writes admissions for outside researchers to ``path``, each in a group of at least ``k``; returns them."""
+    from wayfarer.plans.public_file import public_rows
+    from wayfarer.workspace import new_work_dir
+
+    target = path or new_work_dir(spark, "public-file")
+    public_rows(_facts(_tables(spark, data_dir)), k).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def match_misspelt_countries(names: DataFrame, countries: DataFrame) -> DataFrame:
     """The country labels nearest to each ``name``, within two edits, so that a typing error drops no country."""
     from wayfarer.operators.names import compared_form, nearest_names

@@ -432,15 +432,20 @@ def backfill(
 
 
 def quarantine_and_accept(spark: SparkSession, extracts: DataFrame, wh: Warehouse, accepted_root: str) -> DataFrame:
-    """Writes every rejected line with its reason to the quarantine table and the accepted
-    lines, partitioned by extract, to ``accepted_root`` for staging; returns the quarantine."""
+    """Writes every rejected line with its reason to the quarantine table, and loads the rest; returns the quarantine.
+
+    The accepted lines are written to ``accepted_root``, partitioned by extract. They are
+    unique and within their period, so each month's facts are made from them as they are.
+    """
     from wayfarer.plans.audits import accepted_lines, quarantine_invalid_records
 
     prepare(spark, wh)
     table = f"{wh.immigration}.quarantine"
     replace_table(quarantine_invalid_records(extracts), table)
     accepted = accepted_lines(extracts).drop("period_year", "period_month", "wrong_period", "arrival_outside")
-    accepted.write.mode("overwrite").partitionBy("extract_file").parquet(accepted_root)
+    # Tasks of well-filled files: adaptive execution splits an extract by size.
+    accepted.hint("rebalance", "extract_file").write.mode("overwrite").partitionBy("extract_file").parquet(accepted_root)
+    load_entries(spark, to_facts(spark.read.schema(accepted.schema).parquet(accepted_root)), wh)
     return spark.table(table)
 
 
