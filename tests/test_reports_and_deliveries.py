@@ -110,6 +110,16 @@ def test_small_groups_lose_age_then_residence_then_their_rows(spark):
     assert {tuple(r) for r in found} == {(100, 1, 30, 5), (None, 1, None, 4)}
 
 
+def test_ordered_files_keep_their_rows_and_serve_each_filter(spark, small_dir):
+    wh = Warehouse.fresh(spark, "t_ordered")
+    found = jobs.order_fact_table(spark, small_dir, files_per_month=8, wh=wh).collect()
+    assert {r["column_name"] for r in found} == {"i94res", "i94addr", "arrival_day"}
+    # Eight files a month halve each column's rows once; the rarer half may hold most of its values.
+    assert all(r["files_after"] > r["files"] and r["share_read_after"] < 0.8 * r["share_read"] for r in found), [tuple(r) for r in found]
+    want = duckdb_rows(duckdb_connection(small_dir), pipeline.FACT_TABLE_CONTENT_SQL)
+    assert spark_rows(read_facts(spark, wh)) == want
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

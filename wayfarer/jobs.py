@@ -646,6 +646,18 @@ def rescue_failed_months(spark: SparkSession, data_dir: str, wh: Warehouse | Non
     return read_facts(spark, target)
 
 
+def order_fact_table(spark: SparkSession, data_dir: str, files_per_month: int = 16, wh: Warehouse | None = None) -> DataFrame:
+    """Loads every month, orders the fact table's files, and returns the share of files that filters read before and after."""
+    from wayfarer.sinks.layout import files_read, write_ordered
+
+    target = wh or Warehouse.fresh(spark, "ordered")
+    load_every_extract(spark, data_dir, target)
+    before = save_for_run(files_read(spark.table(target.fact_table)), "files-read")
+    write_ordered(spark, target, files_per_month)
+    after = files_read(spark.table(target.fact_table)).withColumnsRenamed({"files": "files_after", "share_read": "share_read_after"})
+    return before.join(after, "column_name")
+
+
 def publish_public_use_file(spark: SparkSession, data_dir: str, k: int = 10, path: str | None = None) -> DataFrame:
     """Writes admissions for outside researchers to ``path``, each in a group of at least ``k``; returns them."""
     from wayfarer.plans.public_file import public_rows
