@@ -196,10 +196,10 @@ def extract_checks_from_raw(
     The kept line of a key is the one with the smallest ``cicid``, so its values are
     ``min_by(value, cicid)`` per (extract, key): a hash aggregation that combines
     map-side, so a repeated key shrinks before the shuffle. Equal ``cicid`` means
-    identical lines, so ties cannot disagree.
+    identical lines, so ties cannot disagree. A line without ``cicid`` comes last.
     """
     lines = prepared if prepared is not None else drop_zero_keys(prepare_lines(extracts))
-    cicid = F.col("cicid")
+    cicid = F.coalesce("cicid", F.lit(float("inf")))  # min_by passes over NULL
     per_key = lines.groupBy("extract_file", "admnum").agg(
         F.min_by("i94yr", cicid).alias("i94yr"),
         F.min_by("i94mon", cicid).alias("i94mon"),
