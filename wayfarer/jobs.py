@@ -725,6 +725,19 @@ def streaming_arrival_counts(
     return arrival_counts(spark, target)
 
 
+def fact_change_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Appends what new deliveries change in the fact table to the feed under ``root``; returns the whole feed.
+
+    Copies of the fact table elsewhere follow it by these inserts, updates and deletes.
+    """
+    from wayfarer.streaming.changes import ChangeFeed, follow_deliveries
+    from wayfarer.workspace import new_work_dir
+
+    feed = ChangeFeed(spark, root or new_work_dir(spark, "change-feed"))
+    follow_deliveries(spark, f"{data_dir}/arrival_extracts.parquet", feed)
+    return feed.changes()
+
+
 def reports_from_loaded_tables(spark: SparkSession, wh: Warehouse, periods: list[Period] | None = None) -> DataFrame:
     """Writes the reports of loaded months from a warehouse's tables; no raw extract is read."""
     from wayfarer.plans.pipeline import report_loaded_months

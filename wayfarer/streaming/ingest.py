@@ -85,27 +85,40 @@ def delivered_so_far(extracts: DataFrame, deliveries_dir: str, batch: DataFrame)
     return lines.join(F.broadcast(known), ["extract_file", "delivered_at"], "left_semi"), touched
 
 
-def _start(
+def start_deliveries(
     spark: SparkSession,
     extracts_dir: str,
     checkpoint_dir: str,
     schema,
     available_now: bool,
-    reload: Callable[[DataFrame, list[str], int], None],
+    handle: Callable[[DataFrame, int], None],
 ) -> StreamingQuery:
-    """Announces what has been delivered and starts a stream that calls ``reload`` for each delivery."""
+    """Announces what has been delivered and starts a stream that calls ``handle`` with each announcement."""
     deliveries_dir = f"{checkpoint_dir}/deliveries"
     announce_deliveries(spark.read.schema(schema).parquet(extracts_dir), deliveries_dir)
+    source = spark.readStream.schema(ANNOUNCEMENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(deliveries_dir)
+    writer = source.select("*", _announced_at()).writeStream.foreachBatch(handle)
+    writer = writer.option("checkpointLocation", f"{checkpoint_dir}/progress")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def _start(
+    spark: SparkSession,
+    extracts_dir: str,
+    checkpoint_dir: str,
+    schema,
+    available_now: bool,
+    reload: Callable[[DataFrame, list[str], int], None],
+) -> StreamingQuery:
+    """Starts a stream that calls ``reload`` for each delivery with all lines so far of the extracts it touches."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines, touched = delivered_so_far(spark.read.schema(schema).parquet(extracts_dir), deliveries_dir, batch)
+        extracts = spark.read.schema(schema).parquet(extracts_dir)
+        lines, touched = delivered_so_far(extracts, f"{checkpoint_dir}/deliveries", batch)
         if lines is not None:
             reload(lines, touched, batch_id)
 
-    source = spark.readStream.schema(ANNOUNCEMENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(deliveries_dir)
-    writer = source.select("*", _announced_at()).writeStream.foreachBatch(handle)
-    writer = writer.option("checkpointLocation", f"{checkpoint_dir}/progress")
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+    return start_deliveries(spark, extracts_dir, checkpoint_dir, schema, available_now, handle)
 
 
 @dataclass
