@@ -222,6 +222,12 @@ def visitors_climate_correlation(spark: SparkSession, data_dir: str) -> DataFram
     return arrivals.visitors_climate_correlation(_facts(t), t.countries, reports.temp_summary(t.temperatures))
 
 
+def climate_effect_on_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip reason, how home temperature moves visitor numbers, apart from country size and season."""
+    t = _tables(spark, data_dir)
+    return climate.climate_effect_on_arrivals(_facts(t), t.countries, t.temperatures)
+
+
 def arrival_month_home_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors per residence and month beside the home country's normal for that month."""
     t = _tables(spark, data_dir)
@@ -738,6 +744,13 @@ def fact_change_feed(spark: SparkSession, data_dir: str, root: str | None = None
     return feed.changes()
 
 
+def erase_admissions(spark: SparkSession, wh: Warehouse, admissions: DataFrame, staging_dir: str | None = None) -> DataFrame:
+    """Erases admission numbers from a warehouse and keeps them out of later loads; returns each month's erased rows."""
+    from wayfarer.plans import erasure
+
+    return erasure.erase_admissions(spark, wh, admissions, staging_dir)
+
+
 def reports_from_loaded_tables(spark: SparkSession, wh: Warehouse, periods: list[Period] | None = None) -> DataFrame:
     """Writes the reports of loaded months from a warehouse's tables; no raw extract is read."""
     from wayfarer.plans.pipeline import report_loaded_months

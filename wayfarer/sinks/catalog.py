@@ -50,6 +50,16 @@ class Warehouse:
     def fact_table(self) -> str:
         return f"{self.immigration}.us_entries"
 
+    @property
+    def erased_table(self) -> str:
+        """Admission numbers that no load may bring back."""
+        return f"{self.immigration}.erased_admissions"
+
+    @property
+    def reports_due_table(self) -> str:
+        """Months whose reports must be written again after an erasure."""
+        return f"{self.immigration}.reports_due"
+
     def code_table(self, kind: str) -> str:
         return f"{self.immigration}.{CODE_TABLES[kind][0]}"
 
@@ -133,18 +143,24 @@ def prepare(spark: SparkSession, wh: Warehouse) -> None:
     create_tables(spark, wh)
 
 
+def without_erased(facts: DataFrame, wh: Warehouse) -> DataFrame:
+    """The facts without those on the warehouse's list of erased admissions, if it has one."""
+    spark = facts.sparkSession
+    return facts.join(spark.table(wh.erased_table), "admnum", "left_anti") if spark.catalog.tableExists(wh.erased_table) else facts
+
+
 def load_entries(spark: SparkSession, facts: DataFrame, wh: Warehouse, mode: str = "replace") -> None:
     """Writes facts into the fact table, replacing exactly the arrival months present in ``facts``.
 
     Rows are bound by position, so the columns are put in the table's own order (the
     partition columns last) before the insert. A month absent from ``facts`` is left
     untouched. ``mode="append"`` adds rows without replacing anything (a second load of
-    the same month then duplicates it).
+    the same month then duplicates it). Erased admissions are left out.
     """
     if mode not in ("replace", "append"):
         raise ValueError("mode must be 'replace' or 'append'")
     target = spark.table(wh.fact_table).columns
-    ordered = facts.select(*[F.col(c).cast(FACT_SCHEMA[c].dataType) for c in target])
+    ordered = without_erased(facts.select(*[F.col(c).cast(FACT_SCHEMA[c].dataType).alias(c) for c in target]), wh).select(*target)
     # Rebalance on the month columns: adaptive execution splits each month into tasks of
     # the advisory size (a plain repartition would send a whole month to one task), so
     # every task writes one well-sized file instead of one small file per month.
