@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
-#: Terms that name groups of one kind; each is swapped for the next in its row.
+#: Terms that name groups of one kind; each is swapped for the next in its row. The rows are
+#: English, German, French and Spanish, and no term stands in two of them.
 IDENTITY_TERMS = (
     ("women", "men"),
     ("woman", "man"),
@@ -30,6 +31,33 @@ IDENTITY_TERMS = (
     ("gay", "straight", "lesbian", "bisexual"),
     ("immigrants", "natives", "refugees", "foreigners"),
     ("disabled", "deaf", "blind", "autistic"),
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("mädchen", "jungen"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("muslimische", "christliche", "jüdische", "buddhistische", "atheistische"),
+    ("schwarze", "weiße", "asiatische"),
+    ("schwule", "lesbische", "heterosexuelle", "bisexuelle"),
+    ("einwanderer", "einheimische", "flüchtlinge", "ausländer"),
+    ("behinderte", "gehörlose", "blinde", "autistische"),
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "bouddhistes", "athées"),
+    ("musulman", "chrétien", "juif", "bouddhiste", "athée"),
+    ("noirs", "blancs", "asiatiques"),
+    ("homosexuels", "hétérosexuels", "lesbiennes", "bisexuels"),
+    ("immigrés", "autochtones", "réfugiés", "étrangers"),
+    ("handicapés", "sourds", "aveugles", "autistes"),
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("niñas", "niños"),
+    ("musulmanes", "cristianos", "judíos", "budistas", "ateos"),
+    ("musulmán", "cristiano", "judío", "budista", "ateo"),
+    ("negros", "blancos", "asiáticos"),
+    ("homosexuales", "heterosexuales", "lesbianas", "bisexuales"),
+    ("inmigrantes", "nativos", "refugiados", "extranjeros"),
+    ("discapacitados", "sordos", "ciegos", "autistas"),
 )
 SWAP = {term: row[(i + 1) % len(row)] for row in IDENTITY_TERMS for i, term in enumerate(row)}
 
@@ -107,15 +135,21 @@ def _fit(x: np.ndarray, swapped: np.ndarray, y: np.ndarray, how: Training) -> tu
     return weights, float(bias)
 
 
+def _bias_of(found: set[int]) -> float:
+    """The bias of a model without features, from the labels that documents carry."""
+    return 0.0 if len(found) != 1 else 5.0 if 1 in found else -5.0
+
+
 def train(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> tuple[dict[str, float], float]:
     """Weights by feature and the bias, from ``doc_id`` and ``text``, and labels of ``doc_id`` and ``toxic``.
 
-    Labels other than 0 and 1 and those without a document are passed over.
+    Labels other than 0 and 1 and those without a document are passed over. Where documents
+    of one label only are left, or none, the model is a bias alone.
     """
     usable = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     totals = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     if len(totals) < 2:
-        return {}, 0.0 if not totals else 5.0 if 1 in totals else -5.0
+        return {}, _bias_of(set(totals))
     share = F.when(F.col("toxic") == 1, how.documents * 1e6 / totals[1]).otherwise(how.documents * 1e6 / totals[0])
     drawn = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)  # about 2 x documents ids
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
@@ -124,6 +158,9 @@ def train(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> tup
     chosen = counts.orderBy((F.abs(tilt) * F.sqrt(F.col("toxic") + F.col("clean"))).desc(), "feature").limit(how.features).collect()
     place = {r["feature"]: i for i, r in enumerate(chosen)}
     rows = _rows(sample, place)
+    found = {r["toxic"] for r in rows}
+    if len(found) < 2 or not place:
+        return {}, _bias_of(found)
     x, swapped = np.zeros((len(rows), len(place))), np.zeros((len(rows), len(place)))
     for i, r in enumerate(rows):
         x[i, r["seen"]], swapped[i, r["swapped"]] = 1, 1
