@@ -134,3 +134,14 @@ def test_language_model_scores(make_docs, texts):
 def test_word_endings_fall_into_32_classes():
     words = " ".join(a + b for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz")
     assert set(_classes(_tokens(pa.array([words])).words).tolist()) == set(range(32))
+
+
+def test_context_tells_words_of_one_class_apart(spark):
+    rows = [(i, " ".join(["red king", "blue wing"][(i + j) % 2] for j in range(20))) for i in range(200)]
+    rows += [(1000 + i, f"word{i}") for i in range(2000)]
+    rows += [(-1, "red king blue wing"), (-2, "red wing blue king")]
+    words = _tokens(pa.array(["king wing"])).words
+    assert len(set(_classes(words)[:2].tolist())) == 1
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") >= 0).filter("doc_id < 0").collect()}
+    assert math.isclose(got[-1]["base_score"], got[-2]["base_score"]) and got[-1]["score"] > got[-2]["score"] + 1

@@ -1,12 +1,15 @@
-"""Scores texts by a hashed maximum-entropy language model with classes of words.
-
-A word's probability is that of its class given the words before it, times its share of
-the class in the whole training corpus. The class model is a softmax over hashed
-features: the previous word, the one before that (a skip feature) and both together.
-Training sums observed and expected feature counts over Spark tasks and scales the
-weights by their ratio, one slice of the corpus after another. Word counts cover the
-whole corpus: frequent words, of which there can only be so many, are looked up where
-texts are read, all others by a join.
+"""Scores texts by a hashed maximum-entropy language model over a tree of words.
+
+A word is reached by binary decisions. The first ones choose its class, a hashed word
+ending, and the others the word inside the class, until the tree has about one leaf for
+every distinct word. Each decision is a maximum-entropy model of its own: the odds that
+the word counts give it, plus weights of hashed features, which are the previous word,
+the one before that (a skip feature) and both together. So the words before a word weigh
+every word of the vocabulary, not only its class.
+
+Training sums gradients over Spark tasks and takes one step of all weights for each slice
+of the corpus. Word counts cover the whole corpus: frequent words, of which there can only
+be so many, are looked up where texts are read, all others by a join.
 """
 
 from __future__ import annotations
@@ -25,13 +28,15 @@ from wayfarer.llm.arrays import in_slices, mix, slices, split_words, sums_betwee
 from wayfarer.workspace import save_for_run
 
 CLASSES = 32  # the first is the end of a text, the others are hashed word endings
-ROWS = (2048, 2048, 4096)  # hashed values of each feature
+LEVELS = (5, 20)  # fewest, which choose the class, and most; the vocabulary decides
+ROW_BITS = 16  # of the hashed rows that the features of one level share
 FREQUENT = 1 << 20  # words with more than one in so many tokens are looked up directly
 ROUNDS = 5
-RATE = 0.5  # of the step to the ratio of observed and expected counts, which several features share
-SMOOTH = 50.0
+RATE = 0.5  # of a step, which several features share
+SMOOTH = 10.0  # holds back weights of features that were seen a few times
 SLICE = 1 << 20  # bytes of text, and tokens, whose arrays stay in a core's cache
-TOKENS_AT_A_TIME = 1 << 13
+TOKENS_AT_A_TIME = 1 << 14
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 END = np.uint64(0x1D8E4E27C47D1240)
 
 
@@ -39,7 +44,8 @@ END = np.uint64(0x1D8E4E27C47D1240)
 class Tokens:
     """Word and end tokens of a batch; text i has tokens ``first[i]`` to ``first[i + 1]``.
 
-    A word is the hash of its bytes with its class in the lowest bits.
+    A word is the hash of its bytes with its class in the lowest bits. ``features`` holds
+    the hash of each feature (rows) before each token (columns).
     """
 
     words: np.ndarray
@@ -65,23 +71,68 @@ def _tokens(texts: pa.Array) -> Tokens:
         before[first[:-1]] = END
         past.append(before)
     _, one, two = past
-    hashed = (mix(one), mix(two + np.uint64(7)), mix(one * np.uint64(3) + mix(two)))
-    starts = np.cumsum((0, *ROWS[:-1]))
-    features = np.stack([(h % np.uint64(r)).astype(np.int64) + s for h, r, s in zip(hashed, ROWS, starts)])
+    features = np.stack([mix(one), mix(two + np.uint64(7)), mix(one * np.uint64(3) + mix(two))])
     return Tokens(words, features, first)
 
 
+def _nodes(words: np.ndarray, level: int) -> np.ndarray:
+    """The node of the tree's level that each word is under."""
+    return (words & np.uint64((1 << level) - 1)).view(np.int64)
+
+
 def _classes(words: np.ndarray) -> np.ndarray:
-    return (words % np.uint64(CLASSES)).astype(np.int64)
+    return _nodes(words, LEVELS[0])
+
+
+@dataclass
+class Tree:
+    """For each level, the log odds of a set bit at its nodes by word counts, and the feature weights."""
+
+    odds: list[np.ndarray]
+    weights: np.ndarray
+
+
+def tree_of(mass: np.ndarray) -> Tree:
+    """The tree over leaves of this mass, without weights; a leaf's number holds its words' lowest bits."""
+    odds = []
+    while len(mass) > 1:
+        unset, is_set = mass.reshape(2, -1)
+        odds.insert(0, np.log(is_set / unset).astype(np.float32))
+        mass = unset + is_set
+    return Tree(odds, np.zeros((len(odds), 1 << ROW_BITS), dtype=np.float32))
+
+
+def _decisions(words: np.ndarray, features: np.ndarray, tree: Tree) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each level: the features' rows, each word's bit, and its log odds by counts and by the model."""
+    for level, (odds, weights) in enumerate(zip(tree.odds, tree.weights)):
+        node = _nodes(words, level)
+        rows = ((features ^ node.view(np.uint64)) * SPREAD >> np.uint64(64 - ROW_BITS)).view(np.int64)
+        usual = odds.take(node)
+        yield rows, (words >> np.uint64(level) & np.uint64(1)).astype(np.float32), usual, usual + weights.take(rows).sum(axis=0)
+
+
+def _gains(words: np.ndarray, features: np.ndarray, tree: Tree) -> np.ndarray:
+    """How much likelier each word is after the words before it than by counts alone, as a natural logarithm."""
+    gain = np.zeros(len(words), dtype=np.float32)
+    for _, bit, usual, odds in _decisions(words, features, tree):
+        sign = 1 - 2 * bit
+        gain += np.log((1 + np.exp(sign * usual)) / (1 + np.exp(sign * odds)))
+    return gain
+
+
+def _add_gradients(total: np.ndarray, tokens: Tokens, tree: Tree) -> None:
+    """Adds each weight's gradient and curvature over the tokens to the two parts of ``total``."""
+    for lo in range(0, len(tokens.words), TOKENS_AT_A_TIME):
+        part = slice(lo, lo + TOKENS_AT_A_TIME)
+        for level, (rows, bit, _, odds) in enumerate(_decisions(tokens.words[part], tokens.features[:, part], tree)):
+            p = 1 / (1 + np.exp(-odds))
+            for to, each in zip(total, (bit - p, p * (1 - p))):
+                to[level] += np.bincount(rows.ravel(), np.tile(each, len(rows)), 1 << ROW_BITS)
 
 
-def _class_odds(features: np.ndarray, weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Log probability of every class (rows) for each token's features (columns)."""
-    logits = np.empty((CLASSES, features.shape[1]), dtype=np.float32)
-    for c in range(CLASSES):
-        logits[c] = prior[c] + sum(weights[c].take(row) for row in features)
-    logits -= logits.max(axis=0)
-    return logits - np.log(np.exp(logits).sum(axis=0))
+def _step(total: np.ndarray) -> np.ndarray:
+    gradient, curvature = total
+    return (RATE * gradient / (curvature + SMOOTH)).astype(np.float32)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -96,41 +147,37 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _gathered(docs: DataFrame, weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Observed and expected counts of every feature value and class, summed over all tasks."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
-    blocks = 64
+def _gathered(docs: DataFrame, tree: Tree) -> np.ndarray:
+    """Gradient and curvature of every weight, summed over all tasks."""
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(tree)
+    shape, blocks = (2, *tree.weights.shape), 64
 
     def gather(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, *weights.shape))
+        total = np.zeros(shape)
         for part in (part for batch in rows for part in slices(batch.column("text"), SLICE)):
-            tokens = _tokens(part)
-            classes = _classes(tokens.words)
-            for row in tokens.features:
-                total[0] += np.bincount(classes * sum(ROWS) + row, minlength=weights.size).reshape(weights.shape)
-            for lo in range(0, len(classes), TOKENS_AT_A_TIME):
-                features = tokens.features[:, lo : lo + TOKENS_AT_A_TIME]
-                for c, expected in enumerate(np.exp(_class_odds(features, shared.value, prior))):
-                    total[1][c] += np.bincount(features.ravel(), np.tile(expected, len(features)), sum(ROWS))
-        yield pa.RecordBatch.from_pydict({"block": np.arange(blocks), "sums": list(total.reshape(blocks, -1))})
-
-    parts = docs.select("text").mapInArrow(gather, "block bigint, sums array<double>")
+            _add_gradients(total, _tokens(part), shared.value)
+        sums = pa.FixedSizeListArray.from_arrays(total.ravel(), total.size // blocks).cast(pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(blocks)), sums], ["block", "sums"])
+
+    # A task sends sums of all weights, and a round uses a fifth of the texts. So a task takes
+    # several parts of the input, and there are no more tasks than cores.
+    texts = docs.select("text")
+    tasks = max(1, min(texts.rdd.getNumPartitions() // ROUNDS, context.defaultParallelism))
+    parts = texts.coalesce(tasks).mapInArrow(gather, "block bigint, sums array<double>")
     summed = parts.groupBy("block").agg(Summarizer.sum(array_to_vector("sums")).alias("sums"))
-    total = np.zeros((blocks, 2 * weights.size // blocks))
-    for r in summed.select("block", vector_to_array("sums").alias("sums")).collect():
-        total[r["block"]] = r["sums"]
-    return total.reshape(2, *weights.shape)
+    found = summed.select("block", vector_to_array("sums").alias("sums")).toArrow().sort_by("block")
+    sums = found["sums"].combine_chunks().flatten().to_numpy()
+    return sums.reshape(shape) if len(sums) else np.zeros(shape)
 
 
-def fit_classes(docs: DataFrame, prior: np.ndarray) -> np.ndarray:
-    """Feature weights; every document is used in one of the rounds."""
-    weights = np.zeros((CLASSES, sum(ROWS)), dtype=np.float32)
-    usual = SMOOTH * np.exp(prior)[:, None]
+def fit_tree(docs: DataFrame, mass: np.ndarray) -> Tree:
+    """The tree with its feature weights; every document is used in one of the rounds."""
+    tree = tree_of(mass)
     for i in range(ROUNDS):
         part = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(ROUNDS)) == i)
-        observed, expected = _gathered(part, weights, prior)
-        weights += (RATE * np.log((observed + usual) / (expected + usual))).astype(np.float32)
-    return weights
+        tree.weights += _step(_gathered(part, tree))
+    return tree
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -143,21 +190,21 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     rows = docs.select(docs["doc_id"], docs["text"], F.coalesce(training, F.lit(False)).alias("training"))
     learned = rows.filter("training")
     vocabulary = save_for_run(count_words(learned), "word-counts")
-    totals = vocabulary.groupBy(F.pmod("word", F.lit(CLASSES)).alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()
-    mass = np.full(CLASSES, 0.5)
-    for r in totals:
-        mass[r["class"]] += r["n"] + 0.5 * r["kinds"]
-    n_train, kinds = sum(r["n"] for r in totals), sum(r["kinds"] for r in totals)
-    prior = np.log(mass / mass.sum()).astype(np.float32)
-    weights = fit_classes(learned, prior)
+    n_train, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    leaves = 1 << min(max(kinds.bit_length(), LEVELS[0]), LEVELS[1])
+    leaf = F.col("word").bitwiseAND(F.lit(leaves - 1)).alias("leaf")
+    filled = vocabulary.groupBy(leaf).agg(F.sum(F.col("n") + 0.5).alias("mass")).toArrow()
+    mass = np.full(leaves, 0.5)  # for the words of a leaf that training hasn't seen
+    mass[filled["leaf"].to_numpy()] += filled["mass"].to_numpy()
+    tree = fit_tree(learned, mass)
 
     often = F.col("n") > n_train / FREQUENT
     frequent = vocabulary.filter(often).select("word", "n").orderBy("word").toPandas()
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((frequent["word"].to_numpy(), np.log10(frequent["n"].to_numpy() + 0.5), weights))
+    shared = spark.sparkContext.broadcast((frequent["word"].to_numpy(), np.log10(frequent["n"].to_numpy() + 0.5), tree))
 
     def measure(texts: pa.Array) -> pa.Array:
-        words, logs, weights = shared.value
+        words, logs, tree = shared.value
         tokens = _tokens(texts)
         hashes = tokens.words.view(np.int64)
         at = np.minimum(np.searchsorted(words, hashes), max(0, len(words) - 1))
@@ -166,8 +213,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         gain = np.empty(len(hashes))
         for lo in range(0, len(hashes), TOKENS_AT_A_TIME):
             part = slice(lo, lo + TOKENS_AT_A_TIME)
-            classes = _classes(tokens.words[part])
-            gain[part] = _class_odds(tokens.features[:, part], weights, prior)[classes, np.arange(len(classes))] / np.log(10) - np.log10(mass)[classes]
+            gain[part] = _gains(tokens.words[part], tokens.features[:, part], tree) / np.log(10)
         rare = np.concatenate([[0], np.cumsum(~known)])[tokens.first]
         return pa.StructArray.from_arrays(
             [pa.array(np.diff(tokens.first)), pa.array(sums_between(found, tokens.first)), pa.array(sums_between(gain, tokens.first)), pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[~known]))],
@@ -191,5 +237,5 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         (F.col("n_tokens") - unknown).alias("n_known"),
         F.lit(n_train).cast("bigint").alias("train_tokens"),
         (logs - F.col("n_tokens") * float(np.log10(n_train + 0.5 * (kinds + 1)))).alias("base_score"),
-        (logs + F.col("gain")).alias("score"),
+        (logs + F.col("gain") - F.col("n_tokens") * float(np.log10(mass.sum()))).alias("score"),
     )
