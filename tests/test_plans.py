@@ -9,6 +9,7 @@ from wayfarer.operators.staging import STAGED_LINE_COLUMNS, kept_lines, stage_ex
 from wayfarer.period import Period
 from wayfarer.plans import reports
 from wayfarer.sinks.catalog import Warehouse, load_entries, prepare, read_facts
+from wayfarer.sinks.layout import file_spans
 from wayfarer.sources.extracts import read_monthly_extract
 from wayfarer.sources.tables import read_arrival_extracts, read_city_temperatures
 
@@ -34,6 +35,22 @@ def test_keep_first_limits_each_key_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def before_the_first_shuffle(df) -> str:
+    """The steps between the shuffle nearest to the result and the scan below it."""
+    steps = plan(df).split("Exchange", 1)[1]
+    return steps[: steps.index("Scan")]
+
+
+def test_lines_are_not_sorted_before_their_shuffle(spark, small_dir):
+    assert "Sort" not in before_the_first_shuffle(kept_lines(read_arrival_extracts(spark, small_dir)))
+
+
+def test_file_spans_do_not_sort_all_rows(spark, tmp_path):
+    stage_extracts(extracts_df(spark, raw_rows())).facts().write.parquet(f"{tmp_path}/facts")
+    spans = file_spans(spark.read.parquet(f"{tmp_path}/facts"))
+    assert plan(spans).split("\n\n")[0].rpartition("Exchange")[2].count("Sort") == 0
+
+
 def test_summary_reads_two_columns(spark, small_dir):
     text = plan(reports.temp_summary(read_city_temperatures(spark, small_dir)))
     read_schema = [line for line in text.splitlines() if "ReadSchema" in line][0]

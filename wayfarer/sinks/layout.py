@@ -52,10 +52,22 @@ def write_ordered(spark: SparkSession, wh: Warehouse, files_per_month: int) -> N
     insert_replacing_partitions(placed.select(*facts.columns), wh.fact_table)
 
 
+def file_spans(table: DataFrame) -> DataFrame:
+    """The smallest and largest value of each layout column in every file.
+
+    Spark sorts all rows for the smallest text of a group, so rows first collapse to one for
+    each file and state.
+    """
+    ends = (("low", F.min), ("high", F.max))
+    numbers = [c for c in LAYOUT_COLUMNS if c != "i94addr"]
+    states = table.groupBy(F.input_file_name().alias("file"), "i94addr").agg(*(f(c).alias(f"{name}_{c}") for c in numbers for name, f in ends))
+    states = states.withColumns({"low_i94addr": F.col("i94addr"), "high_i94addr": F.col("i94addr")})
+    return states.groupBy("file").agg(*(f(f"{name}_{c}").alias(f"{name}_{c}") for c in LAYOUT_COLUMNS for name, f in ends))
+
+
 def files_read(table: DataFrame) -> DataFrame:
     """For each layout column, the number of files and the mean share of them that a filter on one value must read."""
-    spans = [f(c).alias(f"{name}_{c}") for c in LAYOUT_COLUMNS for name, f in (("low", F.min), ("high", F.max))]
-    files = save_for_run(table.groupBy(F.input_file_name().alias("file")).agg(*spans), "file-spans")
+    files = save_for_run(file_spans(table), "file-spans")
     parts = []
     for c in LAYOUT_COLUMNS:
         # Codes and days: a few hundred values, numbered in their order.
