@@ -7,7 +7,7 @@ from tests.fixtures import code_tables, extracts_df, raw_rows
 from wayfarer import jobs
 from wayfarer.operators.staging import STAGED_LINE_COLUMNS, kept_lines, stage_extracts
 from wayfarer.period import Period
-from wayfarer.plans import reports
+from wayfarer.plans import audits, reports
 from wayfarer.sinks.catalog import Warehouse, load_entries, prepare, read_facts
 from wayfarer.sinks.layout import file_spans
 from wayfarer.sources.extracts import read_monthly_extract
@@ -51,6 +51,12 @@ def test_file_spans_do_not_sort_all_rows(spark, tmp_path):
     assert plan(spans).split("\n\n")[0].rpartition("Exchange")[2].count("Sort") == 0
 
 
+def test_profile_counts_one_column_at_a_time(spark, small_dir):
+    text = plan(audits.profile_extracts(read_arrival_extracts(spark, small_dir)))
+    schemas = [line for line in text.splitlines() if "ReadSchema" in line]
+    assert len(schemas) == 29 and all(line.count(":") <= 3 for line in schemas)
+
+
 def test_summary_reads_two_columns(spark, small_dir):
     text = plan(reports.temp_summary(read_city_temperatures(spark, small_dir)))
     read_schema = [line for line in text.splitlines() if "ReadSchema" in line][0]
