@@ -51,6 +51,11 @@ def test_file_spans_do_not_sort_all_rows(spark, tmp_path):
     assert plan(spans).split("\n\n")[0].rpartition("Exchange")[2].count("Sort") == 0
 
 
+def test_quarantine_shuffles_counted_lines_once(spark, small_dir):
+    text = plan(audits.quarantine_counts(read_arrival_extracts(spark, small_dir))).split("\n\n")[0]
+    assert text.count("Exchange") == 1 and "Join" not in text
+
+
 def test_profile_counts_one_column_at_a_time(spark, small_dir):
     text = plan(audits.profile_extracts(read_arrival_extracts(spark, small_dir)))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
