@@ -5,12 +5,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from wayfarer.llm import language, toxicity
-from wayfarer.llm.maxent_lm import _classes, _tokens, score_texts
+from wayfarer.llm import language, maxent_lm, toxicity
+from wayfarer.llm.maxent_lm import _classes, _tokens, fit_tree, score_texts
 from wayfarer.llm.personal_data import KINDS, learn, mask, mask_personal_data, personal_data, spans
 from wayfarer.llm.repetition import RepetitionRules, keep_good_documents, measure, quality_report
 
@@ -145,3 +146,23 @@ def test_context_tells_words_of_one_class_apart(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     got = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") >= 0).filter("doc_id < 0").collect()}
     assert math.isclose(got[-1]["base_score"], got[-2]["base_score"]) and got[-1]["score"] > got[-2]["score"] + 1
+
+
+def test_few_texts_in_many_parts_are_trained_on_without_a_shuffle(spark, monkeypatch):
+    docs = spark.range(0, 800, 1, 40).select(F.col("id").alias("doc_id"), F.concat(F.lit("red king blue wing "), F.col("id") % 7).alias("text"))
+    context = spark.sparkContext
+
+    def trained(group):
+        context.setJobGroup(group, group)
+        tree = fit_tree(docs, np.full(32, 150.0))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        tracker = context.statusTracker()
+        stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+        infos = [tracker.getStageInfo(s) for s in stages]
+        return tree.weights, {info.numTasks for info in infos if info}  # Spark may forget skipped stages
+
+    weights, tasks = trained("few-texts")
+    assert tasks == {1}
+    monkeypatch.setattr(maxent_lm, "TOKENS_OF_TASK", 100)
+    shared, tasks = trained("many-texts")
+    assert max(tasks) > 1 and np.abs(weights).max() > 0.1 and np.allclose(weights, shared, atol=1e-5)

@@ -36,6 +36,7 @@ RATE = 0.5  # of a step, which several features share
 SMOOTH = 10.0  # holds back weights of features that were seen a few times
 SLICE = 1 << 20  # bytes of text, and tokens, whose arrays stay in a core's cache
 TOKENS_AT_A_TIME = 1 << 14
+TOKENS_OF_TASK = 1 << 22  # that a training task reads at least, as it sends sums of all weights
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 END = np.uint64(0x1D8E4E27C47D1240)
 
@@ -147,8 +148,8 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _gathered(docs: DataFrame, tree: Tree) -> np.ndarray:
-    """Gradient and curvature of every weight, summed over all tasks."""
+def _gathered(docs: DataFrame, tree: Tree, tasks: int) -> np.ndarray:
+    """Gradient and curvature of every weight, summed over at most so many tasks."""
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(tree)
     shape, blocks = (2, *tree.weights.shape), 64
@@ -157,14 +158,14 @@ def _gathered(docs: DataFrame, tree: Tree) -> np.ndarray:
         total = np.zeros(shape)
         for part in (part for batch in rows for part in slices(batch.column("text"), SLICE)):
             _add_gradients(total, _tokens(part), shared.value)
-        sums = pa.FixedSizeListArray.from_arrays(total.ravel(), total.size // blocks).cast(pa.list_(pa.float64()))
+        sums = pa.FixedSizeListArray.from_arrays(total.astype(np.float32).ravel(), total.size // blocks).cast(pa.list_(pa.float32()))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(blocks)), sums], ["block", "sums"])
 
-    # A task sends sums of all weights, and a round uses a fifth of the texts. So a task takes
-    # several parts of the input, and there are no more tasks than cores.
     texts = docs.select("text")
-    tasks = max(1, min(texts.rdd.getNumPartitions() // ROUNDS, context.defaultParallelism))
-    parts = texts.coalesce(tasks).mapInArrow(gather, "block bigint, sums array<double>")
+    tasks = min(tasks, texts.rdd.getNumPartitions())
+    parts = texts.coalesce(max(1, tasks)).mapInArrow(gather, "block bigint, sums array<float>")
+    if tasks > 1:
+        parts = parts.repartition("block")  # before the summarizer makes doubles of them
     summed = parts.groupBy("block").agg(Summarizer.sum(array_to_vector("sums")).alias("sums"))
     found = summed.select("block", vector_to_array("sums").alias("sums")).toArrow().sort_by("block")
     sums = found["sums"].combine_chunks().flatten().to_numpy()
@@ -174,9 +175,11 @@ def _gathered(docs: DataFrame, tree: Tree) -> np.ndarray:
 def fit_tree(docs: DataFrame, mass: np.ndarray) -> Tree:
     """The tree with its feature weights; every document is used in one of the rounds."""
     tree = tree_of(mass)
+    tokens = int(mass.sum()) // ROUNDS
+    tasks = min(tokens // TOKENS_OF_TASK, docs.sparkSession.sparkContext.defaultParallelism)
     for i in range(ROUNDS):
         part = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(ROUNDS)) == i)
-        tree.weights += _step(_gathered(part, tree))
+        tree.weights += _step(_gathered(part, tree, tasks))
     return tree
 
 
